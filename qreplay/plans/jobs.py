@@ -326,3 +326,95 @@ def write_results_spool(spark, d, path: str | None = None):
     r = _results(spark, d)
     run_rows = r.join(F.broadcast(results.busiest_runs(r)), "run_timestamp", "left_semi")
     return spool.write_results_spool(run_rows, path or work_dir(spark, "spool"))
+
+
+# --- catalog, prediction -----------------------------------------------------
+
+def statement_catalog_upsert(spark, d, catalog_path: str | None = None, files_per_merge: int = 1):
+    """Merge every log file into the statement catalog, one file per commit."""
+    from qreplay.streaming.catalog import upsert_statement_catalog
+
+    path = catalog_path or work_dir(spark, "statement-catalog")
+    return upsert_statement_catalog(spark, _log(spark, d), path, files_per_merge)
+
+
+def failure_prediction(spark, d, prior: float = 5.0):
+    """Score every distinct replayable statement of the log by its predicted
+    chance to fail, learnt from all recorded outcomes; risk_rank orders each
+    database's statements riskiest first."""
+    from qreplay.operators.ordinal import asc, desc, rank_within
+    from qreplay.operators.prediction import score, train
+
+    shapes, types, overall = train(_results(spark, d), prior)
+    log = _log(spark, d).where(logfilters.noise_free() & F.col("database_name").isNotNull())
+    statements = log.groupBy("user_name", "database_name", "debug_query_string").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    scored = score(statements, shapes, types, overall, text="debug_query_string")
+    ranked = rank_within(
+        scored,
+        by=["database_name"],
+        order=[desc("failure_probability"), asc("debug_query_string"), asc("user_name", nulls_last=True)],
+        out="risk_rank",
+        method="row_number",
+    )
+    return ranked.select(
+        "database_name", "risk_rank", "user_name", "debug_query_string", "records", "shape",
+        "statement_type", "evidence", "failure_probability",
+    )
+
+
+# --- replay ------------------------------------------------------------------
+
+def _profile(spark, d, session_mode: bool):
+    """The most recent configured run of the wanted mode (mode exactly
+    'session' is session mode; anything else is distinct mode)."""
+    runs = table(spark, d, "replay_runs")
+    is_session = F.col("mode") == "session"
+    pick = runs.where(is_session if session_mode else ~is_session).orderBy(F.col("run_timestamp").desc()).limit(1)
+    return pick.first()
+
+
+def _run_replay(spark, d, workload_df, row, lanes, explain):
+    from qreplay.plans.replay import ReplaySettings, duckdb_target, number_results, parse_timeout, replay
+
+    prepared = _prepare(workload_df, explain)
+    settings = ReplaySettings(database=row.replay_database, timeout_seconds=parse_timeout(row.statement_timeout))
+    outcomes = replay(prepared, duckdb_target(), settings, lanes)
+    return number_results(outcomes)
+
+
+def session_replay(spark, d):
+    """Replay the session workload of the latest session-mode run profile
+    against a private in-process DuckDB target (a dry run: statements that
+    touch missing objects fail and are recorded as failures)."""
+    from qreplay.plans.replay import is_explain_on
+
+    row = _profile(spark, d, session_mode=True)
+    wl = session_workload(spark, d, row.replay_database, row.lanes)
+    return _run_replay(spark, d, wl, row, row.lanes, is_explain_on(row.run_explain))
+
+
+def distinct_replay(spark, d):
+    """Replay the distinct workload of the latest distinct-mode run profile."""
+    from qreplay.plans.replay import is_explain_on
+
+    row = _profile(spark, d, session_mode=False)
+    wl = distinct_workload(spark, d, row.replay_database, row.lanes)
+    return _run_replay(spark, d, wl, row, row.lanes, is_explain_on(row.run_explain))
+
+
+def replay_resume(spark, d, database: str = DATABASE, lanes: int = SESSION_LANES):
+    """Continue the latest recorded run: rebuild and prepare the session
+    workload, find each lane's last statement the run recorded, and replay
+    only what follows, numbering results after the run's last sequence."""
+    from qreplay.plans.replay import ReplaySettings, duckdb_target, number_results, remaining_after, replay
+
+    res = _results(spark, d)
+    last_run = res.where(F.col("run_timestamp").isNotNull()).agg(F.max("run_timestamp")).first()[0]
+    recorded = res.where(F.col("run_timestamp") == F.lit(last_run))
+    top_seq = res.agg(F.max("sequence")).first()[0] or 0
+    prepared = _prepare(session_workload(spark, d, database, lanes), True)
+    todo = remaining_after(prepared, recorded)
+    outcomes = replay(todo, duckdb_target(), ReplaySettings(database=database), lanes, run_timestamp=last_run)
+    return number_results(outcomes, first_sequence=top_seq + 1)

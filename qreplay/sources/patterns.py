@@ -15,16 +15,18 @@ from qreplay.sources.spool import assemble_records, text_lines
 
 
 def write_pattern_csv(patterns: DataFrame, path: str) -> None:
-    """Write patterns one per record in pattern_no order (one file; the list
-    is a fixed configuration table)."""
+    """Write patterns one per record in pattern_no order: each in double
+    quotes with inner quotes doubled, a NULL pattern as an empty line.  One
+    file; the list is a small, fixed configuration table."""
+    p = F.col("query_pattern")
+    line = F.when(p.isNull(), F.lit("")).otherwise(F.concat(F.lit('"'), F.replace(p, F.lit('"'), F.lit('""')), F.lit('"')))
     (
         patterns.orderBy("pattern_no")
-        .select("query_pattern")
+        .select(line.alias("value"))
         .coalesce(1)
         .write.mode("errorifexists")
-        .options(quote='"', escape='"', quoteAll="true", header="false", emptyValue='""',
-                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", lineSep="\n")
-        .csv(path)
+        .option("lineSep", "\n")
+        .text(path)
     )
 
 

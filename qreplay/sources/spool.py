@@ -93,6 +93,10 @@ def split_fields(raw: Column) -> Column:
     return F.transform(parts, unquote)
 
 
+def _field(i: int) -> Column:
+    return F.get(F.col("fields"), i)
+
+
 def _stamp_ok(f: Column, fmt: str, shape: str) -> Column:
     return f.rlike(shape) & F.try_to_timestamp(f, F.lit(fmt)).isNotNull()
 
@@ -111,7 +115,7 @@ def parse_spool(records: DataFrame, file_col: str = "spool_file") -> DataFrame:
     """
     f = split_fields(F.col("raw"))
     df = records.withColumn("fields", f)
-    g = lambda i: F.get(F.col("fields"), i)
+    g = _field
     reason = (
         F.when(F.col("open_quote") | (F.size("fields") != 9), "fields")
         .when(g(4).try_cast("int").isNull(), "length")
@@ -132,7 +136,7 @@ def good_records(parsed: DataFrame, file_col: str = "spool_file", first_sequence
     """Result rows of the good records, with fresh sequence numbers that
     increase with (file, record_no), starting at ``first_sequence``."""
     good = parsed.where(F.col("reason").isNull())
-    g = lambda i: F.get(F.col("fields"), i)
+    g = _field
     rows = good.select(
         F.to_timestamp_ntz(g(0), F.lit(RUN_STAMP_FORMAT)).alias("run_timestamp"),
         g(1).alias("userquery"),
