@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from qreplay.functions.sqltext import error_signature, statement_type, without_explain
 from qreplay.schemas import RESULT_COLUMNS
 
-_not_success = ~F.coalesce(F.col("success"), F.lit(False))
+
+def _not_success():
+    """Success is not true: a NULL success counts as a failure."""
+    return ~F.coalesce(F.col("success"), F.lit(False))
 
 
 def run_statistics(results: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def compare_runs(results: DataFrame, runs: DataFrame) -> DataFrame:
         (F.col("run_timestamp") == F.min("run_timestamp").over(Window.partitionBy())).alias("_is_a"),
     )
     both = results.join(F.broadcast(pair), "run_timestamp", "inner")
-    a, failed = F.col("_is_a"), _not_success
+    a, failed = F.col("_is_a"), _not_success()
     agg = both.groupBy("userquery", without_explain("statement").alias("key_text")).agg(
         F.count_if(a).alias("a_rows"),
         F.count_if(a & failed).alias("a_failed"),
@@ -93,7 +96,7 @@ def failure_rate_by_type(results: DataFrame) -> DataFrame:
     """Each run's failure rate per statement type (EXPLAIN prefix removed)."""
     return (
         results.groupBy("run_timestamp", statement_type(without_explain("statement")).alias("statement_type"))
-        .agg(F.count(F.lit(1)).alias("executed"), F.count_if(_not_success).alias("failed"))
+        .agg(F.count(F.lit(1)).alias("executed"), F.count_if(_not_success()).alias("failed"))
         .withColumn("fail_rate", F.col("failed") / F.col("executed"))
     )
 
@@ -101,7 +104,7 @@ def failure_rate_by_type(results: DataFrame) -> DataFrame:
 def user_failure_summary(results: DataFrame) -> DataFrame:
     """Per run and logged user: executed, failed, distinct failed statements
     and distinct error signatures."""
-    failed = _not_success
+    failed = _not_success()
     return results.groupBy("run_timestamp", "userquery").agg(
         F.count(F.lit(1)).alias("executed"),
         F.count_if(failed).alias("failed"),
