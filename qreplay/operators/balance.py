@@ -16,12 +16,19 @@ to their segment with a range join, all distributed.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qreplay.operators.ordinal import asc, rank_within
 
+# This module's functions run inside Python tasks; ship them with the task so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PLAN_SCHEMA = "kind string, s long, seg_start long, seg_end long, lanes array<int>, lane int, total long"
 
 

@@ -3,9 +3,9 @@
 A statement is excluded when its lower-cased text matches, as a whole, any
 lower-cased pattern.  The pattern list is configuration: small and fixed.
 It is translated to Java regexes by Spark itself (``similar_to_regex``) and,
-while it stays below a size bound, compiled into the plan as literal
-``rlike`` predicates: each executor compiles each regex once and the filter
-runs map-side with no shuffle and no nested-loop join.  A longer list falls
+while it stays below a size bound, compiled into the plan as one literal
+``rlike`` alternation: each executor compiles it once and the filter runs
+map-side in generated code, with no shuffle and no nested-loop join.  A longer list falls
 back to a broadcast nested-loop anti-join whose size is checked first.
 """
 
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from qreplay.functions.sqltext import similar_to_regex
 
+# Every translated pattern is wrapped as _PREFIX + body + _SUFFIX.
+_PREFIX = "(?s)\\A(?:"
+_SUFFIX = ")\\z"
+
 # Pattern lists up to this many entries are compiled into the query plan.
 MAX_INLINE_PATTERNS = 2000
 # Larger lists are broadcast for a nested-loop join up to this many entries.
@@ -30,24 +34,33 @@ class CompiledPatterns:
 
     entries: tuple[tuple[int, str], ...]
 
+    def combined(self) -> str:
+        """One anchored alternation of all patterns.  A single regex keeps the
+        filter inside generated code and scans each text once, instead of once
+        per pattern."""
+        bodies = [rx[len(_PREFIX):-len(_SUFFIX)] for _, rx in self.entries]
+        return _PREFIX + "|".join(f"(?:{b})" for b in bodies) + _SUFFIX
+
     def match_any(self, text) -> Column:
         """TRUE if the text matches any pattern, FALSE otherwise (NULL text: FALSE)."""
         t = F.lower(F.col(text) if isinstance(text, str) else text)
         if not self.entries:
             return F.lit(False)
-        cond = None
-        for _, rx in self.entries:
-            c = t.rlike(rx)
-            cond = c if cond is None else (cond | c)
-        return F.coalesce(cond, F.lit(False))
+        return F.coalesce(t.rlike(self.combined()), F.lit(False))
 
     def matching_numbers(self, text) -> Column:
-        """Sorted, distinct pattern numbers whose pattern matches the text."""
-        t = F.lower(F.col(text) if isinstance(text, str) else text)
+        """Sorted, distinct pattern numbers whose pattern matches the text.
+
+        Patterns are tried one by one only for texts that match the combined
+        alternation; all others get an empty array at the cost of one scan."""
+        col = F.col(text) if isinstance(text, str) else text
+        t = F.lower(col)
+        empty = F.array().cast("array<bigint>")
+        if not self.entries:
+            return empty
         hits = [F.when(t.rlike(rx), F.lit(no)) for no, rx in self.entries]
-        if not hits:
-            return F.array().cast("array<bigint>")
-        return F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull())))
+        numbers = F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull())))
+        return F.when(self.match_any(col), numbers).otherwise(empty)
 
 
 def pattern_regexes(patterns: DataFrame) -> DataFrame:

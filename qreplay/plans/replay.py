@@ -15,17 +15,23 @@ materialised table.  Delivery is at-least-once; run with speculation off.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qreplay.operators.ordinal import asc, rank_within
 from qreplay.schemas import RESULT_COLUMNS
 
+# This module's functions run inside Python tasks; ship them with the task so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTCOME_SCHEMA = (
     "run_timestamp timestamp_ntz, userquery string, database string, statement string, "
     "query_length int, success boolean, output string, timestamp_start timestamp_ntz, "
