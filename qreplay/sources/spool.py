@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from qreplay.operators.ordinal import asc, rank_within, running_total
 from qreplay.schemas import RESULT_COLUMNS, RUN_STAMP_FORMAT, STATEMENT_TIME_FORMAT
+from qreplay.sources.logcsv import relative_path
 
 
 def text_lines(spark: SparkSession, path: str, file_col: str = "file", root: str | None = None) -> DataFrame:
@@ -29,18 +30,12 @@ def text_lines(spark: SparkSession, path: str, file_col: str = "file", root: str
     offset and the order of rows inside each split, then numbered per file
     with the skew-safe ranking.
     """
-    raw = (
-        spark.read.option("lineSep", "\n").text(path)
-        .select(
-            F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias(file_col),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_in"),
-            F.col("value").alias("line"),
-        )
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        relative_path(F.col("_metadata.file_path"), root).alias(file_col),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_in"),
+        F.col("value").alias("line"),
     )
-    if root:
-        r = root.rstrip("/")
-        raw = raw.withColumn(file_col, F.when(F.col(file_col).startswith(r + "/"), F.col(file_col).substr(len(r) + 1, 1 << 30)).otherwise(F.col(file_col)))
     numbered = rank_within(raw, by=[file_col], order=[asc("_start"), asc("_in")], out="line_no", method="row_number")
     return numbered.select(file_col, "line_no", "line")
 
