@@ -121,11 +121,25 @@ def deduplicate_results(results: DataFrame) -> DataFrame:
     ).select("sequence", *rest, "copies")
 
 
+def seconds_between(start: str, end: str):
+    """Whole seconds from ``start`` to ``end`` (may be negative).
+
+    Local timestamps are subtracted as an interval, so no time zone (and no
+    daylight-saving shift) enters the difference."""
+    iv = F.col(end) - F.col(start)
+    return (
+        F.extract(F.lit("DAY"), iv).cast("long") * 86400
+        + F.extract(F.lit("HOUR"), iv).cast("long") * 3600
+        + F.extract(F.lit("MINUTE"), iv).cast("long") * 60
+        + F.extract(F.lit("SECOND"), iv).cast("long")
+    )
+
+
 def slowest_replayed(results: DataFrame, top: int = 20) -> DataFrame:
     """The longest-running replayed statements of every run."""
     base = results.where(
         F.col("run_timestamp").isNotNull() & F.col("timestamp_start").isNotNull() & F.col("timestamp_end").isNotNull()
-    ).withColumn("seconds", F.expr("timestampdiff(SECOND, timestamp_start, timestamp_end)"))
+    ).withColumn("seconds", seconds_between("timestamp_start", "timestamp_end"))
     w = Window.partitionBy("run_timestamp").orderBy(F.col("seconds").desc(), F.col("sequence").asc())
     return (
         base.withColumn("rank", F.row_number().over(w))

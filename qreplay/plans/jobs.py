@@ -418,3 +418,19 @@ def replay_resume(spark, d, database: str = DATABASE, lanes: int = SESSION_LANES
     todo = remaining_after(prepared, recorded)
     outcomes = replay(todo, duckdb_target(), ReplaySettings(database=database), lanes, run_timestamp=last_run)
     return number_results(outcomes, first_sequence=top_seq + 1)
+
+
+# --- templates -----------------------------------------------------------------
+
+def statement_fingerprints(spark, d):
+    """Logged statements grouped by template, with usage and logged time."""
+    from qreplay.operators.fingerprints import statement_fingerprints as _fingerprints
+
+    return _fingerprints(_log(spark, d))
+
+
+def replay_regressions(spark, d):
+    """Templates that fail on replay although their logged executions succeeded."""
+    from qreplay.operators.fingerprints import replay_regressions as _regressions
+
+    return _regressions(_results(spark, d), _log(spark, d))
