@@ -8,9 +8,10 @@ same columns (``WORKLOAD_COLUMNS``).
 Scale notes: noise filters run in the scan; the per-command step is a
 map-side-combined aggregate plus a join; exclusion is a map-side filter with
 the patterns compiled into the plan; lane sizes are an aggregate over a
-bounded number of lanes, broadcast back; positions come from the skew-safe
-``rank_within`` so a lane (a tenth of the log with ten lanes) never sits in
-one task.
+bounded number of lanes, broadcast back.  The workload is staged (reliable
+checkpoint) before positions are assigned, and positions come from the
+skew-safe ``rank_within``, so a lane (a tenth of the log with ten lanes)
+never sits in one task and the log is scanned once.
 """
 
 from __future__ import annotations
@@ -70,6 +71,10 @@ def session_workload(
     )
     sized = _lane_sizes(shaped)
     if with_position:
+        # Stage the workload: ranking samples its input for range bounds, and
+        # sampling a checkpoint costs a file read instead of a second pass
+        # over the log.
+        sized = sized.checkpoint(eager=True)
         sized = rank_within(
             sized,
             by=["lane"],
@@ -109,7 +114,7 @@ def distinct_workload(
     """Distinct-mode workload: rows numbered 1..N by (user, database, text) in
     code-point order, lane = number mod ``lanes``; lane sizes differ by at
     most one."""
-    groups = distinct_statements(log, patterns, database).drop("records")
+    groups = distinct_statements(log, patterns, database).drop("records").checkpoint(eager=True)
     numbered = rank_within(
         groups,
         by=[],

@@ -40,9 +40,8 @@ def _results(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise a workload in the checkpoint folder and cut its lineage,
-    so a replay reads a fixed table and a lost executor does not recompute
-    (and re-rank) the workload."""
+    """Materialise a table in the checkpoint folder and cut its lineage, so a
+    replay reads a fixed table and a lost executor does not recompute it."""
     return df.checkpoint(eager=True)
 
 
@@ -108,11 +107,13 @@ def session_summary(spark, d):
 # --- workloads ---------------------------------------------------------------
 
 def session_workload(spark, d, database: str = DATABASE, lanes: int = SESSION_LANES):
-    return stage(workload.session_workload(_log(spark, d), _patterns(spark, d), database, lanes))
+    """The staged session-mode workload (staged before positions are set)."""
+    return workload.session_workload(_log(spark, d), _patterns(spark, d), database, lanes)
 
 
 def distinct_workload(spark, d, database: str = DATABASE, lanes: int = DISTINCT_LANES):
-    return stage(workload.distinct_workload(_log(spark, d), _patterns(spark, d), database, lanes))
+    """The staged distinct-mode workload (staged before numbering)."""
+    return workload.distinct_workload(_log(spark, d), _patterns(spark, d), database, lanes)
 
 
 def distinct_statements(spark, d, database: str = DATABASE):
