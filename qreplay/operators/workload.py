@@ -53,15 +53,13 @@ def session_commands(log: DataFrame, database: str) -> DataFrame:
     return first_records_with_binds(records)
 
 
-def session_workload(
-    log: DataFrame, patterns: DataFrame, database: str, lanes: int = SESSION_LANES, with_position: bool = True
-) -> DataFrame:
-    """Session-mode workload: lanes by session number mod ``lanes``; position
-    is the rank in the lane ordering session id as text, command number,
-    session start and event time."""
+def session_rows(log: DataFrame, patterns: DataFrame, database: str, lanes: int = SESSION_LANES) -> DataFrame:
+    """Session-mode rows with their lane, before lane sizes and positions:
+    user_name, database_name, debug_query_string, event_detail, session_id,
+    lane, command_no, query_length, session_start_time, event_time."""
     firsts = _exclude(session_commands(log, database), patterns)
     session_id = F.expr("substr(gp_session_id, 4)")
-    shaped = firsts.select(
+    return firsts.select(
         "user_name", "database_name", "debug_query_string", "event_detail",
         session_id.alias("session_id"),
         F.coalesce(F.pmod(session_id.try_cast("int"), F.lit(lanes)), F.lit(0)).alias("lane"),
@@ -69,28 +67,31 @@ def session_workload(
         F.length("debug_query_string").alias("query_length"),
         "session_start_time", "event_time",
     )
-    sized = _lane_sizes(shaped)
-    if with_position:
-        # Stage the workload: ranking samples its input for range bounds, and
-        # sampling a checkpoint costs a file read instead of a second pass
-        # over the log.
-        sized = sized.checkpoint(eager=True)
-        sized = rank_within(
-            sized,
-            by=["lane"],
-            order=[
-                asc("session_id", nulls_last=True),
-                asc("command_no", nulls_last=True),
-                asc("session_start_time", nulls_last=True),
-                asc("event_time", nulls_last=True),
-            ],
-            out="position",
-            method="rank",
-            broadcast_offsets=True,
-        )
-    else:
-        sized = sized.withColumn("position", F.lit(None).cast("long"))
-    return sized.select(*WORKLOAD_COLUMNS)
+
+
+def session_workload(log: DataFrame, patterns: DataFrame, database: str, lanes: int = SESSION_LANES) -> DataFrame:
+    """Session-mode workload: lanes by session number mod ``lanes``; position
+    is the rank in the lane ordering session id as text, command number,
+    session start and event time.
+
+    The rows are staged (reliable checkpoint) first: lane sizes and the range
+    sample behind the positions then read the staged table instead of
+    scanning the log again."""
+    staged = session_rows(log, patterns, database, lanes).checkpoint(eager=True)
+    ranked = rank_within(
+        _lane_sizes(staged),
+        by=["lane"],
+        order=[
+            asc("session_id", nulls_last=True),
+            asc("command_no", nulls_last=True),
+            asc("session_start_time", nulls_last=True),
+            asc("event_time", nulls_last=True),
+        ],
+        out="position",
+        method="rank",
+        broadcast_offsets=True,
+    )
+    return ranked.select(*WORKLOAD_COLUMNS)
 
 
 def statement_groups(log: DataFrame, database: str) -> DataFrame:
@@ -152,7 +153,7 @@ def lane_sizes(
     session_lanes: int = SESSION_LANES, distinct_lanes: int = DISTINCT_LANES,
 ) -> DataFrame:
     """Lane loads of both modes side by side, to choose a mode and lane count."""
-    s = session_workload(log, patterns, database, session_lanes, with_position=False)
+    s = session_rows(log, patterns, database, session_lanes)
     d = distinct_workload(log, patterns, database, distinct_lanes)
     return lane_loads(s, "session").unionByName(lane_loads(d, "distinct"))
 

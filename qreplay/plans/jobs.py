@@ -127,8 +127,7 @@ def lane_sizes(spark, d, database: str = DATABASE):
 
 
 def lane_progress(spark, d, database: str = DATABASE, lanes: int = SESSION_LANES):
-    wl = workload.session_workload(_log(spark, d), _patterns(spark, d), database, lanes, with_position=False)
-    return workload.lane_progress(wl)
+    return workload.lane_progress(workload.session_rows(_log(spark, d), _patterns(spark, d), database, lanes))
 
 
 def mode_comparison(spark, d):
@@ -146,8 +145,7 @@ def prepare_statements_compat(spark, d, database: str = DATABASE, lanes: int = S
 def balanced_session_lanes(spark, d, database: str = DATABASE, lanes: int = SESSION_LANES):
     from qreplay.operators.balance import balanced_session_lanes as _balance
 
-    wl = workload.session_workload(_log(spark, d), _patterns(spark, d), database, lanes, with_position=False)
-    return _balance(wl, lanes)
+    return _balance(workload.session_rows(_log(spark, d), _patterns(spark, d), database, lanes), lanes)
 
 
 # --- exclusion ---------------------------------------------------------------

@@ -6,7 +6,7 @@ from hypothesis import given, settings, strategies as st
 
 from conftest import tables_dir
 from qreplay.operators.balance import balanced_session_lanes
-from qreplay.operators.workload import session_workload
+from qreplay.operators.workload import session_rows
 from qreplay.tables import table
 
 
@@ -39,8 +39,7 @@ def test_matches_greedy_on_random_sessions(spark, sessions, n):
 
 def test_matches_greedy_on_log_workload(spark):
     d = tables_dir("sf0.01")
-    wl = session_workload(table(spark, d, "query_log"), table(spark, d, "exclusion_patterns"), "retail_dw", 10,
-                          with_position=False)
+    wl = session_rows(table(spark, d, "query_log"), table(spark, d, "exclusion_patterns"), "retail_dw", 10)
     sizes = {r.session_id: r["count"] for r in wl.groupBy("session_id").count().collect()}
     got = {r.session_id: (r.statements, r.lane, r.lane_total) for r in balanced_session_lanes(wl, 10).collect()}
     assert got == greedy(sizes, 10)
