@@ -8,17 +8,17 @@ doubled and a quoted field may span lines.
 
 Records are rebuilt from physical lines without reading a file in one task:
 the quote parity before each line is a running total of quote counts per file
-(``running_total`` splits a large file into blocks), a line outside quotes
-starts a record, and a second running total numbers the records.  Only the
-lines of one record are ever gathered together.
+and a line outside quotes starts a record; both that parity and the record
+numbers come from one pass over fixed blocks of lines.  Only the lines of one
+record are ever gathered together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qreplay.operators.ordinal import asc, rank_within, running_total
+from qreplay.operators.ordinal import asc, rank_within
 from qreplay.schemas import RESULT_COLUMNS, RUN_STAMP_FORMAT, STATEMENT_TIME_FORMAT
 from qreplay.sources.logcsv import relative_path
 
@@ -54,16 +54,57 @@ def assemble_records(
     joined by newlines), ``open_quote`` (a quote left open to the end of the
     file).  With ``keep_empty=False`` empty records are skipped and not
     numbered; otherwise they are records with an empty ``raw``.
+
+    One pass over fixed blocks of lines computes, for both possible quote
+    parities entering the block, which lines start records and how many
+    records precede each line; a small per-block table then fixes each
+    block's real parity and record offset.  A file of any size is spread over
+    many blocks, and the lines are read once for the windows and once for
+    the block totals.
     """
-    q = lines.withColumn("_q", _quotes(F.col("line")))
-    q = running_total(q, [file_col], "line_no", F.col("_q"), "_cum_q", block=block)
-    starts = F.pmod(F.col("_cum_q") - F.col("_q"), F.lit(2)) == 0
-    q = q.withColumn("_starts", starts)
+    blk = F.floor((F.col("line_no") - 1) / F.lit(block)).cast("long")
+    t = lines.withColumn("_blk", blk).withColumn("_q", _quotes(F.col("line")))
+    w = Window.partitionBy(file_col, "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    t = t.withColumn("_cq", F.sum("_q").over(w))
+    before = F.col("_cq") - F.col("_q")
+    for p in (0, 1):
+        start = F.pmod(before + F.lit(p), F.lit(2)) == 0
+        numbered = start if keep_empty else start & (F.col("line") != "")
+        t = t.withColumn(f"_s{p}", start)
+        t = t.withColumn(f"_k{p}", numbered.cast("long"))
+        t = t.withColumn(f"_r{p}", F.sum(f"_k{p}").over(w))
+
+    totals = t.groupBy(file_col, "_blk").agg(
+        F.sum("_q").alias("_tq"), F.sum("_k0").alias("_tk0"), F.sum("_k1").alias("_tk1")
+    )
+    prior = Window.partitionBy(file_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_qoff", F.coalesce(F.sum("_tq").over(prior), F.lit(0)))
+    totals = totals.withColumn("_pin", F.pmod(F.col("_qoff"), F.lit(2)))
+    totals = totals.withColumn("_tk", F.when(F.col("_pin") == 0, F.col("_tk0")).otherwise(F.col("_tk1")))
+    offsets = totals.select(
+        F.col(file_col).alias("_off_file"),
+        F.col("_blk").alias("_off_blk"),
+        "_qoff",
+        "_pin",
+        F.coalesce(F.sum("_tk").over(prior), F.lit(0)).alias("_roff"),
+    )
+    joined = t.join(
+        offsets, F.col(file_col).eqNullSafe(F.col("_off_file")) & (F.col("_blk") == F.col("_off_blk")), "inner"
+    )
+    even = F.col("_pin") == 0
+    starts = F.when(even, F.col("_s0")).otherwise(F.col("_s1"))
+    located = joined.select(
+        file_col,
+        "line_no",
+        "line",
+        starts.alias("_starts"),
+        (F.col("_roff") + F.when(even, F.col("_r0")).otherwise(F.col("_r1"))).alias("record_no"),
+        (F.col("_qoff") + F.col("_cq")).alias("_cum_q"),
+    )
     if not keep_empty:
         # An empty line outside quotes is a whole (empty) record: skip it.
-        q = q.where(~(F.col("_starts") & (F.col("line") == "")))
-    q = running_total(q, [file_col], "line_no", F.col("_starts").cast("long"), "record_no", block=block)
-    return q.groupBy(file_col, "record_no").agg(
+        located = located.where(~(F.col("_starts") & (F.col("line") == "")))
+    return located.groupBy(file_col, "record_no").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
             "\n",

@@ -127,3 +127,12 @@ def test_load_appends_after_existing_sequences(spark):
     table = spark.read.parquet(f"{base}/results")
     assert table.count() == 2 * first
     assert table.select("sequence").distinct().count() == 2 * first
+
+
+def test_block_boundaries_do_not_change_records(spark):
+    lines = spark.read.parquet(f"{tables_dir('odd')}/result_spool.parquet").select("spool_file", "line_no", "line")
+    big = spool.assemble_records(lines, "spool_file")
+    tiny = spool.assemble_records(lines, "spool_file", block=3)
+    assert big.exceptAll(tiny).count() == 0 and tiny.exceptAll(big).count() == 0
+    kept = spool.assemble_records(lines, "spool_file", keep_empty=True, block=2)
+    assert kept.count() >= big.count()
