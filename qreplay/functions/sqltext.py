@@ -204,6 +204,28 @@ def similar_to_regex(pattern) -> Column:
     return F.when(p.isNotNull(), F.concat(F.lit("(?s)\\A(?:"), body, F.lit(")\\z")))
 
 
+def similar_to(text, pattern) -> Column:
+    """``text SIMILAR TO pattern`` for a pattern column or literal: whole-string
+    match after translation (see ``similar_to_regex``)."""
+    pat = F.lit(pattern) if isinstance(pattern, str) else pattern
+    return F.regexp_like(_col(text), similar_to_regex(pat))
+
+
+def parse_run_time(text, run_stamp: bool = False) -> Column:
+    """A spool time stamp as a local timestamp: ``yyyyMMdd HH:mm:ss`` for
+    statements, ``yyyyMMdd  HH:mm:ss`` (two spaces) for the run stamp."""
+    from qreplay.schemas import RUN_STAMP_FORMAT, STATEMENT_TIME_FORMAT
+
+    return F.to_timestamp_ntz(_col(text), F.lit(RUN_STAMP_FORMAT if run_stamp else STATEMENT_TIME_FORMAT))
+
+
+def format_run_time(ts, run_stamp: bool = False) -> Column:
+    """The inverse of ``parse_run_time``."""
+    from qreplay.schemas import RUN_STAMP_FORMAT, STATEMENT_TIME_FORMAT
+
+    return F.date_format(_col(ts), RUN_STAMP_FORMAT if run_stamp else STATEMENT_TIME_FORMAT)
+
+
 def glob_regex(glob: str) -> str:
     """Anchored regex for a file-name glob: ``*`` any run, ``?`` one character."""
     out = []

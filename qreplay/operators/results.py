@@ -20,6 +20,20 @@ def _not_success():
     return ~F.coalesce(F.col("success"), F.lit(False))
 
 
+def for_run(results: DataFrame, run_timestamp, success: bool | None = None) -> DataFrame:
+    """Results of one run (and optionally one outcome).  With results
+    partitioned by run_timestamp the filter prunes partitions."""
+    rows = results.where(F.col("run_timestamp") == F.lit(run_timestamp))
+    if success is not None:
+        rows = rows.where(F.col("success") == F.lit(success))
+    return rows
+
+
+def executed_count(results: DataFrame, run_timestamp) -> int:
+    """Number of statements a run executed."""
+    return for_run(results, run_timestamp).count()
+
+
 def run_statistics(results: DataFrame) -> DataFrame:
     """Executed, succeeded and failed statements of each run (NULL success
     counts as failed)."""

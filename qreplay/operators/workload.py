@@ -53,20 +53,30 @@ def session_commands(log: DataFrame, database: str) -> DataFrame:
     return first_records_with_binds(records)
 
 
+def assign_session_lanes(df: DataFrame, lanes: int, session_id: str = "session_id") -> DataFrame:
+    """Lane = session number mod ``lanes`` (0 when the id is not an integer),
+    so a session never splits across lanes."""
+    return df.withColumn(
+        "lane", F.coalesce(F.pmod(F.col(session_id).try_cast("int"), F.lit(lanes)), F.lit(0)).cast("int")
+    )
+
+
 def session_rows(log: DataFrame, patterns: DataFrame, database: str, lanes: int = SESSION_LANES) -> DataFrame:
     """Session-mode rows with their lane, before lane sizes and positions:
     user_name, database_name, debug_query_string, event_detail, session_id,
     lane, command_no, query_length, session_start_time, event_time."""
     firsts = _exclude(session_commands(log, database), patterns)
-    session_id = F.expr("substr(gp_session_id, 4)")
-    return firsts.select(
+    keyed = firsts.select(
         "user_name", "database_name", "debug_query_string", "event_detail",
-        session_id.alias("session_id"),
-        F.coalesce(F.pmod(session_id.try_cast("int"), F.lit(lanes)), F.lit(0)).alias("lane"),
+        F.expr("substr(gp_session_id, 4)").alias("session_id"),
         F.expr("substr(gp_command_count, 4)").try_cast("int").alias("command_no"),
         F.length("debug_query_string").alias("query_length"),
         "session_start_time", "event_time",
     )
+    return assign_session_lanes(keyed, lanes).select(
+        "user_name", "database_name", "debug_query_string", "event_detail", "session_id", "lane",
+        "command_no", "query_length", "session_start_time", "event_time",
+    )
 
 
 def session_workload(log: DataFrame, patterns: DataFrame, database: str, lanes: int = SESSION_LANES) -> DataFrame:

@@ -14,9 +14,21 @@ TABLE_NAMES = (
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored Parquet table from ``tables_dir``."""
+    use_configured_checkpoint_dir(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def use_configured_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the SparkContext at ``spark.checkpoint.dir`` when that setting is
+    present but the context has no checkpoint folder yet (for example when it
+    was set on the session after start-up)."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

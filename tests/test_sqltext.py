@@ -110,3 +110,17 @@ def test_compat_rewrites_match_python_over_whole_log(spark):
     for r in rows:
         assert r.b == _compat_bind(r.debug_query_string, r.event_detail)
         assert r.s == _compat_strip(r.debug_query_string)
+
+
+def test_similar_to_and_run_stamps(spark):
+    df = spark.createDataFrame(
+        [("vacuum t", "vacuum %"), ("select 1", "select _"), ("select 12", "select _"), ("a.b", "a_b")],
+        "t string, p string",
+    )
+    assert [r[0] for r in df.select(S.similar_to("t", F.col("p"))).collect()] == [True, True, False, True]
+    stamps = spark.createDataFrame([("20260317  19:00:01", "20260317 19:25:30")], "run string, st string")
+    row = stamps.select(
+        S.format_run_time(S.parse_run_time("run", run_stamp=True), run_stamp=True).alias("a"),
+        S.format_run_time(S.parse_run_time("st")).alias("b"),
+    ).first()
+    assert (row.a, row.b) == ("20260317  19:00:01", "20260317 19:25:30")
