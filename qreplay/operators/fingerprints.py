@@ -82,3 +82,41 @@ def replay_regressions(results: DataFrame, log: DataFrame) -> DataFrame:
         commands.alias("source_commands"), errors.alias("source_errors"),
         ((commands > 0) & (errors == 0)).alias("regression"),
     )
+
+
+def replay_vs_source_timing(results: DataFrame, log: DataFrame) -> DataFrame:
+    """Per run, user and fingerprint: replayed statements and their mean and
+    longest duration in whole seconds, beside the source's timed commands of
+    that user and fingerprint with their mean and longest logged duration in
+    milliseconds; ``slowdown`` is the replay mean over the source mean (NULL
+    without source timings or when the source mean is 0)."""
+    from qreplay.operators.results import seconds_between
+
+    source = (
+        command_durations(log)
+        .where(F.col("debug_query_string").isNotNull())
+        .groupBy(F.col("user_name").alias("_u"), statement_shape("debug_query_string").alias("_fp"))
+        .agg(
+            F.count(F.lit(1)).alias("source_commands"),
+            F.avg("duration_ms").alias("source_avg_ms"),
+            F.max("duration_ms").alias("source_max_ms"),
+        )
+    )
+    timed = results.where(
+        F.col("run_timestamp").isNotNull() & F.col("timestamp_start").isNotNull()
+        & F.col("timestamp_end").isNotNull() & F.col("statement").isNotNull()
+    )
+    replayed = timed.groupBy("run_timestamp", "userquery", statement_shape("statement").alias("fingerprint")).agg(
+        F.count(F.lit(1)).alias("replay_rows"),
+        F.avg(seconds_between("timestamp_start", "timestamp_end")).alias("replay_avg_seconds"),
+        F.max(seconds_between("timestamp_start", "timestamp_end")).alias("replay_max_seconds"),
+    )
+    joined = replayed.join(
+        source, F.col("userquery").eqNullSafe(F.col("_u")) & (F.col("fingerprint") == F.col("_fp")), "left"
+    )
+    slowdown = F.when(F.col("source_avg_ms") > 0, F.col("replay_avg_seconds") * 1000.0 / F.col("source_avg_ms"))
+    return joined.select(
+        "run_timestamp", "userquery", "fingerprint", "replay_rows", "replay_avg_seconds", "replay_max_seconds",
+        F.coalesce("source_commands", F.lit(0)).alias("source_commands"), "source_avg_ms", "source_max_ms",
+        slowdown.alias("slowdown"),
+    )

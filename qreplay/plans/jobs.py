@@ -433,3 +433,10 @@ def replay_regressions(spark, d):
     from qreplay.operators.fingerprints import replay_regressions as _regressions
 
     return _regressions(_results(spark, d), _log(spark, d))
+
+
+def replay_vs_source_timing(spark, d):
+    """Replayed durations beside logged durations per run, user and template."""
+    from qreplay.operators.fingerprints import replay_vs_source_timing as _timing
+
+    return _timing(_results(spark, d), _log(spark, d))

@@ -94,3 +94,45 @@ def test_regressions_match_python(spark):
                                                            r.source_errors, r.regression)
            for r in fingerprints.replay_regressions(res, log).collect()}
     assert got == expected
+
+
+DURATION = re.compile(r"duration: ([0-9]+(?:\.[0-9]+)?) ms")
+
+
+def test_timing_matches_python(spark):
+    d = tables_dir("sf0.01")
+    log = spark.read.parquet(f"{d}/query_log.parquet")
+    res = spark.read.parquet(f"{d}/replay_results.parquet")
+    per_command = {}
+    for r in log.collect():
+        if any(r[k] is None for k in KEY) or r.event_message is None:
+            continue
+        m = DURATION.fullmatch(r.event_message)
+        if not m:
+            continue
+        c = per_command.setdefault(tuple(r[k] for k in KEY), {"ms": None, "user": None, "text": None})
+        c["ms"] = max(c["ms"] or float(m.group(1)), float(m.group(1)))
+        for field, value in (("user", r.user_name), ("text", r.debug_query_string)):
+            if value is not None and (c[field] is None or value > c[field]):
+                c[field] = value
+    source = defaultdict(list)
+    for c in per_command.values():
+        if c["text"] is not None:
+            source[(c["user"], shape_py(c["text"]))].append(c["ms"])
+    replay = defaultdict(list)
+    for r in res.collect():
+        if None in (r.run_timestamp, r.timestamp_start, r.timestamp_end, r.statement):
+            continue
+        replay[(r.run_timestamp, r.userquery, shape_py(r.statement))].append(
+            int((r.timestamp_end - r.timestamp_start).total_seconds()))
+    got = {(r.run_timestamp, r.userquery, r.fingerprint): r for r in
+           fingerprints.replay_vs_source_timing(res, log).collect()}
+    assert set(got) == set(replay)
+    for key, secs in replay.items():
+        g = got[key]
+        assert g.replay_rows == len(secs) and g.replay_max_seconds == max(secs)
+        assert abs(g.replay_avg_seconds - sum(secs) / len(secs)) < 1e-9
+        src = source.get((key[1], key[2]), [])
+        assert g.source_commands == len(src)
+        if src:
+            assert abs(g.source_avg_ms - sum(src) / len(src)) < 1e-6 and g.source_max_ms == max(src)
