@@ -26,18 +26,33 @@ from qreplay.sources.logcsv import relative_path
 def text_lines(spark: SparkSession, path: str, file_col: str = "file", root: str | None = None) -> DataFrame:
     """Physical lines of text files with their 1-based line numbers.
 
-    Lines split at ``\\n`` only.  Line order is recovered from the split
-    offset and the order of rows inside each split, then numbered per file
-    with the skew-safe ranking.
+    Lines split at ``\\n`` only.  Each file split is read in order by one
+    task, so a line's number is the number of lines in the file's earlier
+    splits plus its place in its own split.  Only a small table with one row
+    per split is aggregated and scanned in order; the lines themselves are
+    neither sorted nor shuffled.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         relative_path(F.col("_metadata.file_path"), root).alias(file_col),
         F.col("_metadata.file_block_start").alias("_start"),
+        F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_in"),
         F.col("value").alias("line"),
     )
-    numbered = rank_within(raw, by=[file_col], order=[asc("_start"), asc("_in")], out="line_no", method="row_number")
-    return numbered.select(file_col, "line_no", "line")
+    splits = raw.groupBy(file_col, "_start", "_pid").agg(
+        F.min("_in").alias("_base"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(file_col).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        F.col(file_col).alias("_s_file"), F.col("_start").alias("_s_start"), F.col("_pid").alias("_s_pid"),
+        "_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+    )
+    joined = raw.join(
+        offsets,
+        (F.col(file_col) == F.col("_s_file")) & (F.col("_start") == F.col("_s_start")) & (F.col("_pid") == F.col("_s_pid")),
+        "inner",
+    )
+    return joined.select(file_col, (F.col("_off") + F.col("_in") - F.col("_base") + 1).alias("line_no"), "line")
 
 
 def _quotes(line: Column) -> Column:

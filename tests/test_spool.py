@@ -136,3 +136,23 @@ def test_block_boundaries_do_not_change_records(spark):
     assert big.exceptAll(tiny).count() == 0 and tiny.exceptAll(big).count() == 0
     kept = spool.assemble_records(lines, "spool_file", keep_empty=True, block=2)
     assert kept.count() >= big.count()
+
+
+def test_text_lines_numbers_lines_across_splits(spark):
+    d = tempfile.mkdtemp(prefix="lines-")
+    expected = {}
+    for fi in range(3):
+        # Made-up text lines, some empty or quoted, in files cut into many splits.
+        lines = [f"file{fi} line {i} " + "x" * (i % 7) for i in range(1, 60 + fi * 13)]
+        lines.insert(5, "")
+        lines.insert(9, '"quoted ~ stuff"')
+        with open(f"{d}/f{fi}.txt", "w") as f:
+            f.write("\n".join(lines) + "\n")
+        expected.update({(f"f{fi}.txt", i + 1): line for i, line in enumerate(lines)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        got = {(os.path.basename(r.file), r.line_no): r.line for r in spool.text_lines(spark, d).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected
