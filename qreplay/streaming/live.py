@@ -3,14 +3,21 @@
 Each job is a Structured Streaming aggregation over a folder that receives
 new Parquet files (results as they are loaded, log files as they are
 delivered).  Aggregation state lives in the checkpoint, so a stopped and
-restarted job resumes where it left off and never counts a row twice; after
-every micro-batch the complete (small) summary is written to its table.
-Jobs run with ``availableNow`` by default: they take in everything present
-and stop, which is also how a scheduled job catches up after a restart.
+restarted job resumes where it left off and never counts a row twice.
+
+The summary table is written in update mode: every micro-batch writes only
+the keys it changed, into its own ``_batch=<id>`` partition (a replayed
+batch overwrites its partition, so writes are idempotent), and
+``read_summary`` keeps each key's row from the latest batch.  Writes are
+proportional to the changes, not to the table.  Jobs run with
+``availableNow`` by default: they take in everything present and stop,
+which is also how a scheduled job catches up after a restart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,18 +27,25 @@ from qreplay.operators.exclusion import compile_patterns
 from qreplay.operators.logfilters import noise_free
 
 
-def _write_table(path: str):
+def _write_changes(path: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        rows = finish(batch) if finish else batch
+        (
+            rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch")
+            .parquet(path)
+        )
 
     return write
 
 
 def _run(agg: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, finish=None):
     writer = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, i: _write_table(table_path)(finish(df) if finish else df, i))
+        .foreachBatch(_write_changes(table_path, finish))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
@@ -40,6 +54,15 @@ def _run(agg: DataFrame, table_path: str, checkpoint: str, available_now: bool =
     return query
 
 
+def read_summary(spark: SparkSession, table_path: str, key: Sequence[str]) -> DataFrame:
+    """The current summary: for every key (NULL parts equal), its row from
+    the latest micro-batch that changed it."""
+    changes = spark.read.parquet(table_path)
+    value_cols = [c for c in changes.columns if c not in key and c != "_batch"]
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*value_cols), "_batch").alias("_v"))
+    return latest.select(*key, *[F.col("_v")[c].alias(c) for c in value_cols])
+
+
 def _stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
 

@@ -30,9 +30,12 @@ def test_live_run_statistics_equals_batch_across_restarts(spark):
         live.live_run_statistics(spark, f"{base}/src", res.schema, f"{base}/stats", f"{base}/ck1")
         live.live_error_summary(spark, f"{base}/src", res.schema, f"{base}/errors", f"{base}/ck2")
     live.live_run_statistics(spark, f"{base}/src", res.schema, f"{base}/stats", f"{base}/ck1")
-    stats = spark.read.parquet(f"{base}/stats").select("run_timestamp", "executed", "succeeded", "failed")
-    assert _rows(stats) == _rows(R.run_statistics(res))
-    assert _rows(spark.read.parquet(f"{base}/errors")) == _rows(R.error_summary(res))
+    stats = live.read_summary(spark, f"{base}/stats", ["run_timestamp"])
+    assert _rows(stats.select("run_timestamp", "executed", "succeeded", "failed")) == _rows(R.run_statistics(res))
+    errors = live.read_summary(spark, f"{base}/errors", ["run_timestamp", "signature"])
+    assert _rows(errors.select("run_timestamp", "signature", "n")) == _rows(R.error_summary(res))
+    # Later batches rewrite only the keys they changed.
+    assert spark.read.parquet(f"{base}/stats").count() >= stats.count()
 
 
 def test_streaming_distinct_statements_equals_batch(spark):
@@ -43,7 +46,8 @@ def test_streaming_distinct_statements_equals_batch(spark):
     for half in (0, 1):
         log.where(F.pmod(F.hash("event_time", "event_message"), F.lit(2)) == half).write.mode("append").parquet(f"{base}/src")
         live.streaming_distinct_statements(spark, f"{base}/src", log.schema, pats, "retail_dw", f"{base}/t", f"{base}/ck")
-    got = spark.read.parquet(f"{base}/t").select("user_name", "database_name", "debug_query_string", "event_detail", "records")
+    key = ["user_name", "database_name", "debug_query_string"]
+    got = live.read_summary(spark, f"{base}/t", key).select(*key, "event_detail", "records")
     assert _rows(got) == _rows(distinct_statements(log, pats, "retail_dw"))
 
 
