@@ -1,7 +1,6 @@
 """Replaying against an in-process DuckDB target per lane."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from qreplay.plans.replay import (
     ReplaySettings, duckdb_target, number_results, parse_timeout, remaining_after, replay,
