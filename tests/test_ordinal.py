@@ -51,3 +51,16 @@ def test_running_total_across_blocks(spark):
         for _, pos, v in sorted(r for r in rows if r[0] == f):
             total += v
             assert got[(f, pos)] == total
+
+
+def test_hot_group_spans_many_tasks(spark):
+    # Lane 0 holds half of all rows; ranking must not put it in one task.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 7 + 1).alias("lane"),
+        F.col("id").alias("k"),
+    )
+    ranked = rank_within(df, ["lane"], [asc("k")], "pos", method="row_number", partitions=8)
+    hot = ranked.where(F.col("lane") == 0).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot >= 3
+    positions = [r.pos for r in ranked.where(F.col("lane") == 0).orderBy("k").collect()]
+    assert positions == list(range(1, 10001))
