@@ -8,8 +8,10 @@ Storage layout below ``catalog_path``:
 A merge writes version k+1 (overwriting any half-written attempt) and only
 then appends its file ids to the commit log, so a job stopped at any point
 resumes from the last committed version and never merges a file twice.
-Merging is a grouped union of the current catalog and the new file's
-per-key aggregate: one shuffle over the catalog's keys per merge.
+The unmerged files are summarised per (file, key) in one pass over the log
+and staged; each merge is then a grouped union of the current catalog and
+one file's staged summary: one shuffle over the catalog's keys per merge,
+and no further scans of the log.
 """
 
 from __future__ import annotations
@@ -51,17 +53,33 @@ def _commits(spark: SparkSession, catalog_path: str) -> DataFrame:
 
 
 def file_summary(records: DataFrame) -> DataFrame:
-    """One file's contribution: per key, times, counts and bind list."""
+    """The catalog contribution of some log records: per key, times, counts,
+    files and bind list."""
+    return _combine(per_file_summary(records))
+
+
+def per_file_summary(records: DataFrame) -> DataFrame:
+    """Per (file_id, key) of the counted records: first and last time,
+    records and the greatest bind list."""
     kept = records.where(noise_free())
-    return kept.groupBy(*KEY).agg(
+    return kept.groupBy("file_id", *KEY).agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct("file_id").alias("files"),
         F.max(bind_list("event_detail")).alias("event_detail"),
     )
 
 
+def _combine(per_file: DataFrame) -> DataFrame:
+    return per_file.groupBy(*KEY).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("records").cast("long").alias("records"),
+        F.count_distinct("file_id").alias("files"),
+        F.max("event_detail").alias("event_detail"),
+    )
+
+
 def merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Combine two catalogs key by key (NULL key parts equal)."""
     both = current.select(*CATALOG_SCHEMA.fieldNames()).unionByName(incoming.select(*CATALOG_SCHEMA.fieldNames()))
@@ -97,12 +115,13 @@ def upsert_statement_catalog(
     Returns the catalog as of the last commit.
     """
     commits = _commits(spark, catalog_path)
-    done = commits.select("file_id")
+    todo = log.join(commits.select("file_id"), "file_id", "left_anti")
+    # One pass over the unmerged part of the log: per-file summaries, staged
+    # so that each merge reads its file's slice instead of scanning the log.
+    per_file = per_file_summary(todo).checkpoint(eager=True)
     # The list of pending file ids is metadata: one small row per log file.
-    pending = [
-        r.file_id
-        for r in log.select("file_id").distinct().join(done, "file_id", "left_anti").orderBy("file_id").collect()
-    ]
+    # Files with no counted records are committed too, so reruns skip them.
+    pending = [r.file_id for r in todo.select("file_id").distinct().orderBy("file_id").collect()]
     version = commits.agg(F.max("version")).first()[0] or 0
     merges = 0
     for start in range(0, len(pending), files_per_merge):
@@ -110,7 +129,7 @@ def upsert_statement_catalog(
             break
         batch = pending[start:start + files_per_merge]
         current = read_catalog(spark, catalog_path)
-        incoming = file_summary(log.where(F.col("file_id").isin(batch)))
+        incoming = _combine(per_file.where(F.col("file_id").isin(batch)))
         version += 1
         merge(current, incoming).write.mode("overwrite").parquet(f"{catalog_path}/versions/v={version}")
         spark.createDataFrame([(int(f), version) for f in batch], _COMMITS_SCHEMA).write.mode("append").parquet(
