@@ -29,6 +29,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst copies an expression wherever a Column is reused, so a bind list
+    or a rewritten text referenced several times would be recomputed each
+    time (and inside a per-token lambda, once per token).  Mapping a
+    one-element array binds it a single time instead.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def bind_list(detail) -> Column:
     """The detail text when it is a bind list (``parameters: $1 = ...``), else NULL."""
     d = _col(detail)
@@ -95,17 +106,21 @@ def bind_parameters(text, detail) -> Column:
     (inner quotes doubled) or NULL.  A placeholder without a value stays.
     """
     t = _col(text)
-    params = F.coalesce(extract_parameters(detail), F.array().cast("array<string>"))
     tokens = F.regexp_extract_all(
         t, F.lit(rf"{_LITERAL}|{_QUOTED_NAME}|{_COMMENT}|\$\d++|[^'\"/$]++|[/$]"), 0
     )
 
-    def swap(tok: Column) -> Column:
-        k = tok.substr(F.lit(2), F.length(tok)).try_cast("bigint")
-        has_value = tok.rlike(r"^\$\d+$") & (k >= 1) & (k <= F.size(params))
-        return F.when(has_value, _quote_value(F.element_at(params, k.cast("int")))).otherwise(tok)
+    def bind_with(params: Column) -> Column:
+        def swap(tok: Column) -> Column:
+            k = tok.substr(F.lit(2), F.length(tok)).try_cast("bigint")
+            has_value = tok.rlike(r"^\$\d+$") & (k >= 1) & (k <= F.size(params))
+            return F.when(has_value, _quote_value(F.element_at(params, k.cast("int")))).otherwise(tok)
+
+        # Only texts with a placeholder and a bind list need tokenising.
+        needs_binding = t.contains("$") & (F.size(params) > 0)
+        return F.when(needs_binding, F.array_join(F.transform(tokens, swap), "")).otherwise(t)
 
-    return F.when(t.isNotNull(), F.array_join(F.transform(tokens, swap), ""))
+    return _let(F.coalesce(extract_parameters(detail), F.array().cast("array<string>")), bind_with)
 
 
 def bind_parameters_compat(text, detail) -> Column:
@@ -117,17 +132,20 @@ def bind_parameters_compat(text, detail) -> Column:
     """
     t = _col(text)
     d = _col(detail)
-    values = F.regexp_extract_all(d, F.lit(r"= '([^'\n]*)'"), 1)
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.size(values)),
-        t,
-        lambda acc, i: F.replace(
-            acc,
-            F.concat(F.lit("$"), i.cast("string")),
-            F.concat(F.lit("'"), F.element_at(values, i), F.lit("'")),
-        ),
-    )
-    return F.when(d.startswith(BIND_PREFIX) & (F.size(values) > 0), folded).otherwise(t)
+
+    def fold(values: Column) -> Column:
+        folded = F.aggregate(
+            F.sequence(F.lit(1), F.size(values)),
+            t,
+            lambda acc, i: F.replace(
+                acc,
+                F.concat(F.lit("$"), i.cast("string")),
+                F.concat(F.lit("'"), F.element_at(values, i), F.lit("'")),
+            ),
+        )
+        return F.when(d.startswith(BIND_PREFIX) & (F.size(values) > 0), folded).otherwise(t)
+
+    return _let(F.regexp_extract_all(d, F.lit(r"= '([^'\n]*)'"), 1), fold)
 
 
 # --- comments --------------------------------------------------------------
@@ -137,17 +155,17 @@ def strip_comments(text) -> Column:
     """Replace every block comment that starts outside a literal by one space.
 
     A comment ends at the first following ``*/``; an unclosed ``/*`` and
-    everything after it stay, as do ``--`` comments.
+    everything after it stay, as do ``--`` comments.  ``text`` is referenced
+    twice, so pass a column rather than an expensive expression.
     """
     t = _col(text)
     tokens = F.regexp_extract_all(t, F.lit(rf"{_LITERAL}|{_COMMENT}|[^'/]++|/"), 0)
-    return F.when(
-        t.isNotNull(),
-        F.array_join(
-            F.transform(tokens, lambda tok: F.when(tok.startswith("/*"), F.lit(" ")).otherwise(tok)),
-            "",
-        ),
+    stripped = F.array_join(
+        F.transform(tokens, lambda tok: F.when(tok.startswith("/*"), F.lit(" ")).otherwise(tok)),
+        "",
     )
+    # Only texts that contain a comment opener need tokenising.
+    return F.when(t.contains("/*"), stripped).otherwise(t)
 
 
 def strip_comments_compat(text) -> Column:

@@ -24,14 +24,19 @@ from qreplay.functions.sqltext import (
 EXPLAINED_TYPES = ("select", "update", "insert")
 
 
-def _finish(workload: DataFrame, rewritten, explain: bool) -> DataFrame:
-    df = workload.withColumn("_rewritten", rewritten).withColumn("statement_type", statement_type("_rewritten"))
+def _finish(workload: DataFrame, bound, strip, explain: bool) -> DataFrame:
+    # Each step is its own column, so the rewrite is computed once per row.
+    df = (
+        workload.withColumn("_bound", bound)
+        .withColumn("_rewritten", strip("_bound"))
+        .withColumn("statement_type", statement_type("_rewritten"))
+    )
     stmt = F.col("_rewritten")
     if explain:
         stmt = F.when(F.col("statement_type").isin(*EXPLAINED_TYPES), F.concat(F.lit("EXPLAIN "), stmt)).otherwise(
             stmt
         )
-    return df.withColumn("statement", stmt).drop("_rewritten").select(
+    return df.withColumn("statement", stmt).select(
         *workload.columns, "statement", "statement_type"
     )
 
@@ -39,12 +44,12 @@ def _finish(workload: DataFrame, rewritten, explain: bool) -> DataFrame:
 def prepare_statements(workload: DataFrame, explain: bool = True) -> DataFrame:
     """Bind values outside literals, names and comments; replace every
     comment outside literals by a space; classify; wrap in EXPLAIN."""
-    bound = bind_parameters("debug_query_string", "event_detail")
-    return _finish(workload, strip_comments(bound), explain)
+    return _finish(workload, bind_parameters("debug_query_string", "event_detail"), strip_comments, explain)
 
 
 def prepare_statements_compat(workload: DataFrame, explain: bool = True) -> DataFrame:
     """The original replay tool's rewrite, with its textual shortcuts, for
     matching its past results statement for statement."""
-    bound = bind_parameters_compat("debug_query_string", "event_detail")
-    return _finish(workload, strip_comments_compat(bound), explain)
+    return _finish(
+        workload, bind_parameters_compat("debug_query_string", "event_detail"), strip_comments_compat, explain
+    )
