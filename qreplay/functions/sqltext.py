@@ -124,7 +124,7 @@ def bind_parameters(text, detail) -> Column:
 
 
 def bind_parameters_compat(text, detail) -> Column:
-    """Bind values the way the original replay tool did.
+    """Bind values with the legacy textual rules (for matching older results).
 
     Values are every ``= '...'`` match of the detail (up to the next quote, not
     crossing a newline); then for i = 1, 2, ... every ``$i`` in the current text
@@ -169,7 +169,7 @@ def strip_comments(text) -> Column:
 
 
 def strip_comments_compat(text) -> Column:
-    """Remove a comment the way the original replay tool did.
+    """Remove a comment with the legacy textual rule (for matching older results).
 
     With s and e the first positions (0-based) of ``/*`` and ``*/``, keep the
     characters before s-1 and those from e+2 on.  Literals are ignored and e may

@@ -48,8 +48,8 @@ def prepare_statements(workload: DataFrame, explain: bool = True) -> DataFrame:
 
 
 def prepare_statements_compat(workload: DataFrame, explain: bool = True) -> DataFrame:
-    """The original replay tool's rewrite, with its textual shortcuts, for
-    matching its past results statement for statement."""
+    """The legacy rewrite rules, with their textual shortcuts, for matching
+    results recorded by older replays statement for statement."""
     return _finish(
         workload, bind_parameters_compat("debug_query_string", "event_detail"), strip_comments_compat, explain
     )
