@@ -69,7 +69,7 @@ def _stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_file
 
 def live_run_statistics(
     spark: SparkSession, source_dir: str, schema: T.StructType, table_path: str, checkpoint: str,
-    max_files_per_batch: int = 1, available_now: bool = True,
+    max_files_per_batch: int = 16, available_now: bool = True,
 ):
     """Executed, succeeded and failed counts per run, kept current."""
     results = _stream(spark, source_dir, schema, max_files_per_batch)
@@ -85,7 +85,7 @@ def live_run_statistics(
 
 def live_error_summary(
     spark: SparkSession, source_dir: str, schema: T.StructType, table_path: str, checkpoint: str,
-    max_files_per_batch: int = 1, available_now: bool = True,
+    max_files_per_batch: int = 16, available_now: bool = True,
 ):
     """Failures per run and error signature, kept current."""
     results = _stream(spark, source_dir, schema, max_files_per_batch)
@@ -98,7 +98,7 @@ def live_error_summary(
 
 def streaming_distinct_statements(
     spark: SparkSession, source_dir: str, schema: T.StructType, patterns: DataFrame, database: str,
-    table_path: str, checkpoint: str, max_files_per_batch: int = 1, available_now: bool = True,
+    table_path: str, checkpoint: str, max_files_per_batch: int = 16, available_now: bool = True,
 ):
     """One database's distinct statements (noise and exclusions removed),
     kept current as log files arrive.  The fixed pattern list is compiled
