@@ -74,3 +74,13 @@ def test_semantic_edge_cases(spark):
     # is literal; lower-casing turns \D into \d; '$' is literal; NULL stays.
     # 'VACUUM %' needs a space, so a newline after the keyword is kept too.
     assert kept == {"/* x */ VACUUM t", "SELECT * FROM f(1)", "select aXb", "a", None, "vacuum\nt"}
+
+
+def test_join_fallback_equals_inline_filter(spark):
+    d = tables_dir("odd")
+    patterns = spark.read.parquet(f"{d}/exclusion_patterns.parquet")
+    log = spark.read.parquet(f"{d}/query_log.parquet")
+    inline = exclusion.exclude_statements(log, patterns)
+    joined = exclusion.exclude_by_join(log, "debug_query_string", patterns)
+    assert inline.count() == joined.count()
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
