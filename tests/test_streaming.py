@@ -92,3 +92,16 @@ def test_catalog_upsert_resumes_and_equals_one_pass(spark):
     again = catalog.upsert_statement_catalog(spark, log, path)
     expected = catalog.file_summary(log)
     assert _rows(again.select(*expected.columns)) == _rows(expected)
+
+
+def test_replayed_micro_batch_overwrites_its_changes(spark):
+    base = tempfile.mkdtemp(prefix="changes-")
+    write = live._write_changes(f"{base}/t")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    write(first, 0)
+    later = spark.createDataFrame([("a", 5)], "k string, n long")
+    write(later, 1)
+    write(later, 1)  # the same batch again, as after a crash before its commit
+    got = sorted(tuple(r) for r in live.read_summary(spark, f"{base}/t", ["k"]).collect())
+    assert got == [("a", 5), ("b", 2)]
+    assert spark.read.parquet(f"{base}/t").count() == 3
