@@ -154,3 +154,40 @@ def late_log_records(log: DataFrame, log_files: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_records"),
         F.min("event_time").alias("earliest_event"),
     )
+
+
+def log_delivery_gaps(log: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Per host, each distinct log file and the next one by start stamp: the
+    last second the file's records cover and the seconds from there to the
+    next file's start (positive: a span no delivered file covers; negative:
+    the files overlap).
+
+    Files are the distinct paths of the file table with a start stamp in their
+    name; records are attributed to a path through their file id.  The log is
+    reduced to one row per file before anything is ordered, and the ordering
+    window runs over files per host, never over records.
+    """
+    from qreplay.operators.results import seconds_between
+
+    last_seen = log.groupBy("file_id").agg(F.max(F.substring("event_time", 1, 19)).alias("_last"))
+    files = log_files.select("file_id", "host", "file_path", file_start("file_path").alias("file_start"))
+    per_path = (
+        files.join(last_seen, "file_id", "left")
+        .where(F.col("file_start").isNotNull())
+        .groupBy("host", "file_path")
+        .agg(F.min("file_start").alias("file_start"), F.max("_last").alias("_last"))
+    )
+    covered = F.greatest(F.col("file_start"), F.coalesce(F.col("_last"), F.col("file_start")))
+    w = Window.partitionBy("host").orderBy("file_start", "file_path")
+    ordered = per_path.select(
+        "host", "file_path", "file_start", covered.alias("covered_until"),
+        F.lead("file_path").over(w).alias("next_file_path"),
+        F.lead("file_start").over(w).alias("next_start"),
+    ).where(F.col("next_file_path").isNotNull())
+    stamped = ordered.withColumn("_a", F.to_timestamp_ntz("covered_until")).withColumn(
+        "_b", F.to_timestamp_ntz("next_start")
+    )
+    return stamped.select(
+        "host", "file_path", "file_start", "covered_until", "next_file_path", "next_start",
+        seconds_between("_a", "_b").alias("gap_seconds"),
+    )

@@ -440,3 +440,8 @@ def replay_vs_source_timing(spark, d):
     from qreplay.operators.fingerprints import replay_vs_source_timing as _timing
 
     return _timing(_results(spark, d), _log(spark, d))
+
+
+def log_delivery_gaps(spark, d):
+    """Spans between consecutive log files of a host that no file covers."""
+    return loganalytics.log_delivery_gaps(_log(spark, d), table(spark, d, "log_files"))

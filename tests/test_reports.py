@@ -65,3 +65,39 @@ def test_failure_model_beats_base_rate_on_later_runs(spark):
     m = prediction.holdout_accuracy(res, split)
     assert m["accuracy"] >= max(m["base_rate"], 1 - m["base_rate"]) - 1e-9
     assert m["top_fifth_failure_rate"] >= m["base_rate"]
+
+
+def test_log_delivery_gaps_match_python(spark):
+    import datetime as dt
+    import re
+
+    d = tables_dir("sf0.1")
+    log, files = table(spark, d, "query_log"), table(spark, d, "log_files")
+    last = {}
+    for r in log.select("file_id", "event_time").collect():
+        if r.event_time is not None:
+            last[r.file_id] = max(last.get(r.file_id, ""), r.event_time[:19])
+    paths = {}
+    for r in files.collect():
+        m = re.findall(r"srvlog-(\d{4}-\d{2}-\d{2})_(\d{2})(\d{2})(\d{2})", r.file_path)
+        if not m:
+            continue
+        y, hh, mm, ss = m[-1]
+        start = f"{y} {hh}:{mm}:{ss}"
+        p = paths.setdefault((r.host, r.file_path), {"start": start, "last": None})
+        seen = last.get(r.file_id)
+        if seen is not None and (p["last"] is None or seen > p["last"]):
+            p["last"] = seen
+    expected = {}
+    by_host = {}
+    for (host, path), p in paths.items():
+        by_host.setdefault(host, []).append((p["start"], path, max(p["start"], p["last"] or p["start"])))
+    fmt = "%Y-%m-%d %H:%M:%S"
+    for host, items in by_host.items():
+        items.sort()
+        for (start, path, covered), (nstart, npath, _) in zip(items, items[1:]):
+            gap = int((dt.datetime.strptime(nstart, fmt) - dt.datetime.strptime(covered, fmt)).total_seconds())
+            expected[(host, path)] = (covered, npath, nstart, gap)
+    got = {(r.host, r.file_path): (r.covered_until, r.next_file_path, r.next_start, r.gap_seconds)
+           for r in loganalytics.log_delivery_gaps(log, files).collect()}
+    assert got == expected and got
