@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,8 +11,24 @@ from pyspark.sql import types as T
 from qreplay import tables
 
 
+PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
+def find_package_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver has it.
+
+    Enough in local mode and on a shared file system; other clusters install
+    the package or ship it with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_FOLDER not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [PACKAGE_FOLDER, *folders]))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored Parquet table from ``tables_dir``."""
+    find_package_on_workers(spark)
     return tables.table(spark, tables_dir, name)
 
 
