@@ -238,10 +238,13 @@ def parse_run_time(text, run_stamp: bool = False) -> Column:
 
 
 def format_run_time(ts, run_stamp: bool = False) -> Column:
-    """The inverse of ``parse_run_time``."""
-    from qreplay.schemas import RUN_STAMP_FORMAT, STATEMENT_TIME_FORMAT
+    """The inverse of ``parse_run_time``.
 
-    return F.date_format(_col(ts), RUN_STAMP_FORMAT if run_stamp else STATEMENT_TIME_FORMAT)
+    Cut from the timestamp's text: formatting one without a zone would send it
+    through the session's, which has no hour for some of them."""
+    text = _col(ts).cast("string")
+    day = F.replace(F.substring(text, 1, 10), F.lit("-"), F.lit(""))
+    return F.concat(day, F.lit("  " if run_stamp else " "), F.substring(text, 12, 8))
 
 
 def glob_regex(glob: str) -> str:

@@ -23,21 +23,19 @@ def _key_alias(i: int) -> str:
     return f"_key_{i}"
 
 
-def _per_key(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
-    return df.groupBy(*[F.col(k).alias(_key_alias(i)) for i, k in enumerate(keys)]).agg(*aggs)
-
+def _key_parts(keys: Sequence[str]) -> list[Column]:
+    """Text keys as columns without NULLs, in which equal keys stay equal and
+    NULL keys match each other.  Grouping and joining on the same expressions
+    needs one exchange of the facts."""
+    return [part for k in keys for part in (F.coalesce(F.col(k), F.lit("")), F.col(k).isNull())]
 
-def _facts_side(facts: DataFrame) -> DataFrame:
-    """Mark per-command facts as the hash-build side of a shuffled hash join.
 
-    The facts hold one row per command, so no key is large on this side; the
-    log side is streamed without being sorted, and adaptive execution can
-    still split a hot key on it."""
-    return facts.hint("shuffle_hash")
+def _per_key(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
+    return df.groupBy(*[part.alias(_key_alias(i)) for i, part in enumerate(_key_parts(keys))]).agg(*aggs)
 
 
 def _key_match(keys: Sequence[str]) -> list[Column]:
-    return [F.col(k).eqNullSafe(F.col(_key_alias(i))) for i, k in enumerate(keys)]
+    return [part == F.col(_key_alias(i)) for i, part in enumerate(_key_parts(keys))]
 
 
 def parse_session_keys(log: DataFrame) -> DataFrame:
@@ -56,7 +54,7 @@ def parse_session_keys(log: DataFrame) -> DataFrame:
 
 def propagate_parameters(log: DataFrame, keys: Sequence[str] = COMMAND_KEY) -> DataFrame:
     """Every record gets its command's greatest bind list (code-point order)."""
-    binds = _facts_side(_per_key(log, keys, F.max(bind_list("event_detail")).alias("bind_list")))
+    binds = _per_key(log, keys, F.max(bind_list("event_detail")).alias("bind_list"))
     joined = log.join(binds, _key_match(keys), "inner")
     return joined.select(*log.columns, "bind_list")
 
@@ -68,7 +66,7 @@ def first_records(log: DataFrame, keys: Sequence[str] = COMMAND_KEY, keep_ties:
     NULL-time records stay only when all of the command's times are NULL.
     With ``keep_ties=False`` an arbitrary single record per command is kept.
     """
-    firsts = _facts_side(_per_key(log, keys, F.min("event_time").alias("_first_time")))
+    firsts = _per_key(log, keys, F.min("event_time").alias("_first_time"))
     at_first = (F.col("event_time") == F.col("_first_time")) | F.col("_first_time").isNull()
     kept = log.join(firsts, _key_match(keys) + [at_first], "left_semi")
     if keep_ties:
@@ -83,13 +81,11 @@ def first_record_per_command(log: DataFrame) -> DataFrame:
 def first_records_with_binds(records: DataFrame, keys: Sequence[str] = COMMAND_KEY) -> DataFrame:
     """First records of each command, carrying the command's greatest bind list
     in ``event_detail`` (one aggregate, one join)."""
-    facts = _facts_side(
-        _per_key(
-            records,
-            keys,
-            F.min("event_time").alias("_first_time"),
-            F.max(bind_list("event_detail")).alias("_bind"),
-        )
+    facts = _per_key(
+        records,
+        keys,
+        F.min("event_time").alias("_first_time"),
+        F.max(bind_list("event_detail")).alias("_bind"),
     )
     at_first = (F.col("event_time") == F.col("_first_time")) | F.col("_first_time").isNull()
     joined = records.join(facts, _key_match(keys) + [at_first], "inner")

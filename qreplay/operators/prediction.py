@@ -19,15 +19,21 @@ from qreplay.functions.sqltext import statement_type, strip_comments, without_ex
 
 def statement_shape(text) -> Column:
     """A statement with literals, numbers and bind placeholders replaced by
-    ``?``, comments removed, lower-cased and whitespace collapsed."""
+    ``?``, comments removed, lower-cased and whitespace collapsed.  A doubled
+    quote belongs to its literal, and digits in a name to the name."""
     t = strip_comments(without_explain(text))
-    t = F.regexp_replace(t, r"'[^']*+'", "?")
+    t = F.regexp_replace(t, r"'(?:[^']++|'')*+'", "?")
     t = F.regexp_replace(t, r"\$\d+", "?")
-    t = F.regexp_replace(t, r"(?<![A-Za-z_])[-+]?[0-9]+(?:\.[0-9]+)?", "?")
+    t = F.regexp_replace(t, r"(?<![\p{L}\p{N}_])[-+]?[0-9]+(?:\.[0-9]+)?(?![\p{L}\p{N}_])", "?")
     t = F.regexp_replace(F.lower(t), r"\s+", " ")
     return F.trim(t)
 
 
+def _type_of(text) -> Column:
+    """The statement's type, the same way for training and scoring."""
+    return statement_type(strip_comments(without_explain(text)))
+
+
 def train(results: DataFrame, prior: float = 5.0) -> tuple[DataFrame, DataFrame, float]:
     """Fit shape and type failure rates from results.
 
@@ -37,14 +43,16 @@ def train(results: DataFrame, prior: float = 5.0) -> tuple[DataFrame, DataFrame,
     failed = (~F.coalesce(F.col("success"), F.lit(False))).cast("long")
     base = results.select(
         statement_shape("statement").alias("shape"),
-        statement_type(without_explain("statement")).alias("statement_type"),
+        _type_of("statement").alias("statement_type"),
         failed.alias("failed"),
     )
     overall_row = base.agg(F.avg("failed")).first()[0]
     overall = float(overall_row) if overall_row is not None else 0.0
     types = base.groupBy("statement_type").agg(F.count(F.lit(1)).alias("t_n"), F.sum("failed").alias("t_f"))
     types = types.withColumn("type_rate", (F.col("t_f") + F.lit(prior * overall)) / (F.col("t_n") + F.lit(prior)))
-    shapes = base.groupBy("shape", "statement_type").agg(F.count(F.lit(1)).alias("evidence"), F.sum("failed").alias("s_f"))
+    shapes = base.groupBy("shape").agg(
+        F.min("statement_type").alias("statement_type"), F.count(F.lit(1)).alias("evidence"), F.sum("failed").alias("s_f")
+    )
     shapes = shapes.join(types.select("statement_type", "type_rate"), "statement_type", "left").select(
         "shape",
         "statement_type",
@@ -60,10 +68,10 @@ def score(statements: DataFrame, shapes: DataFrame, types: DataFrame, overall: f
     """Add ``shape``, ``statement_type``, ``evidence`` and
     ``failure_probability`` to each statement."""
     s = statements.withColumn("shape", statement_shape(text)).withColumn(
-        "statement_type", statement_type(strip_comments(without_explain(text)))
+        "statement_type", _type_of(text)
     )
     s = s.join(shapes.select("shape", "evidence", "shape_rate"), "shape", "left")
-    s = s.join(F.broadcast(types), "statement_type", "left")
+    s = s.join(types, "statement_type", "left")
     prob = F.coalesce(F.col("shape_rate"), F.col("type_rate"), F.lit(overall))
     return s.withColumn("evidence", F.coalesce("evidence", F.lit(0)).cast("long")).withColumn(
         "failure_probability", prob

@@ -18,7 +18,7 @@ from qreplay.operators.statements import prepare_statements as _prepare, prepare
 from qreplay.functions import sqltext
 from qreplay.schemas import LOG_TABLE_COLUMNS
 from qreplay.sources import logcsv, spool
-from qreplay.tables import maybe_broadcast, table, work_dir
+from qreplay.tables import table, work_dir
 
 DATABASE = "retail_dw"
 SESSION_LANES = 10
@@ -245,7 +245,7 @@ def log_source_audit(spark, d, expected: str = EXPECTED_LOG):
 
 def archive_logs(spark, d, path: str | None = None):
     path = path or work_dir(spark, "archive")
-    files = maybe_broadcast(table(spark, d, "log_files").select("file_id", "log_date"))
+    files = table(spark, d, "log_files").select("file_id", "log_date")
     return logcsv.archive_logs(_log(spark, d), files, path)
 
 
@@ -274,6 +274,7 @@ def export_error_summary(spark, d, path: str | None = None):
         .select("signature", "n")
         .write.mode("errorifexists")
         .options(header="false", quote='"', escape='"', nullValue="", emptyValue='""')
+        .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )
     return ranked

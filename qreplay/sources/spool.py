@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qreplay.functions.sqltext import format_run_time
 from qreplay.operators.ordinal import asc, rank_within
 from qreplay.schemas import RESULT_COLUMNS, RUN_STAMP_FORMAT, STATEMENT_TIME_FORMAT
 from qreplay.sources.logcsv import relative_path
@@ -251,15 +252,15 @@ def spool_line(results: DataFrame) -> Column:
     success = F.when(F.col("success"), F.lit('"True"')).when(~F.col("success"), F.lit('"False"')).otherwise(F.lit('""'))
     return F.concat_ws(
         "~",
-        F.coalesce(F.date_format("run_timestamp", RUN_STAMP_FORMAT), F.lit("")),
+        F.coalesce(format_run_time("run_timestamp", run_stamp=True), F.lit("")),
         _quoted(F.col("userquery")),
         _quoted(F.col("database")),
         _quoted(F.col("statement")),
         F.coalesce(F.col("query_length").cast("string"), F.lit("")),
         success,
         _quoted(F.col("output")),
-        F.coalesce(F.date_format("timestamp_start", STATEMENT_TIME_FORMAT), F.lit("")),
-        F.coalesce(F.date_format("timestamp_end", STATEMENT_TIME_FORMAT), F.lit("")),
+        F.coalesce(format_run_time("timestamp_start"), F.lit("")),
+        F.coalesce(format_run_time("timestamp_end"), F.lit("")),
     )
 
 

@@ -25,11 +25,15 @@ from pyspark.sql import types as T
 from qreplay.functions.sqltext import bind_list, error_signature
 from qreplay.operators.exclusion import compile_patterns
 from qreplay.operators.logfilters import noise_free
+from qreplay.streaming.ingest import MAX_FILE_AGE
 
 
 def _write_changes(path: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch) if finish else batch
+        if batch_id == 0:
+            # An empty partition keeps the columns known while nothing has matched.
+            rows.limit(0).write.mode("overwrite").parquet(f"{path}/_batch=-1")
         (
             rows.withColumn("_batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -64,7 +68,8 @@ def read_summary(spark: SparkSession, table_path: str, key: Sequence[str]) -> Da
 
 
 def _stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    options = {"maxFilesPerTrigger": max_files, "maxFileAge": MAX_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(source_dir)
 
 
 def live_run_statistics(

@@ -48,16 +48,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/qreplay-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast of ``df`` only when its row count is proven small.
-
-    Above the bound the plain DataFrame is returned and the planner (with
-    adaptive execution) picks a shuffle join instead.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

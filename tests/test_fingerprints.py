@@ -4,7 +4,8 @@ import re
 from collections import defaultdict
 
 from conftest import tables_dir
-from qreplay.operators import fingerprints
+from qreplay.operators import fingerprints, prediction
+from qreplay.operators.prediction import statement_shape
 
 
 def strip_comments_py(text):
@@ -27,9 +28,9 @@ def strip_comments_py(text):
 def shape_py(text):
     t = text[8:] if text.startswith("EXPLAIN ") else text
     t = strip_comments_py(t)
-    t = re.sub(r"'[^']*'", "?", t)
+    t = re.sub(r"'(?:[^']|'')*'", "?", t)
     t = re.sub(r"\$\d+", "?", t)
-    t = re.sub(r"(?<![A-Za-z_])[-+]?[0-9]+(?:\.[0-9]+)?", "?", t)
+    t = re.sub(r"(?<!\w)[-+]?[0-9]+(?:\.[0-9]+)?(?!\w)", "?", t)
     t = re.sub(r"\s+", " ", t.lower())
     return t.strip()
 
@@ -136,3 +137,23 @@ def test_timing_matches_python(spark):
         assert g.source_commands == len(src)
         if src:
             assert abs(g.source_avg_ms - sum(src) / len(src)) < 1e-6 and g.source_max_ms == max(src)
+
+
+def test_templates_written_by_hand(spark):
+    cases = {
+        "SELECT * FROM sales_2025 WHERE id = 7": "select * from sales_2025 where id = ?",
+        "SELECT * FROM sales_2026 WHERE id = -7.5": "select * from sales_2026 where id = ?",
+        "SELECT 'O''Brien', x-1": "select ?, x-?",
+        "SELECT  'x' , $2": "select ? , ?",
+    }
+    df = spark.createDataFrame(list(cases.items()), "text string, expected string")
+    for row in df.select("expected", statement_shape("text").alias("shape")).collect():
+        assert row["shape"] == row["expected"]
+
+
+def test_each_statement_gets_one_score(spark):
+    rows = [("/* note */ SELECT 1", True), ("SELECT 1", False), ("select 2", True), ("DROP TABLE a", False)]
+    results = spark.createDataFrame(rows, "statement string, success boolean")
+    scored = prediction.score(results, *prediction.train(results)).collect()
+    assert len(scored) == len(rows)
+    assert len({r["failure_probability"] for r in scored if "drop" not in r["shape"]}) == 1
