@@ -14,6 +14,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,31 @@ def adapted_score(tokens: np.ndarray, cost: np.ndarray) -> float:
     return float(totals.max() + np.log10(np.mean(10.0 ** (totals - totals.max()))))
 
 
+def _unpacked(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
+    """Texts as :func:`_chunks` stores them."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(t) for t in column.to_pylist()]
+
+
 def _chunks(docs: DataFrame, id: str, text: str, train: Column) -> DataFrame:
+    """Rows with the number of their ``chunk``.  The texts are compressed, as
+    they go through an exchange later."""
     source = docs.select(F.col(id).alias("id"), train.alias("train"), F.col(text).alias("text"))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = TaskContext.get().partitionId() << 32, 0
+        pack = zstandard.ZstdCompressor(write_checksum=False).compress
         for batch in batches:
-            ends = size + np.cumsum([len(t) for t in batch.column(2).cast(pa.binary()).fill_null(b"").to_pylist()])
-            numbers = chunk + ends // CHUNK_BYTES
+            texts = batch.column(2).cast(pa.binary()).fill_null(b"").to_pylist()
+            ends = size + np.cumsum([len(t) for t in texts])
             size = int(ends[-1]) if len(ends) else size
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], names=["id", "train", "text", "chunk"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(map(pack, texts), pa.binary()), pa.array(chunk + ends // CHUNK_BYTES, pa.int64())],
+                names=["id", "train", "text", "chunk"],
+            )
 
-    return stage(source.mapInArrow(number, source.withColumn("chunk", F.lit(0).cast("long")).schema), "text-chunks")
+    stored = source.withColumns({"text": F.lit(b""), "chunk": F.lit(0).cast("long")}).schema
+    return stage(source.mapInArrow(number, stored), "text-chunks")
 
 
 def _uses(chunks: DataFrame) -> DataFrame:
@@ -78,8 +92,7 @@ def _uses(chunks: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([numbers, pa.array(tokens, pa.binary()), pa.array(counts)], names=["chunk", "token", "n"])
 
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            for train, text, chunk in zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist(), strict=True):
+            for train, text, chunk in zip(batch.column(0).to_pylist(), _unpacked(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 if chunk != current:
                     if current is not None:
                         yield rows()
@@ -173,7 +186,7 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", id: str = "d
         base = np.log10((known + 0.1) / (total + 0.1 * (distinct + 1)))
         cost = tokens["cost"].to_numpy()
         rows = np.empty((texts.num_rows, 5))
-        for i, body in enumerate(texts["text"].cast(pa.binary()).to_pylist()):
+        for i, body in enumerate(_unpacked(texts["text"])):
             words = tokens_of(body)
             at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
             rows[i, :4] = len(at), np.count_nonzero(known[at]), base[at].sum(), adapted_score(at, cost[at])
