@@ -150,17 +150,17 @@ def similarity_classes(features: DataFrame, similarity: float) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``row_id`` and the first row, ``class_id``, of its component, for all
     rows but the first ones.  Alternates large-star and small-star steps
-    (Kiveris et al., 2014), each an aggregate and a join, until nothing moves.
+    (Kiveris et al., 2014), each an aggregate and a join, until only stars are left.
     """
 
     def star(edges: DataFrame) -> DataFrame:
         lowest = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
         return edges.join(lowest, "a")
 
-    edges, before = links.select("a", "b"), None
+    edges = links.select("a", "b")
     while True:
         around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = star(around).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = star(around).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = star(large.where("a > b"))
         edges = stage(
             small.select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -169,10 +169,11 @@ def components(links: DataFrame) -> DataFrame:
             .distinct(),
             "component-edges",
         )
-        now = edges.agg(F.count("*"), F.sum("b"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if now == before:
+        # Done when every row has one edge, to a row that has none itself.
+        ends = edges.selectExpr("a AS row", "1 AS up", "0 AS down").unionByName(edges.selectExpr("b AS row", "0 AS up", "1 AS down"))
+        degrees = ends.groupBy("row").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if degrees.where("up > 1 OR (up = 1 AND down = 1)").isEmpty():
             return edges.select(F.col("a").alias("row_id"), F.col("b").alias("class_id"))
-        before = now
 
 
 def near_duplicate_rows(docs: DataFrame, text: str = "text", similarity: float = 0.8, size: int = 5) -> DataFrame:
