@@ -1,12 +1,11 @@
 """Exclusion of statements by ``SIMILAR TO`` patterns.
 
 A statement is excluded when its lower-cased text matches, as a whole, any
-lower-cased pattern.  The pattern list is configuration: small and fixed.
-It is translated to Java regexes by Spark itself (``similar_to_regex``) and,
-while it stays below a size bound, compiled into the plan as one literal
-``rlike`` alternation: each executor compiles it once and the filter runs
-map-side in generated code, with no shuffle and no nested-loop join.  A longer list falls
-back to a broadcast nested-loop anti-join whose size is checked first.
+lower-cased pattern.  The pattern list is configuration, written by hand.
+It is translated to Java regexes by Spark itself (``similar_to_regex``) and
+compiled into the plan as literal ``rlike`` alternations of a fixed number of
+patterns each.  Executors compile them once and the filter runs map-side, with
+no shuffle and no nested-loop join, whatever the length of the list.
 """
 
 from __future__ import annotations
@@ -22,10 +21,8 @@ from qreplay.functions.sqltext import similar_to_regex
 _PREFIX = "(?s)\\A(?:"
 _SUFFIX = ")\\z"
 
-# Pattern lists up to this many entries are compiled into the query plan.
-MAX_INLINE_PATTERNS = 2000
-# Larger lists are broadcast for a nested-loop join up to this many entries.
-MAX_BROADCAST_PATTERNS = 200_000
+# Patterns in one alternation.
+GROUP = 200
 
 
 @dataclass(frozen=True)
@@ -34,33 +31,33 @@ class CompiledPatterns:
 
     entries: tuple[tuple[int, str], ...]
 
-    def combined(self) -> str:
-        """One anchored alternation of all patterns.  A single regex keeps the
-        filter inside generated code and scans each text once, instead of once
-        per pattern."""
-        bodies = [rx[len(_PREFIX):-len(_SUFFIX)] for _, rx in self.entries]
-        return _PREFIX + "|".join(f"(?:{b})" for b in bodies) + _SUFFIX
+    def groups(self) -> list[tuple[str, tuple[tuple[int, str], ...]]]:
+        """Anchored alternations with the patterns in each.  One regex scans
+        each text once, instead of once per pattern."""
+        parts = [self.entries[i : i + GROUP] for i in range(0, len(self.entries), GROUP)]
+        bodies = [[rx[len(_PREFIX):-len(_SUFFIX)] for _, rx in part] for part in parts]
+        return [(_PREFIX + "|".join(f"(?:{b})" for b in body) + _SUFFIX, part) for body, part in zip(bodies, parts)]
 
     def match_any(self, text) -> Column:
         """TRUE if the text matches any pattern, FALSE otherwise (NULL text: FALSE)."""
         t = F.lower(F.col(text) if isinstance(text, str) else text)
-        if not self.entries:
-            return F.lit(False)
-        return F.coalesce(t.rlike(self.combined()), F.lit(False))
+        found = F.lit(False)
+        for combined, _ in self.groups():
+            found = found | t.rlike(combined)
+        return F.coalesce(found, F.lit(False))
 
     def matching_numbers(self, text) -> Column:
         """Sorted, distinct pattern numbers whose pattern matches the text.
 
-        Patterns are tried one by one only for texts that match the combined
+        Patterns are tried one by one only for texts that match their group's
         alternation; all others get an empty array at the cost of one scan."""
-        col = F.col(text) if isinstance(text, str) else text
-        t = F.lower(col)
+        t = F.lower(F.col(text) if isinstance(text, str) else text)
         empty = F.array().cast("array<bigint>")
-        if not self.entries:
-            return empty
-        hits = [F.when(t.rlike(rx), F.lit(no)) for no, rx in self.entries]
-        numbers = F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull())))
-        return F.when(self.match_any(col), numbers).otherwise(empty)
+        found = [empty]
+        for combined, part in self.groups():
+            numbers = F.array(*[F.when(t.rlike(rx), F.lit(no).cast("long")) for no, rx in part])
+            found.append(F.when(t.rlike(combined), F.array_compact(numbers)).otherwise(empty))
+        return F.array_sort(F.array_distinct(F.concat(*found)))
 
 
 def pattern_regexes(patterns: DataFrame) -> DataFrame:
@@ -70,42 +67,22 @@ def pattern_regexes(patterns: DataFrame) -> DataFrame:
     )
 
 
-def compile_patterns(patterns: DataFrame) -> CompiledPatterns | None:
-    """Translate and fetch the pattern list if it is within the inline bound.
-
-    Returns None when the list is too long to inline; callers then use
-    ``exclude_by_join``.
-    """
+def compile_patterns(patterns: DataFrame) -> CompiledPatterns:
+    """Translate and fetch the pattern list."""
     rx = pattern_regexes(patterns).where(F.col("regex").isNotNull())
-    head = rx.orderBy("pattern_no").limit(MAX_INLINE_PATTERNS + 1).collect()
-    if len(head) > MAX_INLINE_PATTERNS:
-        return None
-    return CompiledPatterns(tuple((int(r.pattern_no), r.regex) for r in head))
-
-
-def exclude_by_join(df: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
-    """Anti-join on regex match, for pattern lists too long to inline."""
-    rx = pattern_regexes(patterns).where(F.col("regex").isNotNull()).select(F.col("regex").alias("_rx"))
-    n = rx.limit(MAX_BROADCAST_PATTERNS + 1).count()
-    if n > MAX_BROADCAST_PATTERNS:
-        raise ValueError(f"exclusion list longer than {MAX_BROADCAST_PATTERNS} patterns")
-    cond = F.regexp_like(F.lower(F.col(text)), F.col("_rx"))
-    return df.join(F.broadcast(rx), cond, "left_anti")
+    return CompiledPatterns(tuple((int(r.pattern_no), r.regex) for r in rx.orderBy("pattern_no").collect()))
 
 
 def exclude_statements(df: DataFrame, patterns: DataFrame, text: str = "debug_query_string") -> DataFrame:
     """Drop rows whose text matches any exclusion pattern; NULL text stays."""
-    compiled = compile_patterns(patterns)
-    if compiled is None:
-        return exclude_by_join(df, text, patterns)
-    return df.where(~compiled.match_any(text))
+    return df.where(~compile_patterns(patterns).match_any(text))
 
 
 def excluded_statements(log: DataFrame, patterns: DataFrame) -> DataFrame:
     """Distinct logged texts that the patterns remove, with counts and the
     numbers of the patterns that catch them.  Texts are grouped first, so each
     distinct text is matched once."""
-    compiled = _require_inline(patterns)
+    compiled = compile_patterns(patterns)
     per_text = (
         log.where(F.col("debug_query_string").isNotNull())
         .groupBy("debug_query_string")
@@ -120,7 +97,7 @@ def excluded_statements(log: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def pattern_hit_counts(log: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per pattern, the distinct texts and the records it matches (0 for none)."""
-    compiled = _require_inline(patterns)
+    compiled = compile_patterns(patterns)
     per_text = (
         log.where(F.col("debug_query_string").isNotNull())
         .groupBy("debug_query_string")
@@ -138,10 +115,3 @@ def pattern_hit_counts(log: DataFrame, patterns: DataFrame) -> DataFrame:
         F.coalesce("_statements", F.lit(0)).cast("long").alias("statements"),
         F.coalesce("_hit_records", F.lit(0)).cast("long").alias("records"),
     )
-
-
-def _require_inline(patterns: DataFrame) -> CompiledPatterns:
-    compiled = compile_patterns(patterns)
-    if compiled is None:
-        raise ValueError(f"per-pattern reports support up to {MAX_INLINE_PATTERNS} patterns")
-    return compiled

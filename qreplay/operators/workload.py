@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from qreplay.functions.sqltext import bind_list
 from qreplay.operators.commands import first_records_with_binds
-from qreplay.operators.exclusion import compile_patterns, exclude_by_join
+from qreplay.operators.exclusion import compile_patterns, exclude_statements
 from qreplay.operators.logfilters import noise_free
 from qreplay.operators.ordinal import asc, rank_within
 from qreplay.schemas import WORKLOAD_COLUMNS
@@ -30,13 +30,6 @@ SESSION_LANES = 10
 DISTINCT_LANES = 20
 
 
-def _exclude(df: DataFrame, patterns: DataFrame) -> DataFrame:
-    compiled = compile_patterns(patterns)
-    if compiled is None:
-        return exclude_by_join(df, "debug_query_string", patterns)
-    return df.where(~compiled.match_any("debug_query_string"))
-
-
 def _lane_sizes(df: DataFrame) -> DataFrame:
     """Attach lane_size: rows per lane.  The lane table has at most n rows."""
     sizes = df.groupBy("lane").agg(F.count(F.lit(1)).alias("lane_size"))
@@ -65,7 +58,7 @@ def session_rows(log: DataFrame, patterns: DataFrame, database: str, lanes: int
     """Session-mode rows with their lane, before lane sizes and positions:
     user_name, database_name, debug_query_string, event_detail, session_id,
     lane, command_no, query_length, session_start_time, event_time."""
-    firsts = _exclude(session_commands(log, database), patterns)
+    firsts = exclude_statements(session_commands(log, database), patterns)
     keyed = firsts.select(
         "user_name", "database_name", "debug_query_string", "event_detail",
         F.expr("substr(gp_session_id, 4)").alias("session_id"),
@@ -116,7 +109,7 @@ def statement_groups(log: DataFrame, database: str) -> DataFrame:
 
 def distinct_statements(log: DataFrame, patterns: DataFrame, database: str) -> DataFrame:
     """Distinct statements per user against one database, minus exclusions."""
-    return _exclude(statement_groups(log, database), patterns)
+    return exclude_statements(statement_groups(log, database), patterns)
 
 
 def distinct_workload(
@@ -183,8 +176,6 @@ def mode_comparison(log: DataFrame, patterns: DataFrame, lanes_session: int = SE
     """Per database: rows session and distinct replay would run, before and
     after exclusion.  All databases in one pass."""
     compiled = compile_patterns(patterns)
-    if compiled is None:
-        raise ValueError("mode comparison needs an inlinable pattern list")
     kept = log.where(noise_free() & F.col("database_name").isNotNull())
     records = kept.select(
         "event_time", "user_name", "database_name", "session_start_time", "gp_session_id",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qreplay.operators import commands, exclusion, loganalytics, logfilters, results, workload
+from qreplay.operators import commands, exclusion, followup, loganalytics, logfilters, results, sessionload, workload
 from qreplay.operators.statements import prepare_statements as _prepare, prepare_statements_compat as _prepare_compat
 from qreplay.functions import sqltext
 from qreplay.schemas import LOG_TABLE_COLUMNS
@@ -39,12 +39,6 @@ def _results(spark: SparkSession, d: str) -> DataFrame:
     return table(spark, d, "replay_results")
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise a table in the checkpoint folder and cut its lineage, so a
-    replay reads a fixed table and a lost executor does not recompute it."""
-    return df.checkpoint(eager=True)
-
-
 # --- log filters -------------------------------------------------------------
 
 def drop_duration_records(spark, d):
@@ -375,49 +369,87 @@ def _profile(spark, d, session_mode: bool):
     return pick.first()
 
 
-def _run_replay(spark, d, workload_df, row, lanes, explain):
-    from qreplay.plans.replay import ReplaySettings, duckdb_target, number_results, parse_timeout, replay
-
-    prepared = _prepare(workload_df, explain)
-    settings = ReplaySettings(database=row.replay_database, timeout_seconds=parse_timeout(row.statement_timeout))
-    outcomes = replay(prepared, duckdb_target(), settings, lanes)
-    return number_results(outcomes)
-
-
-def session_replay(spark, d):
+def _run_replay(spark, d, row, results_path=None, recorded=None):
+    """Replay the workload that a run's profile calls for and append the outcomes
+    to the results table at ``results_path``.  With ``recorded`` outcomes the run
+    goes on after them."""
+    from qreplay.plans import replay as r
+
+    build = session_workload if row.mode == "session" else distinct_workload
+    prepared = _prepare(build(spark, d, row.replay_database, row.lanes), r.is_explain_on(row.run_explain))
+    run_timestamp, sequence = None, 1
+    if recorded is not None:
+        run_timestamp = row.run_timestamp
+        sequence = (recorded.agg(F.max("sequence")).first()[0] or 0) + 1
+        prepared = r.remaining_after(prepared, recorded.where(F.col("run_timestamp") == F.lit(run_timestamp)))
+    profile = table(spark, d, "replay_runs").where(F.col("run_timestamp") == F.lit(row.run_timestamp))
+    setup = tuple(s.statement for s in r.connection_settings(profile).orderBy("step").collect())
+    settings = r.ReplaySettings(row.replay_database, setup, r.parse_timeout(row.statement_timeout))
+    outcomes = r.replay(prepared, r.duckdb_target(skipped=setup), settings, row.lanes, run_timestamp)
+    numbered = r.number_results(outcomes, sequence)
+    numbered.write.mode("append").parquet(results_path or work_dir(spark, "replay-results"))
+    return numbered
+
+
+def session_replay(spark, d, results_path: str | None = None):
     """Replay the session workload of the latest session-mode run profile
     against a private in-process DuckDB target (a dry run: statements that
     touch missing objects fail and are recorded as failures)."""
-    from qreplay.plans.replay import is_explain_on
-
-    row = _profile(spark, d, session_mode=True)
-    wl = session_workload(spark, d, row.replay_database, row.lanes)
-    return _run_replay(spark, d, wl, row, row.lanes, is_explain_on(row.run_explain))
+    return _run_replay(spark, d, _profile(spark, d, session_mode=True), results_path)
 
 
-def distinct_replay(spark, d):
+def distinct_replay(spark, d, results_path: str | None = None):
     """Replay the distinct workload of the latest distinct-mode run profile."""
-    from qreplay.plans.replay import is_explain_on
-
-    row = _profile(spark, d, session_mode=False)
-    wl = distinct_workload(spark, d, row.replay_database, row.lanes)
-    return _run_replay(spark, d, wl, row, row.lanes, is_explain_on(row.run_explain))
-
-
-def replay_resume(spark, d, database: str = DATABASE, lanes: int = SESSION_LANES):
-    """Continue the latest recorded run: rebuild and prepare the session
-    workload, find each lane's last statement the run recorded, and replay
-    only what follows, numbering results after the run's last sequence."""
-    from qreplay.plans.replay import ReplaySettings, duckdb_target, number_results, remaining_after, replay
-
-    res = _results(spark, d)
-    last_run = res.where(F.col("run_timestamp").isNotNull()).agg(F.max("run_timestamp")).first()[0]
-    recorded = res.where(F.col("run_timestamp") == F.lit(last_run))
-    top_seq = res.agg(F.max("sequence")).first()[0] or 0
-    prepared = _prepare(session_workload(spark, d, database, lanes), True)
-    todo = remaining_after(prepared, recorded)
-    outcomes = replay(todo, duckdb_target(), ReplaySettings(database=database), lanes, run_timestamp=last_run)
-    return number_results(outcomes, first_sequence=top_seq + 1)
+    return _run_replay(spark, d, _profile(spark, d, session_mode=False), results_path)
+
+
+def replay_resume(spark, d, results_path: str | None = None):
+    """Continue the latest recorded run with its own settings: each lane goes on
+    at its first statement without an outcome."""
+    recorded = _results(spark, d)
+    runs = table(spark, d, "replay_runs").join(recorded.select("run_timestamp").distinct(), "run_timestamp", "left_semi")
+    return _run_replay(spark, d, runs.orderBy(F.col("run_timestamp").desc()).first(), results_path, recorded)
+
+
+def replay_settings(spark, d):
+    """Set-up statements of every run's connections."""
+    from qreplay.plans.replay import connection_settings
+
+    return connection_settings(table(spark, d, "replay_runs"))
+
+
+def finish_replay(spark, d, path: str | None = None):
+    """Load spooled outcomes below ``path``, keep rejects and error summaries
+    there, and report every run."""
+    return spool.finish_replay(_spool_parsed(spark, d).checkpoint(eager=True), _results(spark, d), path or work_dir(spark, "finished"))
+
+
+# --- follow-up ---------------------------------------------------------------
+
+def missing_objects(spark, d):
+    return followup.missing_objects(_results(spark, d))
+
+
+def open_failures(spark, d):
+    return followup.open_failures(_results(spark, d))
+
+
+def plan_changes(spark, d):
+    return followup.plan_changes(_results(spark, d), table(spark, d, "replay_runs"))
+
+
+def run_completeness(spark, d):
+    return followup.run_completeness(
+        table(spark, d, "replay_runs"), _log(spark, d), table(spark, d, "log_files"), _patterns(spark, d), _results(spark, d)
+    )
+
+
+def session_temp_tables(spark, d):
+    return sessionload.session_temp_tables(_log(spark, d))
+
+
+def source_concurrency(spark, d):
+    return sessionload.source_concurrency(_log(spark, d))
 
 
 # --- templates -----------------------------------------------------------------

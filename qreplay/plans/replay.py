@@ -43,9 +43,8 @@ OUTCOME_SCHEMA = (
 class ReplaySettings:
     """Per-connection settings of a replay run.
 
-    ``setup`` statements run once when a lane opens its connection (for a
-    PostgreSQL-compatible target: optimizer, statement_timeout,
-    application_name, standard_conforming_strings).  ``timeout_seconds``
+    ``setup`` statements run once when a lane opens its connection (see
+    :func:`connection_settings`); if the target refuses one, the run stops.  ``timeout_seconds``
     additionally interrupts a statement from the client side when the
     cursor supports ``interrupt()``.
     """
@@ -71,7 +70,19 @@ def parse_timeout(text: str | None) -> float | None:
 
 
 def is_explain_on(text: str | None) -> bool:
-    return (text or "").strip().lower() == "true"
+    return (text or "").strip().lower() in ("true", "yes", "on", "1")
+
+
+def connection_settings(runs: DataFrame) -> DataFrame:
+    """The statements, in order of ``step``, that each connection of a run sends
+    first: optimizer, statement timeout, application name and string mode."""
+    texts = F.array(
+        F.concat(F.lit("set optimizer="), "optimizer", F.lit(";")),
+        F.concat(F.lit("set statement_timeout='"), "statement_timeout", F.lit("';")),
+        F.lit("set application_name='replay';"),
+        F.concat(F.lit("set standard_conforming_strings="), "standard_conforming_strings", F.lit(";")),
+    )
+    return runs.select("run_timestamp", F.posexplode(texts).alias("step", "statement")).withColumn("step", F.col("step") + 1)
 
 
 def _now() -> _dt.datetime:
@@ -163,35 +174,64 @@ def number_results(outcomes: DataFrame, first_sequence: int = 1) -> DataFrame:
     )
 
 
-def recorded_positions(prepared: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Per lane, the last workload position whose statement the run already
-    recorded (matched on user and statement text).  One row per lane."""
-    done = recorded.select(F.col("userquery").alias("_u"), F.col("statement").alias("_s")).distinct()
-    hit = prepared.join(
-        done, (prepared["user_name"].eqNullSafe(done["_u"])) & (prepared["statement"] == done["_s"]), "left_semi"
+def remaining_after(prepared: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Workload rows from each lane's first statement without an outcome on.
+
+    Where ``recorded`` has the columns lane and position, they say how far each
+    lane came.  Otherwise outcomes are counted: a lane's k-th copy of a statement
+    has surely run only if the recorded copies suffice for it and for all copies
+    in other lanes.  So a statement may run twice, but none is left out."""
+    if {"lane", "position"} <= set(recorded.columns):
+        reached = recorded.groupBy("lane").agg(F.max("position").alias("_last"))
+        rest = prepared.join(F.broadcast(reached), "lane", "left")
+        return rest.where(F.col("_last").isNull() | (F.col("position") > F.col("_last"))).drop("_last")
+    key = ["user_name", "statement"]
+    ran = recorded.groupBy(F.col("userquery").alias("_u"), F.col("statement").alias("_s")).agg(F.count(F.lit(1)).alias("_ran"))
+    in_lane = prepared.groupBy(*key, "lane").agg(F.count(F.lit(1)).alias("_here"))
+    in_all = in_lane.groupBy(F.col("user_name").alias("_au"), F.col("statement").alias("_as")).agg(F.sum("_here").alias("_all"))
+    counts = in_lane.join(in_all, F.col("user_name").eqNullSafe(F.col("_au")) & F.col("statement").eqNullSafe(F.col("_as"))).join(
+        ran, F.col("user_name").eqNullSafe(F.col("_u")) & F.col("statement").eqNullSafe(F.col("_s")), "left"
     )
-    return hit.groupBy("lane").agg(F.max("position").alias("_last"))
+    sure = F.coalesce("_ran", F.lit(0)) - F.col("_all") + F.col("_here")
+    sure = counts.select(F.col("user_name").alias("_cu"), F.col("statement").alias("_cs"), F.col("lane").alias("_cl"), sure.alias("_sure"))
+    copies = rank_within(prepared.select(*key, "lane", "position"), by=[*key, "lane"], order=[asc("position")], out="_copy", method="row_number")
+    same = F.col("user_name").eqNullSafe(F.col("_cu")) & F.col("statement").eqNullSafe(F.col("_cs")) & (F.col("lane") == F.col("_cl"))
+    first = copies.join(sure, same).where("_copy > _sure").groupBy("lane").agg(F.min("position").alias("_first"))
+    return prepared.join(F.broadcast(first), "lane").where("position >= _first").drop("_first")
 
 
-def remaining_after(prepared: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Workload rows after each lane's last recorded statement (a lane with
-    nothing recorded starts from its beginning).  The per-lane table has one
-    row per lane and is broadcast."""
-    last = recorded_positions(prepared, recorded)
-    joined = prepared.join(F.broadcast(last), "lane", "left")
-    return joined.where(F.col("_last").isNull() | (F.col("position") > F.col("_last"))).drop("_last")
+class _DryRunCursor:
+    """A DuckDB cursor that skips settings which only the real target knows."""
+
+    def __init__(self, cursor, skipped: Sequence[str]):
+        self._cursor, self._skipped = cursor, frozenset(skipped)
+
+    def execute(self, statement: str):
+        return self if statement in self._skipped else self._cursor.execute(statement)
+
+    def __getattr__(self, name: str):
+        return getattr(self._cursor, name)
+
+
+class _DryRunConnection:
+    def __init__(self, connection, skipped: Sequence[str]):
+        self._connection, self._skipped = connection, skipped
+
+    def cursor(self):
+        return _DryRunCursor(self._connection.cursor(), self._skipped)
+
+    def close(self) -> None:
+        self._connection.close()
 
 
-def duckdb_target(setup: Sequence[str] = ()) -> Callable[[], object]:
+def duckdb_target(skipped: Sequence[str] = ()) -> Callable[[], object]:
     """A connect callable for a private, in-process DuckDB database per lane,
-    a disposable target for dry runs."""
+    a disposable target for dry runs.  It takes the ``skipped`` statements as
+    done."""
 
     def connect():
         import duckdb
 
-        conn = duckdb.connect()
-        for stmt in setup:
-            conn.execute(stmt)
-        return conn
+        return _DryRunConnection(duckdb.connect(), skipped)
 
     return connect

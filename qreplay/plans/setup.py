@@ -22,11 +22,27 @@ class ReplaySetup:
     audit: DataFrame
 
 
-def reset_results(spark: SparkSession, results_path: str) -> DataFrame:
-    """Create (or empty) the results table: an empty Parquet table with the
-    results schema, replacing whatever was there."""
-    spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(results_path)
-    return spark.read.parquet(results_path)
+def results_folder(spark: SparkSession, results_path: str) -> str | None:
+    """The folder below ``results_path`` that holds the current results table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(results_path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    resets = [int(n.removeprefix("reset-")) for n in names if n.startswith("reset-")]
+    return f"{results_path}/reset-{max(resets)}" if resets else None
+
+
+def reset_results(spark: SparkSession, results_path: str, erase: bool = False) -> DataFrame:
+    """Prepare the results table below ``results_path`` for new runs.
+
+    A missing table is created.  An existing one is kept, unless ``erase`` is
+    chosen: then a new, empty one takes its place.  The old files stay in their
+    own folder until someone removes them."""
+    current = results_folder(spark, results_path)
+    if current is None or erase:
+        number = int(current.rsplit("-", 1)[1]) + 1 if current else 1
+        current = f"{results_path}/reset-{number}"
+        spark.createDataFrame([], RESULT_SCHEMA).write.parquet(current)
+    return spark.read.schema(RESULT_SCHEMA).parquet(current)
 
 
 def source_audit(log: DataFrame, expected: str) -> DataFrame:
@@ -47,10 +63,10 @@ def replay_setup(
     expected_log_name: str,
     log_root: str | None = None,
 ) -> ReplaySetup:
-    """Reset the results table, define the log source over ``log_paths``,
+    """Create the results table if it is missing, define the log source over ``log_paths``,
     replace the exclusion pattern table from ``pattern_file`` and audit which
     files the source reads."""
     reset_results(spark, results_path)
     log = read_query_log(spark, log_paths, root=log_root)
     patterns = load_exclusion_patterns(spark, pattern_file, patterns_path)
-    return ReplaySetup(results_path, log, patterns, source_audit(log, expected_log_name))
+    return ReplaySetup(results_folder(spark, results_path), log, patterns, source_audit(log, expected_log_name))

@@ -15,11 +15,14 @@ record are ever gathered together.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qreplay.functions.sqltext import format_run_time
 from qreplay.operators.ordinal import asc, rank_within
+from qreplay.operators.results import error_summary, run_statistics
 from qreplay.schemas import RESULT_COLUMNS, RUN_STAMP_FORMAT, STATEMENT_TIME_FORMAT
 from qreplay.sources.logcsv import relative_path
 
@@ -243,6 +246,61 @@ def load_results(parsed: DataFrame, results_path: str, rejects_path: str | None
     return good
 
 
+def _read_if_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path``, or none of the rows of ``like`` before its first load."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    there = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.schema(like.schema).parquet(path) if there else like.limit(0)
+
+
+def finish_replay(parsed: DataFrame, results: DataFrame, path: str) -> DataFrame:
+    """Close out runs: load spooled outcomes and report every run's totals.
+
+    Good records are added to ``path``/results, numbered after ``results``, and
+    bad ones to ``path``/rejects.  Each of the two skips spool files that it
+    already has, so a rerun loads nothing twice.  Error summaries go to a new
+    folder below ``path``/errors, one headerless CSV folder for each run."""
+    spark = parsed.sparkSession
+
+    def append(rows_of, folder: str) -> DataFrame:
+        known = _read_if_written(spark, folder, rows_of(parsed)).select("spool_file").distinct()
+        rows_of(parsed.join(known, "spool_file", "left_anti")).write.mode("append").parquet(folder)
+        return spark.read.parquet(folder)
+
+    earlier = _read_if_written(spark, f"{path}/results", good_records(parsed.limit(0)))
+    top = results.select("sequence").unionByName(earlier.select("sequence")).agg(F.max("sequence")).first()[0] or 0
+    append(rejected_records, f"{path}/rejects")
+    loaded = append(lambda rows: good_records(rows, first_sequence=top + 1), f"{path}/results")
+    everything = results.select(*RESULT_COLUMNS, F.lit(0).alias("_new")).unionByName(
+        loaded.select(*RESULT_COLUMNS, F.lit(1).alias("_new"))
+    )
+
+    errors = error_summary(everything)
+    order = [F.col("run"), F.col("n").desc(), F.col("signature").asc_nulls_last()]
+    (
+        errors.withColumnRenamed("run_timestamp", "run")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.partitionBy("run")
+        .options(header="false", quote='"', escape='"', nullValue="", emptyValue='""')
+        .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .csv(f"{path}/errors/{uuid.uuid4().hex}")
+    )
+    first = F.min(F.struct(-F.col("n"), F.col("signature").isNull(), "signature"))
+    top_errors = errors.groupBy(F.col("run_timestamp").alias("run")).agg(F.count(F.lit(1)).alias("signatures"), first.alias("top"))
+    added = everything.groupBy(F.col("run_timestamp").alias("added_run")).agg(F.sum("_new").alias("loaded"))
+    run = F.col("run_timestamp")
+    return (
+        run_statistics(everything)
+        .join(added, run.eqNullSafe(F.col("added_run")))
+        .join(top_errors, run.eqNullSafe(F.col("run")), "left")
+        .select(
+            "run_timestamp", "loaded", "executed", "succeeded", "failed",
+            F.coalesce("signatures", F.lit(0)).cast("long").alias("signatures"), F.col("top.signature").alias("top_signature"),
+        )
+    )
+
+
 def _quoted(c: Column) -> Column:
     return F.concat(F.lit('"'), F.coalesce(F.replace(c, F.lit('"'), F.lit('""')), F.lit("")), F.lit('"'))
 

@@ -109,8 +109,6 @@ def streaming_distinct_statements(
     kept current as log files arrive.  The fixed pattern list is compiled
     into the streaming filter."""
     compiled = compile_patterns(patterns)
-    if compiled is None:
-        raise ValueError("streaming exclusion needs an inlinable pattern list")
     log = _stream(spark, source_dir, schema, max_files_per_batch)
     kept = log.where(
         noise_free() & (F.col("database_name") == F.lit(database)) & ~compiled.match_any("debug_query_string")

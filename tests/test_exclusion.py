@@ -76,11 +76,15 @@ def test_semantic_edge_cases(spark):
     assert kept == {"/* x */ VACUUM t", "SELECT * FROM f(1)", "select aXb", "a", None, "vacuum\nt"}
 
 
-def test_join_fallback_equals_inline_filter(spark):
-    d = tables_dir("odd")
-    patterns = spark.read.parquet(f"{d}/exclusion_patterns.parquet")
-    log = spark.read.parquet(f"{d}/query_log.parquet")
-    inline = exclusion.exclude_statements(log, patterns)
-    joined = exclusion.exclude_by_join(log, "debug_query_string", patterns)
-    assert inline.count() == joined.count()
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+def test_long_pattern_lists_work_like_short_ones(spark):
+    patterns = spark.range(1, 2002).selectExpr("id AS pattern_no", "concat('drop t', id, ' %') AS query_pattern")
+    log = spark.createDataFrame(
+        [("DROP T1 now", "ana"), ("drop t2001 x", "ana"), ("drop t2001 x", "bob"), ("drop t2002 x", "ana"), (None, "ana")],
+        "debug_query_string string, user_name string",
+    )
+    kept = [r.debug_query_string for r in exclusion.exclude_statements(log, patterns).collect()]
+    assert sorted(kept, key=str) == [None, "drop t2002 x"]
+    found = {tuple(r.patterns): r.records for r in exclusion.excluded_statements(log, patterns).collect()}
+    assert found == {(1,): 1, (2001,): 2}
+    hits = exclusion.pattern_hit_counts(log, patterns)
+    assert hits.count() == 2001 and hits.where("records > 0").count() == 2
