@@ -5,15 +5,16 @@ signatures agree in a band share a bucket.  In each round one member leads its
 bucket, and all members outside its class are compared with it exactly.
 Verified links merge classes, which are the connected components; a bucket whose
 members are all in one class is done.  Leaders have then met everyone and leave.
-Rounds go on until one finds no further link.
+Rounds go on until one finds no further link.  Rows of buckets that still hold
+several classes are then joined exactly by their rarest shingles, so no two rows
+that share a bucket stay unlinked if they are similar.
 
 The member that shares most buckets with others leads first.  In a group of
 edited copies that is the original or a close copy of it: the edits differ more
 from each other than from their source.
 
 So a bucket of any size costs one comparison per member and round, never all
-pairs, and no member is skipped.  Similar texts share several buckets, which
-gives each pair many chances to meet through a leader.
+pairs, and no member is skipped.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qreplay.llm.bag_minhash import bands, mix, signatures
@@ -121,6 +122,30 @@ def _verified(pairs: DataFrame, features: DataFrame, similarity: float) -> DataF
     return both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _links_by_rare_shingles(members: DataFrame, features: DataFrame, similarity: float) -> DataFrame:
+    """All similar pairs of different classes among the rows of ``members``.
+
+    Similar multisets share so many shingles that, in any common order, one is
+    among the first ``n - similarity * n + 1`` of each.  Rare shingles come first
+    here: a passage that many texts quote makes no pairs of texts that differ
+    elsewhere.  The first shingle that a pair shares also bounds, by its places,
+    how many can follow.
+    """
+    rows = members.select("row_id", "class_id", "n").distinct()
+    grams = stage(rows.join(features, "row_id").select(*rows.columns, F.explode("grams").alias("gram")), "open-shingles")
+    rarity = Window.partitionBy("row_id").orderBy("count", "gram")
+    first = grams.join(grams.groupBy("gram").count(), "gram").withColumn("place", F.row_number().over(rarity))
+    needed = F.ceil(similarity * F.col("n") - 1e-6)
+    rare = stage(first.where(F.col("place") <= F.col("n") - needed + 1).drop("count"), "rare-shingles")
+    mixed = rare.groupBy("gram").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x < y").select("gram")
+    left = rare.join(mixed, "gram")
+    right = left.select("gram", F.struct("row_id", "class_id", "n", "place").alias("other"))
+    possible = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) + 1
+    enough = possible >= similarity / (1 + similarity) * (F.col("n") + F.col("other.n")) - 1e-6
+    met = left.join(right, "gram").where((F.col("row_id") < F.col("other.row_id")) & (F.col("class_id") != F.col("other.class_id")) & enough)
+    return _verified(met.select(F.col("row_id").alias("a"), F.col("other.row_id").alias("b")).distinct(), features, similarity)
+
+
 def similarity_classes(features: DataFrame, similarity: float) -> DataFrame:
     """``row_id`` and ``class_id`` (its class's first row) of the rows that
     another row of their class comes before."""
@@ -138,6 +163,10 @@ def similarity_classes(features: DataFrame, similarity: float) -> DataFrame:
         pairs = others.where(near).select(F.col("row_id").alias("a"), F.col("leader.row_id").alias("b")).distinct()
         found = stage(_verified(pairs, features, similarity), "near-links")
         if found.isEmpty():
+            if not members.isEmpty():
+                found = stage(_links_by_rare_shingles(members, features, similarity), "near-links")
+            if not found.isEmpty():
+                return components(found if links is None else links.unionByName(found))
             return classes if classes is not None else found.toDF("row_id", "class_id")
         links = found if links is None else links.unionByName(found)
         classes = components(links)

@@ -132,6 +132,22 @@ def test_near_duplicates(spark, docs, nothing):
     assert near_dedup.drop_near_duplicates(nothing).collect() == []
 
 
+def test_every_similar_pair_that_leaders_missed_is_linked(spark):
+    passage = words(100, 50).split()
+    texts = [passage + words(100, 60 + i).split() for i in range(12)]  # half alike: no near duplicates
+    texts += [[*t[:150], "edit", *t[151:]] for t in texts[:5]] + [passage]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    features = near_dedup.describe(spark.createDataFrame(rows, "row_id long, text string"))
+    members = features.select("row_id", F.col("row_id").alias("class_id"), F.size("grams").alias("n"))
+    found = near_dedup._links_by_rare_shingles(members, features, 0.8).collect()
+    grams = {r["row_id"]: set(r["grams"]) for r in features.collect()}
+    expected = {
+        (a, b) for a in grams for b in grams
+        if a < b and len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])
+    }
+    assert {tuple(r) for r in found} == expected == {(i, 12 + i) for i in range(5)}
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
