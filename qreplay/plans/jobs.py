@@ -370,31 +370,29 @@ def _profile(spark, d, session_mode: bool):
 
 
 def _run_replay(spark, d, row, results_path=None, recorded=None):
-    """Replay the workload that a run's profile calls for and append the outcomes
-    to the results table at ``results_path``.  With ``recorded`` outcomes the run
-    goes on after them."""
+    """Replay the workload that a run's profile calls for and append the outcomes,
+    as the run proceeds, to the results table at ``results_path``.  With
+    ``recorded`` outcomes the run goes on after them."""
     from qreplay.plans import replay as r
 
     build = session_workload if row.mode == "session" else distinct_workload
     prepared = _prepare(build(spark, d, row.replay_database, row.lanes), r.is_explain_on(row.run_explain))
-    run_timestamp, sequence = None, 1
+    sequence = 1
     if recorded is not None:
-        run_timestamp = row.run_timestamp
         sequence = (recorded.agg(F.max("sequence")).first()[0] or 0) + 1
-        prepared = r.remaining_after(prepared, recorded.where(F.col("run_timestamp") == F.lit(run_timestamp)))
+        prepared = r.remaining_after(prepared, recorded.where(F.col("run_timestamp") == F.lit(row.run_timestamp)))
     profile = table(spark, d, "replay_runs").where(F.col("run_timestamp") == F.lit(row.run_timestamp))
     setup = tuple(s.statement for s in r.connection_settings(profile).orderBy("step").collect())
     settings = r.ReplaySettings(row.replay_database, setup, r.parse_timeout(row.statement_timeout))
-    outcomes = r.replay(prepared, r.duckdb_target(skipped=setup), settings, row.lanes, run_timestamp)
-    numbered = r.number_results(outcomes, sequence)
-    numbered.write.mode("append").parquet(results_path or work_dir(spark, "replay-results"))
-    return numbered
+    path = results_path or work_dir(spark, "replay-results")
+    return r.replay_recording(prepared, r.duckdb_target(skipped=setup), settings, row.lanes, row.run_timestamp, path, sequence)
 
 
 def session_replay(spark, d, results_path: str | None = None):
     """Replay the session workload of the latest session-mode run profile
     against a private in-process DuckDB target (a dry run: statements that
-    touch missing objects fail and are recorded as failures)."""
+    touch missing objects fail and are recorded as failures).  The outcomes
+    carry the profile's run timestamp."""
     return _run_replay(spark, d, _profile(spark, d, session_mode=True), results_path)
 
 
@@ -405,8 +403,12 @@ def distinct_replay(spark, d, results_path: str | None = None):
 
 def replay_resume(spark, d, results_path: str | None = None):
     """Continue the latest recorded run with its own settings: each lane goes on
-    at its first statement without an outcome."""
-    recorded = _results(spark, d)
+    at its first statement without an outcome.
+
+    ``results_path`` is the results table of the interrupted run, which gets the
+    other outcomes too.  Without it the run is one of the stored results, and
+    its further outcomes go to a table of their own."""
+    recorded = spark.read.parquet(results_path) if results_path else _results(spark, d)
     runs = table(spark, d, "replay_runs").join(recorded.select("run_timestamp").distinct(), "run_timestamp", "left_semi")
     return _run_replay(spark, d, runs.orderBy(F.col("run_timestamp").desc()).first(), results_path, recorded)
 

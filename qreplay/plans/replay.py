@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from qreplay.operators.ordinal import asc, rank_within
 from qreplay.schemas import RESULT_COLUMNS
+from qreplay.tables import work_dir
 
 # This module's functions run inside Python tasks; ship them with the task so
 # executors need not have the package installed.
@@ -174,6 +175,47 @@ def number_results(outcomes: DataFrame, first_sequence: int = 1) -> DataFrame:
     )
 
 
+def with_steps(statements: DataFrame, steps: int) -> DataFrame:
+    """Add ``step``, from 0 to ``steps`` - 1: parts of each lane in order, cut
+    only between sessions, so that a session keeps its connection.  Statements
+    without a session can be cut anywhere."""
+    starts = statements.where(F.col("session_id").isNotNull()).groupBy("lane", "session_id").agg(F.min("position").alias("_start"))
+    spans = statements.groupBy("lane").agg(F.min("position").alias("_low"), F.max("position").alias("_high"))
+    placed = statements.join(starts, ["lane", "session_id"], "left").join(F.broadcast(spans), "lane")
+    before = F.coalesce("_start", "position") - F.col("_low")
+    step = F.floor(before * steps / (F.col("_high") - F.col("_low") + 1)).cast("int")
+    return placed.select(*[F.col(c) for c in statements.columns], step.alias("step"))
+
+
+def replay_recording(
+    statements: DataFrame,
+    connect: Callable[[], object],
+    settings: ReplaySettings,
+    lanes: int,
+    run_timestamp: _dt.datetime,
+    results_path: str,
+    first_sequence: int = 1,
+    steps: int = 3,
+) -> DataFrame:
+    """Replay in ``steps`` and append the outcomes of each to the results table
+    at ``results_path`` before the next begins.  Returns this run's rows there.
+
+    An interrupted run leaves all finished steps behind; pass them to
+    :func:`remaining_after` to go on.  More steps lose less work, but the lanes
+    wait for each other after every one.
+    """
+    spark = statements.sparkSession
+    staged = work_dir(spark, "replay-steps")
+    with_steps(statements, steps).write.partitionBy("step").parquet(staged)
+    schema = "user_name string, statement string, query_length int, lane int, position long, step int"
+    planned = spark.read.schema(schema).parquet(staged)
+    for step in range(steps):
+        outcomes = replay(planned.where(F.col("step") == step), connect, settings, lanes, run_timestamp)
+        number_results(outcomes, first_sequence).write.mode("append").parquet(results_path)
+        first_sequence += outcomes.count()
+    return spark.read.parquet(results_path).where(F.col("run_timestamp") == F.lit(run_timestamp))
+
+
 def remaining_after(prepared: DataFrame, recorded: DataFrame) -> DataFrame:
     """Workload rows from each lane's first statement without an outcome on.
 

@@ -1,9 +1,13 @@
 """Replaying against an in-process DuckDB target per lane."""
 
+import datetime as dt
+import os
+
 import pytest
 
 from qreplay.plans.replay import (
     ReplaySettings, duckdb_target, number_results, parse_timeout, remaining_after, replay,
+    replay_recording, with_steps,
 )
 
 
@@ -39,6 +43,44 @@ def test_resume_skips_recorded_prefix(spark, statements):
     assert sorted((r.lane, r.position) for r in todo.collect()) == [(0, 3), (1, 1), (1, 2)]
 
 
+def test_interrupted_run_leaves_its_steps_and_resumes_after_them(spark, tmp_path):
+    # Made-up sessions; every one repeats the same first statement and uses its own temp table.
+    rows = [
+        ("ana", text, 9, session % 2, (session // 2) * 3 + i + 1, f"s{session}")
+        for session in range(8)
+        for i, text in enumerate(["SELECT 1", "CREATE TEMP TABLE t AS SELECT 7 AS a", "SELECT a FROM t"])
+    ]
+    statements = spark.createDataFrame(
+        rows, "user_name string, statement string, query_length int, lane int, position long, session_id string"
+    )
+    steps = with_steps(statements, 3).collect()
+    assert {r["step"] for r in steps} == {0, 1, 2}
+    assert len({(r["session_id"], r["step"]) for r in steps}) == 8
+
+    path, stop, stamp = str(tmp_path / "results"), str(tmp_path / "stop"), dt.datetime(2026, 3, 20, 12)
+    open(stop, "w").close()
+    target = duckdb_target()
+
+    def connect():
+        # The target goes away once the first outcomes are stored.
+        if os.path.exists(stop) and os.path.exists(path):
+            raise ConnectionError("target is down")
+        return target()
+
+    settings = ReplaySettings(database="target")
+    with pytest.raises(Exception, match="target is down"):
+        replay_recording(statements, connect, settings, 2, stamp, path, steps=3)
+    os.remove(stop)
+    recorded = spark.read.parquet(path)
+    done = recorded.count()
+    assert 0 < done < len(rows)
+    rest = remaining_after(statements, recorded)
+    whole = replay_recording(rest, connect, settings, 2, stamp, path, done + 1, steps=3).collect()
+    assert sorted((r["lane"], r["position"]) for r in whole) == sorted((r[3], r[4]) for r in rows)
+    assert sorted(r["sequence"] for r in whole) == list(range(1, len(rows) + 1))
+    assert all(r["output"] == "7" for r in whole if r["statement"] == "SELECT a FROM t")
+
+
 def test_parse_timeout():
     assert parse_timeout("15s") == 15.0
     assert parse_timeout("15000") == 15.0
