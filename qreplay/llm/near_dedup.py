@@ -132,11 +132,11 @@ def _links_by_rare_shingles(members: DataFrame, features: DataFrame, similarity:
     how many can follow.
     """
     rows = members.select("row_id", "class_id", "n").distinct()
-    grams = stage(rows.join(features, "row_id").select(*rows.columns, F.explode("grams").alias("gram")), "open-shingles")
+    grams = stage(features.join(rows, "row_id", "left_semi").select("row_id", F.explode("grams").alias("gram")), "open-shingles")
     rarity = Window.partitionBy("row_id").orderBy("count", "gram")
     first = grams.join(grams.groupBy("gram").count(), "gram").withColumn("place", F.row_number().over(rarity))
     needed = F.ceil(similarity * F.col("n") - 1e-6)
-    rare = stage(first.where(F.col("place") <= F.col("n") - needed + 1).drop("count"), "rare-shingles")
+    rare = stage(first.drop("count").join(rows, "row_id").where(F.col("place") <= F.col("n") - needed + 1), "rare-shingles")
     mixed = rare.groupBy("gram").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x < y").select("gram")
     left = rare.join(mixed, "gram")
     right = left.select("gram", F.struct("row_id", "class_id", "n", "place").alias("other"))
