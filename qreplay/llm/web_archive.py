@@ -15,6 +15,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -86,8 +87,8 @@ class Record:
         )
 
 
-def _write_package(path: str, records: Iterator[Record]) -> int:
-    """Write records until the package is full; returns how many."""
+def _write_package(path: str, records: Iterator[Record], package_bytes: int) -> int:
+    """Write records until the package holds ``package_bytes``; returns how many."""
     system, name = _file(path)
     index, at = [], 0
     with system.open_output_stream(name) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
@@ -98,17 +99,18 @@ def _write_package(path: str, records: Iterator[Record]) -> int:
                 archive.write(data)
                 index.append(json.dumps({"id": record.id, "offset": at, "length": len(data)}))
                 at += len(data)
-                if at >= PACKAGE_BYTES:
+                if at >= package_bytes:
                     break
         package.writestr(INDEX, "\n".join(index))
     return len(index)
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Archive ``pages`` (``id``, ``url``, ``payload``, ``kind``, ``size``,
     ``digest``, ``refers_to``) below ``folder``, which all executors reach.
 
-    Each task writes packages of its own, named anew in every attempt.  Returns
+    Each task writes packages of its own, named anew in every attempt, and
+    begins another when one holds ``package_bytes``.  Returns
     the ``path`` and ``records`` of the packages of successful tasks, staged.
     """
     columns = ["id", "url", "kind", "size", "digest", "refers_to", "payload"]
@@ -120,18 +122,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         while first is not None:
             system.create_dir(name, recursive=True)
             path = f"{folder}/{uuid.uuid4().hex}.wacz"
-            written = _write_package(path, _chain(first, rows))
+            # A chain leaves ``rows`` open for the next package; a generator would close it.
+            written = _write_package(path, chain([first], rows), package_bytes)
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [written]})
             first = next(rows, None)
 
     return stage(pages.select(*columns).mapInArrow(write, "path string, records long"), "archive-packages")
 
 
-def _chain(first: Record, rest: Iterator[Record]) -> Iterator[Record]:
-    yield first
-    yield from rest
-
-
 def read_archives(packages: DataFrame, records_per_task: int = 5000) -> DataFrame:
     """The records of the packages named in column ``path``.
 

@@ -252,6 +252,16 @@ def test_web_archives_round_trip(spark, tmp_path):
         assert row["payload"] == (None if revisits else body)
 
 
+def test_full_packages_are_followed_by_others(spark, tmp_path):
+    rows = [(i, f"http://a.example/{i}", words(50, i)) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    rows_to_write = web_archive.with_revisits(pages, "page_id", "url", "html").coalesce(1)
+    packages = web_archive.write_archives(rows_to_write, str(tmp_path / "w"), package_bytes=1000)
+    assert packages.count() > 5
+    found = {r["id"]: bytes(r["payload"]).decode() for r in web_archive.read_archives(packages).collect()}
+    assert found == {str(i): html for i, _, html in rows}
+
+
 def test_zip_directory(tmp_path):
     path = tmp_path / "a.zip"
     with zipfile.ZipFile(path, "w") as package:
