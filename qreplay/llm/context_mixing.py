@@ -1,179 +1,178 @@
-"""A bitwise token model that mixes hashed-context predictors.
-
-A token is spelled out byte by byte and bit by bit.  For each context, the last
-1, 2, 3, 4 and 6 bytes within the token, a hashed table counts the zeros and
-ones that followed.  The tables' log-odds are added with weights that a gate
-selects by bit position and by how often the longest context was seen.  Online
-gradient steps learn the weights; a last table corrects the mix by how often
-such predictions came true.
+"""A token model that mixes predictions from contexts of several lengths.
+
+A token is predicted from the two tokens before it, from the one before it,
+from how frequent it is, and from its spelling.  The spelling is predicted byte
+by byte from up to six bytes before within the token, so new tokens have a
+probability too.  A context predicts what followed it in training texts, in the
+same shares.  Each longer context is blended into the shorter ones with a weight
+that depends on how often the context was seen.
+
+Sequences are counted under 56-bit hashes, and nothing limits how many there are.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 
-ORDERS = (1, 2, 3, 4, 6)
-SLOT_BITS = 20
-GATES = 8
-STEPS = 24
-SIZE = 2 << SLOT_BITS
-
-
-def spell(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens' bytes end to end, each byte's place in its token, and each
-    token's length."""
-    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    data = np.frombuffer(b"".join(tokens), np.uint8)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return data, place, lengths
+from qreplay.llm.bag_minhash import mix
 
+SPELLING = 7  # levels of 0 to 6 bytes before
+WORD, PAIR, TRIPLE = SPELLING, SPELLING + 1, SPELLING + 2
+LEVELS = SPELLING + 3
+GATES = 64
+START = np.uint64(0x9E3779B97F4A7C15)  # stands before each text
+ROUNDS = 6
 
-def context_hashes(data: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """For each order, a hash of the bytes before each byte within its token."""
-    hashes, running = [], np.zeros(len(data), np.uint32)
-    for back in range(1, ORDERS[-1] + 1):
-        earlier = np.zeros(len(data), np.uint32)
-        earlier[back:] = data[:-back]
-        earlier = np.where(place >= back, earlier + np.uint32(1), np.uint32(0))
-        running = (running + earlier) * np.uint32(0x9E3779B1) + np.uint32(back)
-        if back in ORDERS:
-            hashes.append(running ^ (running >> np.uint32(15)))
-    return hashes
 
+def _joined(sequence: np.ndarray, earlier: np.ndarray, level: int) -> np.ndarray:
+    """A hash of ``sequence`` with ``earlier`` before it; their order counts."""
+    return mix(sequence * np.uint64(0xD6E8FEB86659FD93) + mix(earlier + np.uint64(level + 1)))
 
-def bits_of(data: np.ndarray):
-    """For each bit from the highest: its number, the bits before it (with a
-    leading 1) and its value."""
-    wide = data.astype(np.uint32)
-    for bit in range(8):
-        yield bit, (wide | np.uint32(256)) >> np.uint32(8 - bit), (wide >> np.uint32(7 - bit)) & np.uint32(1)
 
+@dataclass
+class Sequences:
+    """The token and byte sequences of some texts.
 
-def slots(hashed: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Each context's place in its table."""
-    mixed = (hashed + node * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)
-    return (mixed >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
+    ``at`` numbers the token at each place of the texts and ``first`` marks
+    where texts begin.  ``keys`` has the distinct sequences of each level in
+    order, and ``place`` where each token or byte of that level is in them.
+    """
 
+    tokens: list[bytes]
+    at: np.ndarray
+    first: np.ndarray
+    lengths: np.ndarray
+    keys: list[np.ndarray]
+    place: list[np.ndarray]
 
-def count_bits(tables: np.ndarray, tokens: list[bytes], counts: np.ndarray) -> None:
-    """Add the tokens, ``counts`` times each, to ``tables``: a row for
-    each order, with a count of zeros and one of ones for each place."""
-    data, place, lengths = spell(tokens)
-    weight = np.repeat(counts.astype(float), lengths)
-    hashes = context_hashes(data, place)
-    for _, node, value in bits_of(data):
-        for table, hashed in zip(tables, hashes, strict=True):
-            np.add.at(table, slots(hashed, node) * 2 + value, weight)
+    @classmethod
+    def of(cls, texts: Iterable[list[bytes]], end: bytes) -> Sequences:
+        """Those of texts that are lists of tokens and close with ``end``."""
+        numbers: defaultdict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        parts = [np.fromiter(map(numbers.__getitem__, text), np.int32, len(text)) for text in texts]
+        at, tokens = np.concatenate(parts), list(numbers)
+        first = np.zeros(len(at), bool)
+        first[np.cumsum([0, *map(len, parts[:-1])])] = True
+        spelled = [t if t == end else t + b" " for t in tokens]
+        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        found = cls(tokens, at, first, lengths, [], [])
+        for sequence in found._spellings(np.frombuffer(b"".join(spelled), np.uint8)):
+            found._add(sequence)
+        word = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+        found._add(word)
+        here = word[at]
+        before = np.where(first, START, np.roll(here, 1))
+        pair = _joined(here, before, PAIR)
+        found._add(pair)
+        found._add(_joined(pair, np.where(first, START, np.roll(before, 1)), TRIPLE))
+        return found
+
+    def _spellings(self, data: np.ndarray) -> Iterable[np.ndarray]:
+        """Each byte with 0, 1, ... bytes before it within its token."""
+        place = np.arange(len(data)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        codes = data.astype(np.uint64) + np.uint64(1)
+        sequence = mix(codes)
+        yield sequence
+        for back in range(1, SPELLING):
+            earlier = np.zeros(len(data), np.uint64)
+            earlier[back:] = codes[:-back]
+            sequence = _joined(sequence, np.where(place >= back, earlier, np.uint64(0)), back)
+            yield sequence
+
+    def _add(self, sequence: np.ndarray) -> None:
+        keys, place = np.unique(sequence >> np.uint64(8), return_inverse=True)
+        self.keys.append(keys)
+        self.place.append(place.astype(np.int32))
+
+    def counts(self, train: np.ndarray) -> list[np.ndarray]:
+        """How often each of ``keys`` stands where ``train`` holds."""
+        uses = np.bincount(self.at[train], minlength=len(self.tokens))
+        letters = np.repeat(uses, self.lengths)
+        weights = [*[letters] * SPELLING, uses, train, train]
+        return [np.bincount(p, w, len(k)).astype(np.int64) for k, p, w in zip(self.keys, self.place, weights, strict=True)]
+
+
+def _gate(context: np.ndarray) -> np.ndarray:
+    """0 for a context never seen, then one more for each doubling."""
+    return np.frexp(context)[1]
+
+
+def _shifted(counts: np.ndarray, first: np.ndarray, at_first: int) -> np.ndarray:
+    """How often the context of each place was seen: as often as the sequence
+    that ends just before it, since only the last token or byte has no next."""
+    return np.where(first, at_first, np.roll(counts, 1))
 
 
 @dataclass
 class Mixer:
-    """Gated weights, and how often mixed predictions came true."""
+    """For each level and gate, how much of the predictions the longer context
+    explained and how many there were."""
 
-    weights: np.ndarray
-    seen: np.ndarray
-    ones: np.ndarray
+    explained: np.ndarray
     total: np.ndarray
 
     @classmethod
     def new(cls) -> Mixer:
-        return cls(
-            np.full((8 * GATES, len(ORDERS)), 0.3), np.zeros(8 * GATES), np.zeros((8, STEPS)), np.zeros((8, STEPS))
-        )
-
-    @classmethod
-    def average(cls, parts: list[Mixer]) -> Mixer:
-        """One mixer from those of several shards, by what each has seen."""
-        mixer = cls.new()
-        for part in parts:
-            mixer.seen += part.seen
-            mixer.ones += part.ones
-            mixer.total += part.total
-        known = mixer.seen > 0
-        sums = sum((part.weights * part.seen[:, None] for part in parts), np.zeros_like(mixer.weights))
-        mixer.weights[known] = sums[known] / mixer.seen[known, None]
-        return mixer
-
-
-def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
-
-
-def _support(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """How well the counts are founded: 0 (never seen) to ``GATES`` - 1."""
-    return np.minimum(np.log2(zeros + ones + np.float32(1)), GATES - 1).astype(np.int8)
-
-
-def _step(odds: np.ndarray) -> np.ndarray:
-    return np.clip((odds + 12).astype(np.int64), 0, STEPS - 1)
-
-
-def _squash(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-odds))
-
-
-def learn(mixer: Mixer, tables: np.ndarray, tokens: list[bytes], counts: np.ndarray, rate: float = 0.3) -> None:
-    """One online step on ``tokens``, each weighted by its count.
-
-    ``tables`` have counted these tokens, so one occurrence is taken out: the
-    weights must suit texts that the tables have not seen.
-    """
-    data, place, lengths = spell(tokens)
-    weight = np.repeat(counts.astype(float), lengths)
-    hashes = context_hashes(data, place)
-    for bit, node, value in bits_of(data):
-        inputs = np.empty((len(data), len(ORDERS)), np.float32)
-        for k, (table, hashed) in enumerate(zip(tables, hashes, strict=True)):
-            at = slots(hashed, node) * 2
-            zeros, ones = np.maximum(table[at] - (1 - value.astype(np.float32)), 0), np.maximum(table[at + 1] - value, 0)
-            inputs[:, k] = _log_odds(zeros, ones)
-        gate = bit * GATES + _support(zeros, ones).astype(np.int64)
-        odds = np.clip((inputs * mixer.weights[gate]).sum(1), -11.9, 11.9)
-        error = (value - _squash(odds)) * weight
-        mass = np.bincount(gate, weight, 8 * GATES)
-        used = mass > 0
-        for k in range(len(ORDERS)):
-            slope = np.bincount(gate, error * inputs[:, k], 8 * GATES)
-            mixer.weights[used, k] += rate * slope[used] / mass[used]
-        mixer.seen += mass
-        step = _step(odds)
-        mixer.ones[bit] += np.bincount(step, weight * value, STEPS)
-        mixer.total[bit] += np.bincount(step, weight, STEPS)
-
-
-@dataclass
-class TokenModel:
-    """Ready to score: log-odds tables, support of the longest context, mixer."""
-
-    odds: np.ndarray
-    support: np.ndarray
-    mixer: Mixer
-
-    @classmethod
-    def of(cls, tables: np.ndarray, mixer: Mixer) -> TokenModel:
-        zeros, ones = tables[:, ::2], tables[:, 1::2]
-        return cls(_log_odds(zeros, ones), _support(zeros[-1], ones[-1]), mixer)
-
-    def log10_probability(self, tokens: list[bytes]) -> np.ndarray:
-        """log10 of each token's probability."""
-        if not tokens:
-            return np.empty(0)
-        data, place, lengths = spell(tokens)
-        hashes = context_hashes(data, place)
-        cost = np.zeros(len(data), np.float32)
-        weights = self.mixer.weights.astype(np.float32)
-        # Ten made-up observations hold each step near its own prediction.
-        centre = _squash(np.arange(STEPS) - 11.5)
-        came_true = ((self.mixer.ones + 10 * centre) / (self.mixer.total + 10)).astype(np.float32)
-        for bit, node, value in bits_of(data):
-            places = [slots(hashed, node) for hashed in hashes]
-            gate = bit * GATES + self.support[places[-1]].astype(np.int64)
-            odds = np.zeros(len(data), np.float32)
-            for k, at in enumerate(places):
-                odds += self.odds[k][at] * weights[:, k][gate]
-            odds = np.clip(odds, -11.9, 11.9)
-            one = np.float32(0.5) * (_squash(odds) + came_true[bit][_step(odds)])
-            cost += np.log10(np.where(value == 1, one, 1 - one))
-        return np.add.reduceat(cost.astype(float), np.cumsum(lengths) - lengths)
+        return cls(np.zeros((LEVELS, GATES)), np.zeros((LEVELS, GATES)))
+
+    def _blend(self, level: int, seen: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        weights = (self.explained[level] + 1) / (self.total[level] + 2)
+        weights[0] = 0
+        weight = weights[_gate(context)]
+        return weight * seen / np.maximum(context, 1) + (1 - weight) * shorter
+
+    def _learn(self, level: int, seen: np.ndarray, context: np.ndarray, shorter: np.ndarray, use: np.ndarray) -> None:
+        """Fit the weights of a level by expectation maximisation."""
+        use = use & (context > 0)
+        gate, share, shorter = _gate(context[use]), seen[use] / context[use], shorter[use]
+        total, explained = np.bincount(gate, minlength=GATES), np.zeros(GATES)
+        weights = np.full(GATES, 0.5)
+        for _ in range(ROUNDS):
+            longer = weights[gate] * share
+            explained = np.bincount(gate, longer / (longer + (1 - weights[gate]) * shorter), GATES)
+            weights = (explained + 1) / (total + 2)
+        self.explained[level], self.total[level] = explained, total
+
+    def probabilities(
+        self, found: Sequences, counts: list[np.ndarray], tokens: int, letters: int, texts: int, learn: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The probability of the token at each place.
+
+        ``counts`` has the training count of each of ``found.keys``; ``tokens``,
+        ``letters`` and ``texts`` are the totals.  With ``learn``, the weights
+        are first fitted to the places where it holds.  What was counted there
+        is taken out, as weights must suit texts that were not counted: one
+        occurrence of a token, and all of them where its spelling is predicted.
+        """
+        out = int(learn is not None)
+        words = counts[WORD][found.place[WORD]]
+        starts = np.cumsum(found.lengths) - found.lengths
+        opens = np.zeros(int(found.lengths.sum()), bool)
+        opens[starts] = True
+        own = np.repeat(words, found.lengths) * out
+        known = np.repeat(words > 0, found.lengths)
+        chance, context = np.full(len(opens), 1 / 256), np.full(len(opens), letters)
+        for level in range(SPELLING):
+            seen = counts[level][found.place[level]]
+            evidence = np.maximum(seen - own, 0), np.maximum(context - own, 0)
+            if learn is not None:
+                self._learn(level, *evidence, chance, known)
+            chance = self._blend(level, *evidence, chance)
+            context = _shifted(seen, opens, tokens)
+        chance = np.exp(np.add.reduceat(np.log(chance), starts))[found.at]
+        chance = np.maximum(chance, 1e-300)  # of a token of hundreds of random bytes
+        context = np.full(len(chance), tokens)
+        for level in (WORD, PAIR, TRIPLE):
+            seen = words[found.at] if level == WORD else counts[level][found.place[level]]
+            evidence = np.maximum(seen - out, 0), np.maximum(context - out, 0)
+            if learn is not None:
+                self._learn(level, *evidence, chance, learn)
+            chance = self._blend(level, *evidence, chance)
+            context = _shifted(seen, found.first, texts)
+        return chance

@@ -1,16 +1,14 @@
 """Score texts with a language model learnt from the corpus.
 
-The texts are cut into chunks.  Each chunk lists its distinct tokens once, so
-the corpus vocabulary, its counts and the tokens' probabilities are computed
-for distinct tokens only and then handed back to the chunks that need them.
-Nothing but the fixed-size tables of the mixing model is held whole.
+The texts are cut into chunks.  Each chunk lists its distinct sequences of words
+and of letters once.  Their counts over the whole corpus are added up in parts
+and handed back to the chunks that need them, so no task holds them all.  The
+weights between contexts are learnt from every training token.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +20,8 @@ from pyspark.sql import functions as F
 from qreplay.llm import context_mixing as cm
 from qreplay.llm.common import id_hash_mod, read_table, stage
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 END = b"\n"  # closes a text; no word contains it
-SLICES = 64
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -52,12 +49,6 @@ def adapted_score(tokens: np.ndarray, cost: np.ndarray) -> float:
     return float(totals.max() + np.log10(np.mean(10.0 ** (totals - totals.max()))))
 
 
-def _unpacked(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
-    """Texts as :func:`_chunks` stores them."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    return [unpack(t) for t in column.to_pylist()]
-
-
 def _chunks(docs: DataFrame, id: str, text: str, train: Column) -> DataFrame:
     """Rows with the number of their ``chunk``.  The texts are compressed, as
     they go through an exchange later."""
@@ -79,79 +70,90 @@ def _chunks(docs: DataFrame, id: str, text: str, train: Column) -> DataFrame:
     return stage(source.mapInArrow(number, stored), "text-chunks")
 
 
-def _uses(chunks: DataFrame) -> DataFrame:
-    """The distinct tokens of each chunk and how often training texts have them."""
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of their value."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(planes).tobytes())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, trained, others = None, Counter(), set()
 
-        def rows() -> pa.RecordBatch:
-            tokens = list(others | trained.keys())
-            counts = np.fromiter(map(trained.get, tokens, repeat(0)), np.int64, len(tokens))
-            numbers = pa.array(np.full(len(tokens), current or 0, np.int64))
-            return pa.RecordBatch.from_arrays([numbers, pa.array(tokens, pa.binary()), pa.array(counts)], names=["chunk", "token", "n"])
-
-        for batch in batches:
-            for train, text, chunk in zip(batch.column(0).to_pylist(), _unpacked(batch.column(1)), batch.column(2).to_pylist(), strict=True):
-                if chunk != current:
-                    if current is not None:
-                        yield rows()
-                    current, trained, others = chunk, Counter(), set()
-                (trained if train else others).update(tokens_of(text))
-        if current is not None:
-            yield rows()
+def _whole(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
-    return stage(chunks.select("train", "text", "chunk").mapInArrow(count, "chunk long, token binary, n long"), "token-uses")
 
-
-def _spelled(batch: pa.RecordBatch) -> list[bytes]:
-    return [t if t == END else t + b" " for t in batch.column(0).to_pylist()]
+def _sequences(texts: list[bytes], train: list[bool]) -> tuple[cm.Sequences, np.ndarray]:
+    """The sequences of packed texts, and which places are for training."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    found = cm.Sequences.of((tokens_of(unpack(t)) for t in texts), END)
+    return found, np.asarray(train, bool)[np.cumsum(found.first) - 1]
 
 
-def fit(vocabulary: DataFrame, distinct: int, mixer_tokens: int = 500_000) -> cm.TokenModel:
-    """The mixing model from training tokens (``token``, ``n``).
+def _counted(chunks: DataFrame) -> DataFrame:
+    """For each chunk, how often training texts have each of its sequences.
 
-    The tables count all of them.  The few hundred mixing weights are learnt
-    from about ``mixer_tokens`` of the ``distinct`` ones, chosen by hash.
+    A chunk lists its distinct sequences, split by ``level`` and by ranges of
+    their hashes (``part``).  Each part is added up over all chunks, and every
+    chunk gets the sums of what it listed, in the order of its list.  ``n`` and
+    ``distinct`` add up to the totals of a level.
     """
-    trained = vocabulary.where("n > 0").select("token", "n")
-    share = int(1_000_000 * min(1.0, mixer_tokens / max(1, distinct)))
-    sampled = trained.where(F.pmod(F.xxhash64("token"), F.lit(1_000_000)) < share)
+    parts = chunks.agg(F.count_distinct("chunk")).first()[0] // 2 + 1
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, train, texts = None, [], []
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            found, trained = _sequences(texts, train)
+            for level, (keys, counts) in enumerate(zip(found.keys, found.counts(trained), strict=True)):
+                part = ((keys >> np.uint64(24)) * np.uint64(parts)) >> np.uint64(32)
+                ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+                spans = [(p, slice(*ends[p : p + 2])) for p in range(parts) if ends[p] < ends[p + 1]]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "chunk": pa.array([current] * len(spans), pa.int64()),
+                        "level": pa.array([level] * len(spans), pa.int32()),
+                        "part": pa.array([p for p, _ in spans], pa.int32()),
+                        "keys": pa.array([_pack(np.diff(keys[s], prepend=np.uint64(0))) for _, s in spans], pa.binary()),
+                        "counts": pa.array([_pack(counts[s]) for _, s in spans], pa.binary()),
+                    }
+                )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((len(cm.ORDERS), cm.SIZE))
         for batch in batches:
-            cm.count_bits(tables, _spelled(batch), batch.column(1).to_numpy())
-        if tables.any():
-            parts = tables.astype(np.float32).reshape(len(cm.ORDERS) * SLICES, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["slice", "counts"])
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.float32).astype(float) for c in parts["counts"])
-        return pa.table({"slice": parts["slice"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-    schema = "slice int, counts binary"
-    slices = trained.mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect()
-    tables = np.zeros((len(cm.ORDERS) * SLICES, cm.SIZE // SLICES), np.float32)
-    for row in slices:
-        tables[row["slice"]] = np.frombuffer(row["counts"], np.float32)
-    tables = tables.reshape(len(cm.ORDERS), -1)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(tables)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = cm.Mixer.new()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                cm.learn(mixer, shared.value, _spelled(part), part.column(1).to_numpy())
-        parts = [np.asarray(x, float).tobytes() for x in (mixer.weights, mixer.seen, mixer.ones, mixer.total)]
-        yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in parts], names=["w", "s", "o", "t"])
+            for row_train, text, chunk in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if chunk != current:
+                    if texts:
+                        yield from rows()
+                    current, train, texts = chunk, [], []
+                train.append(row_train)
+                texts.append(text)
+        if texts:
+            yield from rows()
+
+    def add(lists: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_whole(k), dtype=np.uint64) for k in lists["keys"].to_pylist()]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(place, np.concatenate([_whole(c) for c in lists["counts"].to_pylist()])).astype(np.int64)
+        once = np.zeros((2, lists.num_rows), np.int64)
+        once[:, 0] = sums.sum(), np.count_nonzero(sums)
+        return pa.table(
+            {
+                **{name: lists[name] for name in ("chunk", "level", "part")},
+                "counts": pa.array([_pack(c) for c in np.split(sums[place], ends)], pa.binary()),
+                "n": once[0], "distinct": once[1],
+            }
+        )
+
+    sequences = chunks.select("train", "text", "chunk").mapInArrow(listed, "chunk long, level int, part int, keys binary, counts binary")
+    schema = "chunk long, level int, part int, counts binary, n long, distinct long"
+    return stage(sequences.groupBy("level", "part").applyInArrow(add, schema), "sequence-counts")
+
 
-    # A few kilobytes from each task.
-    learnt = sampled.mapInArrow(learn, "w binary, s binary, o binary, t binary").collect()
-    shapes = [x.shape for x in vars(cm.Mixer.new()).values()]
-    mixers = [cm.Mixer(*(np.frombuffer(b, float).reshape(s) for b, s in zip(row, shapes, strict=True))) for row in learnt]
-    return cm.TokenModel.of(tables, cm.Mixer.average(mixers))
+def _counts_of(counted: pa.Table) -> list[np.ndarray]:
+    """A chunk's counts for each level, in the order of its sequences."""
+    levels: list[list[np.ndarray]] = [[] for _ in range(cm.LEVELS)]
+    for row in counted.sort_by([("level", "ascending"), ("part", "ascending")]).to_pylist():
+        levels[row["level"]].append(_whole(row["counts"]).astype(np.int64))
+    return [np.concatenate(level) for level in levels]
 
 
 def score_texts(docs: DataFrame, train: Column, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -161,36 +163,44 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", id: str = "d
     Returns for each row: ``id``; ``train``; ``n_tokens`` (words and one end
     mark); ``n_known`` (tokens that training texts have); ``train_tokens``;
     ``base_score``, log10 of the text's probability from token counts with 0.1
-    added; ``score``, the same from the mixing model adapting to the text; and ``bits_per_byte`` of
+    added; ``score``, the same from the mixing model, which predicts each token
+    from those before it and adapts to the text; and ``bits_per_byte`` of
     ``score``.  Null texts count as empty: one end mark.  Without training rows
-    nothing is known and the mixing model starts from even odds.
+    nothing is known and the mixing model gives every byte the same chance.
     """
-    spark = docs.sparkSession
     chunks = _chunks(docs, id, text, train)
-    uses = _uses(chunks)
-    vocabulary = stage(uses.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    model = spark.sparkContext.broadcast(fit(vocabulary, distinct))
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cost = model.value.log10_probability(_spelled(batch))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cost, pa.float64())], names=["token", "n", "cost"])
-
-    weighed = vocabulary.select("token", "n").mapInArrow(weigh, "token binary, n long, cost double")
-    needed = uses.select("chunk", "token").join(weighed, "token")
-
-    def score(texts: pa.Table, tokens: pa.Table) -> pa.Table:
-        place = {token: i for i, token in enumerate(tokens["token"].to_pylist())}
-        known = tokens["n"].to_numpy()
+    counted = _counted(chunks)
+    totals = {r["level"]: r for r in counted.groupBy("level").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).collect()}
+    total, distinct = (totals[cm.WORD][name] if totals else 0 for name in ("n", "distinct"))
+    letters = totals[0]["n"] if totals else 0
+    texts_trained = chunks.where("train").count()
+    by_chunk = counted.select("chunk", "level", "part", "counts").groupBy("chunk")
+
+    def learn(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        found, trained = _sequences(texts["text"].to_pylist(), texts["train"].to_pylist())
+        mixer = cm.Mixer.new()
+        mixer.probabilities(found, _counts_of(counts), total, letters, texts_trained, learn=trained)
+        level, gate = np.indices(mixer.total.shape, np.int32)
+        return pa.table({"level": level.ravel(), "gate": gate.ravel(), "explained": mixer.explained.ravel(), "total": mixer.total.ravel()})
+
+    learnt = chunks.select("chunk", "train", "text").groupBy("chunk").cogroup(by_chunk).applyInArrow(learn, "level int, gate int, explained double, total double")
+    mixer = cm.Mixer.new()
+    for row in learnt.groupBy("level", "gate").agg(F.sum("explained").alias("explained"), F.sum("total").alias("total")).collect():
+        mixer.explained[row["level"], row["gate"]], mixer.total[row["level"], row["gate"]] = row["explained"], row["total"]
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        found, _ = _sequences(texts["text"].to_pylist(), texts["train"].to_pylist())
+        sums = _counts_of(counts)
+        known = sums[cm.WORD][found.place[cm.WORD]]
         base = np.log10((known + 0.1) / (total + 0.1 * (distinct + 1)))
-        cost = tokens["cost"].to_numpy()
+        cost = np.log10(mixer.probabilities(found, sums, total, letters, texts_trained))
+        sizes = np.fromiter(map(len, found.tokens), np.int64, len(found.tokens))
         rows = np.empty((texts.num_rows, 5))
-        for i, body in enumerate(_unpacked(texts["text"])):
-            words = tokens_of(body)
-            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-            rows[i, :4] = len(at), np.count_nonzero(known[at]), base[at].sum(), adapted_score(at, cost[at])
-            rows[i, 4] = -rows[i, 3] / np.log10(2) / (sum(map(len, words)) + len(words) - 1)
+        ends = [*np.flatnonzero(found.first), len(found.at)]
+        for i, (start, end) in enumerate(zip(ends, ends[1:])):
+            at = found.at[start:end]
+            rows[i, :4] = len(at), np.count_nonzero(known[at]), base[at].sum(), adapted_score(at, cost[start:end])
+            rows[i, 4] = -rows[i, 3] / np.log10(2) / (sizes[at].sum() + len(at) - 1)
         return pa.table(
             {
                 "id": texts["id"], "train": texts["train"],
@@ -202,7 +212,7 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", id: str = "d
 
     kind = docs.select(F.col(id).alias("id")).dtypes[0][1]
     schema = f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return chunks.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(score, schema)
+    return chunks.groupBy("chunk").cogroup(by_chunk).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,12 +185,56 @@ def test_languages(spark, docs, nothing):
     assert language.identify(nothing, language.fit(nothing)).collect() == []
 
 
-def test_spelling_probabilities_sum_to_one():
-    tables = np.zeros((len(context_mixing.ORDERS), context_mixing.SIZE), np.float32)
-    context_mixing.count_bits(tables, [b"ab ", b"ac "], np.array([5, 2]))
-    model = context_mixing.TokenModel.of(tables, context_mixing.Mixer.new())
-    total = (10 ** model.log10_probability([bytes([i]) for i in range(256)])).sum()
-    assert abs(total - 1) < 1e-3
+def trained(texts, others=()):
+    """Chances of all tokens of ``texts`` and then ``others``, learnt from ``texts``."""
+    end = lm_scoring.END
+    found = context_mixing.Sequences.of([[*t.encode().split(), end] for t in (*texts, *others)], end)
+    train = np.cumsum(found.first) <= len(texts)
+    counts = found.counts(train)
+    totals = counts[context_mixing.WORD].sum(), counts[0].sum(), len(texts)
+    mixer = context_mixing.Mixer.new()
+    mixer.probabilities(found, counts, *totals, learn=train)
+    return np.split(mixer.probabilities(found, counts, *totals), np.flatnonzero(found.first)[1:])
+
+
+def test_token_probabilities_sum_to_one():
+    # Of all texts "a b ?", what follows is one of these bytes, the end mark, or a longer word.
+    texts = ["a b c", "a b d", "b a c", "", "a b"]
+    letters = [chr(i) for i in range(33, 127)]
+    chances = trained(texts, [f"a b {c}" for c in letters] + ["a b"])[len(texts) :]
+    total = sum(c[2] for c in chances)
+    assert 0.9 < total <= 1 + 1e-9
+    opening = trained(texts, [*letters, ""])[len(texts) :]
+    assert 0.9 < sum(c[0] for c in opening) <= 1 + 1e-9
+
+
+def test_fluent_text_scores_better_than_the_same_words_scrambled(spark):
+    sentence = [f"w{i}" for i in range(30)]
+    scrambled = list(np.random.default_rng(3).permutation(sentence))
+    filler = [(i, " ".join(sentence[i % 20 : i % 20 + 10])) for i in range(60)]
+    rows = [*filler, (100, " ".join(sentence)), (101, " ".join(scrambled))]
+    scored = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id int, text string"), F.col("doc_id") < 100)
+    score = {r["id"]: r["score"] for r in scored.collect()}
+    assert score[100] > score[101] + 10
+
+
+def test_sequences_are_counted_exactly_over_all_chunks(spark):
+    rows = [(i, words(400, i, 100_000)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(5)
+    chunks = lm_scoring._chunks(docs, "doc_id", "text", F.lit(True))
+    counted = lm_scoring._counted(chunks).groupBy("level").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct"))
+    found = {r["level"]: (r["n"], r["distinct"]) for r in counted.collect()}
+    texts = [[b"", b"", *lm_scoring.tokens_of(t.encode())] for _, t in rows]
+    for level, back in ((context_mixing.WORD, 0), (context_mixing.PAIR, 1), (context_mixing.TRIPLE, 2)):
+        expected = Counter(tuple(t[i - back : i + 1]) for t in texts for i in range(2, len(t)))
+        assert found[level] == (expected.total(), len(expected))
+    spelled = Counter(w if w == lm_scoring.END else w + b" " for t in texts for w in t[2:])
+    grams = Counter()
+    for word, n in spelled.items():
+        padded = [None] * 6 + list(word)
+        for i in range(6, len(padded)):
+            grams[tuple(padded[i - 6 : i + 1])] += n
+    assert found[6] == (grams.total(), len(grams))
 
 
 def test_scores(docs, nothing):
