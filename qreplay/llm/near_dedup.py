@@ -131,19 +131,36 @@ def _links_by_rare_shingles(members: DataFrame, features: DataFrame, similarity:
     elsewhere.  The first shingle that a pair shares also bounds, by its places,
     how many can follow.
     """
+    rare = stage(_rare_shingles(members, features, similarity), "rare-shingles")
+    met = _meetings(rare, similarity)
+    possible = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) + 1
+    enough = possible >= similarity / (1 + similarity) * (F.col("n") + F.col("other.n")) - 1e-6
+    pairs = met.where((F.col("class_id") != F.col("other.class_id")) & enough)
+    ends = F.least("row_id", "other.row_id").alias("a"), F.greatest("row_id", "other.row_id").alias("b")
+    return _verified(pairs.select(*ends).distinct(), features, similarity)
+
+
+def _rare_shingles(members: DataFrame, features: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each row, one of which any similar row has too."""
     rows = members.select("row_id", "class_id", "n").distinct()
     grams = stage(features.join(rows, "row_id", "left_semi").select("row_id", F.explode("grams").alias("gram")), "open-shingles")
     rarity = Window.partitionBy("row_id").orderBy("count", "gram")
     first = grams.join(grams.groupBy("gram").count(), "gram").withColumn("place", F.row_number().over(rarity))
     needed = F.ceil(similarity * F.col("n") - 1e-6)
-    rare = stage(first.drop("count").join(rows, "row_id").where(F.col("place") <= F.col("n") - needed + 1), "rare-shingles")
+    return first.drop("count").join(rows, "row_id").where(F.col("place") <= F.col("n") - needed + 1)
+
+
+def _meetings(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of rows with a rare shingle in common, the shorter one as ``other``.
+
+    Similar texts share ``2 * similarity / (1 + similarity)`` of the shorter one's
+    shingles or more, so fewer of its shingles need to be compared.
+    """
     mixed = rare.groupBy("gram").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x < y").select("gram")
     left = rare.join(mixed, "gram")
-    right = left.select("gram", F.struct("row_id", "class_id", "n", "place").alias("other"))
-    possible = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) + 1
-    enough = possible >= similarity / (1 + similarity) * (F.col("n") + F.col("other.n")) - 1e-6
-    met = left.join(right, "gram").where((F.col("row_id") < F.col("other.row_id")) & (F.col("class_id") != F.col("other.class_id")) & enough)
-    return _verified(met.select(F.col("row_id").alias("a"), F.col("other.row_id").alias("b")).distinct(), features, similarity)
+    shared = F.ceil(2 * similarity / (1 + similarity) * F.col("n") - 1e-6)
+    right = left.where(F.col("place") <= F.col("n") - shared + 1).select("gram", F.struct("n", "row_id", "class_id", "place").alias("other"))
+    return left.join(right, "gram").where(F.struct("other.n", "other.row_id") < F.struct("n", "row_id"))
 
 
 def similarity_classes(features: DataFrame, similarity: float) -> DataFrame:

@@ -148,6 +148,15 @@ def test_every_similar_pair_that_leaders_missed_is_linked(spark):
     assert {tuple(r) for r in found} == expected == {(i, 12 + i) for i in range(5)}
 
 
+def test_texts_of_one_template_do_not_all_meet(spark):
+    template = words(44, 70, 100_000).split()
+    rows = [(i, " ".join([*template[:22], f"own{i}", *template[23:]])) for i in range(30)]
+    features = near_dedup.describe(spark.createDataFrame(rows, "row_id long, text string"))
+    members = features.select("row_id", F.col("row_id").alias("class_id"), F.size("grams").alias("n"))
+    rare = near_dedup._rare_shingles(members, features, 0.8)
+    assert near_dedup._meetings(rare, 0.8).count() == 0
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
