@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qreplay.functions.sqltext import error_signature, statement_type, without_explain
+from qreplay.operators.ordinal import asc, desc, rank_within
 from qreplay.schemas import RESULT_COLUMNS
 
 
@@ -65,11 +66,12 @@ def busiest_runs(results: DataFrame, count: int = 1, failed_only: bool = False)
 
 def ranked_error_summary(results: DataFrame, run: DataFrame) -> DataFrame:
     """One run's error summary ordered by n descending, then signature (NULL
-    last); ``rank`` is the 1-based place.  The summary of one run has one
-    row per distinct signature, a bounded table."""
+    last); ``rank`` is the 1-based place.  Signatures can name objects, so there
+    may be many, and several tasks number them."""
     summary = error_summary(results).join(F.broadcast(run), "run_timestamp", "left_semi")
-    w = Window.orderBy(F.col("n").desc(), F.col("signature").asc_nulls_last())
-    return summary.select(F.row_number().over(w).alias("rank"), "signature", "n")
+    order = [desc("n"), asc("signature", nulls_last=True)]
+    ranked = rank_within(summary, by=[], order=order, out="rank", method="row_number", broadcast_offsets=True)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "signature", "n")
 
 
 def run_failures(results: DataFrame, run: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from qreplay.functions.sqltext import format_run_time
+from qreplay.operators import results
 from qreplay.plans import jobs
 from qreplay.schemas import LOG_COLUMNS
 from qreplay.sources.logcsv import read_query_log
@@ -79,3 +80,15 @@ def test_exported_signatures_keep_their_blanks(spark, tmp_path):
     expected = jobs.export_error_summary(spark, str(tables), path=str(tmp_path / "out")).first()["signature"]
     text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
     assert expected in text
+
+
+def test_many_signatures_are_ranked_by_several_tasks(spark):
+    run = datetime.datetime(2026, 3, 17)
+    rows = [(run, False, f"ERROR:  no table t{i % 400:03}") for i in range(600)]
+    failed = spark.createDataFrame(rows, "run_timestamp timestamp_ntz, success boolean, output string")
+    ranked = results.ranked_error_summary(failed, results.busiest_runs(failed))
+    found = ranked.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in found}) > 1
+    expected = sorted(((r["n"], r["signature"]) for r in found), key=lambda r: (-r[0], r[1]))
+    assert [(r["n"], r["signature"]) for r in sorted(found, key=lambda r: r["rank"])] == expected
+    assert sorted(r["rank"] for r in found) == list(range(1, 401))
