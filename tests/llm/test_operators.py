@@ -206,6 +206,18 @@ def trained(texts, others=()):
     return np.split(mixer.probabilities(found, counts, *totals), np.flatnonzero(found.first)[1:])
 
 
+def test_spelling_probabilities_sum_to_one():
+    mixer = context_mixing.Mixer.new()
+    mixer.total[context_mixing.WORD :] = 1e12  # spelling alone decides
+    total = 0
+    for i in range(256):
+        byte = bytes([i])  # as the end mark, it is spelled without a space
+        found = context_mixing.Sequences.of([[b"ab"] * 5, [b"ac"] * 2, [byte]], byte)
+        counts = found.counts(np.arange(8) < 7)
+        total += mixer.probabilities(found, counts, 7, 21, 2)[-1]
+    assert abs(total - 1) < 1e-3
+
+
 def test_token_probabilities_sum_to_one():
     # Of all texts "a b ?", what follows is one of these bytes, the end mark, or a longer word.
     texts = ["a b c", "a b d", "b a c", "", "a b"]
