@@ -183,6 +183,29 @@ def strip_comments_compat(text) -> Column:
     return F.when((s > 0) & (e > 0), F.concat(head, tail)).otherwise(t)
 
 
+def code_only(text) -> Column:
+    """The text without what is not code: every comment (``/* */`` or ``--``)
+    becomes a blank, and every single-quoted literal a quote and a blank.  An
+    unclosed ``/*`` is no comment."""
+    return F.regexp_replace(_col(text), r"(')[^']*+'?+|(?s:/\*.*?\*/)|--[^\n]*+", "$1 ")
+
+
+def code_words(text) -> Column:
+    """The different words of a text's code in lower case, sorted: its names and
+    keywords, as runs of letters, digits and underscores that start with no digit."""
+    words = F.regexp_extract_all(code_only(text), F.lit(r"(?<![\p{L}\p{N}_])[\p{L}_][\p{L}\p{N}_]*+"), 0)
+    return F.array_sort(F.array_distinct(F.transform(words, F.lower)))
+
+
+def code_template(text) -> Column:
+    """The text without comments, with ``?`` for literals, placeholders, numbers
+    and lists of them, in lower case and with single blanks."""
+    literals = F.regexp_replace(_col(text), r"(')(?:[^']|'')*+'?+|(?s:/\*.*?\*/)|--[^\n]*+", "$1 ")
+    values = F.regexp_replace(literals, r"' |\$[0-9]++|(?<![\p{L}\p{N}_])[0-9]++(?:\.[0-9]++)?(?![\p{L}_])", "?")
+    lists = F.regexp_replace(values, r"\?(?:\s*+,\s*+\?)++", "?")
+    return F.lower(F.trim(F.regexp_replace(lists, r"\s++", " ")))
+
+
 # --- SIMILAR TO ------------------------------------------------------------
 
 # Pattern tokens: an escape pair, a bracket expression, or one character.

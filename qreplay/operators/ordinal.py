@@ -7,9 +7,9 @@ all) sends a whole group to one task.  These helpers spread the work instead:
   many tasks, numbers rows inside each sorted partition, checkpoints that
   numbering once, and adds per-group offsets taken from a small table of
   partition counts.
-* ``running_total`` cuts a numeric order into fixed blocks, sums inside each
-  (group, block) with a window whose size is bounded by the block, and adds
-  the prefix of block totals.
+* ``running_totals`` and ``latest_before`` cut a numeric order into fixed
+  blocks, run through each (group, block) with a window whose size is bounded
+  by the block, and add what the earlier blocks amount to.
 """
 
 from __future__ import annotations
@@ -112,34 +112,49 @@ def rank_within(
     )
 
 
-def running_total(
-    df: DataFrame,
-    by: Sequence[str],
-    position: str,
-    value: Column,
-    out: str,
-    block: int = 65536,
-) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` over rows of the group up to
-    and including this one, in ascending ``position`` (a distinct integer per
-    row within the group).
+def _blocks(df: DataFrame, position: str, size: int) -> DataFrame:
+    return df.withColumn("_block", F.floor(F.col(position) / F.lit(size)).cast("long"))
+
+
+def _with_earlier_blocks(df: DataFrame, by: Sequence[str], sums: DataFrame, earlier: dict[str, Column]) -> DataFrame:
+    """Join what the ``earlier`` blocks of a group amount to; ``sums`` has one
+    row for each group and ``_block``."""
+    before = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        F.col("_block").alias("_of_block"), *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(by)],
+        *[column.over(before).alias(name) for name, column in earlier.items()],
+    )
+    same = [F.col("_block") == F.col("_of_block")] + [F.col(c).eqNullSafe(F.col(f"_of_{i}")) for i, c in enumerate(by)]
+    return df.join(offsets, same, "inner")
+
 
-    Work is split into (group, position div block) pieces, so a single huge
-    group is summed by many tasks; only the per-block totals are combined.
+def running_totals(df: DataFrame, by: Sequence[str], position: str, totals: dict[str, Column], block: int = 65536) -> DataFrame:
+    """Add a running sum for each name in ``totals``: of its value over the rows
+    of the group up to and including this one, in ascending ``position`` (a
+    distinct integer for each row of the group).
+
+    Work is split into (group, position div block) pieces, so many tasks sum a
+    single huge group; only the totals of the blocks are combined.
     """
-    blk = F.floor(F.col(position) / F.lit(block)).cast("long")
-    t = df.withColumn("_rt_blk", blk).withColumn("_rt_val", value)
-    inner = Window.partitionBy(*by, "_rt_blk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    t = t.withColumn("_rt_in", F.sum("_rt_val").over(inner))
-    totals = t.groupBy(*by, "_rt_blk").agg(F.sum("_rt_val").alias("_rt_tot"))
-    before = Window.partitionBy(*by).orderBy("_rt_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col("_rt_blk").alias("_off_blk"),
-        *[F.col(c).alias(f"_off_{i}") for i, c in enumerate(by)],
-        F.coalesce(F.sum("_rt_tot").over(before), F.lit(0)).alias("_off_off"),
+    names = {name: f"_sum_{i}" for i, name in enumerate(totals)}
+    rows = _blocks(df, position, block).withColumns({names[n]: value for n, value in totals.items()})
+    sums = rows.groupBy(*by, "_block").agg(*[F.sum(s).alias(s) for s in names.values()])
+    inside = Window.partitionBy(*by, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({s: F.sum(s).over(inside) for s in names.values()})
+    found = _with_earlier_blocks(rows, by, sums, {f"{s}_before": F.sum(s) for s in names.values()})
+    return found.select(
+        *[F.col(c) for c in df.columns],
+        *[(F.col(s) + F.coalesce(f"{s}_before", F.lit(0))).alias(n) for n, s in names.items()],
     )
-    cond = [F.col("_rt_blk") == F.col("_off_blk")] + [
-        F.col(c).eqNullSafe(F.col(f"_off_{i}")) for i, c in enumerate(by)
-    ]
-    joined = t.join(offsets, cond, "inner")
-    return joined.select(*[F.col(c) for c in df.columns], (F.col("_off_off") + F.col("_rt_in")).alias(out))
+
+
+def latest_before(df: DataFrame, by: Sequence[str], position: str, value: str, out: str, block: int = 65536) -> DataFrame:
+    """Add ``out``: the group's last ``value`` that is not NULL at an earlier
+    ``position``.  Split into blocks as in :func:`running_totals`."""
+    rows = _blocks(df, position, block)
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), F.col(position))).alias("_last")
+    sums = rows.groupBy(*by, "_block").agg(last)
+    inside = Window.partitionBy(*by, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_here", F.last(value, ignorenulls=True).over(inside))
+    found = _with_earlier_blocks(rows, by, sums, {"_before": F.last("_last", ignorenulls=True)})
+    return found.select(*[F.col(c) for c in df.columns], F.coalesce("_here", "_before").alias(out))

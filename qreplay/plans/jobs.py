@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qreplay.operators import commands, exclusion, followup, loganalytics, logfilters, results, sessionload, workload
+from qreplay.operators import (
+    commands, coverage, durations, errorshapes, exclusion, followup, loganalytics, logfilters, results, sessionload,
+    suggestions, transactions, workload,
+)
 from qreplay.operators.statements import prepare_statements as _prepare, prepare_statements_compat as _prepare_compat
 from qreplay.functions import sqltext
 from qreplay.schemas import LOG_TABLE_COLUMNS
@@ -454,6 +457,38 @@ def source_concurrency(spark, d):
     return sessionload.source_concurrency(_log(spark, d))
 
 
+def logged_transactions(spark, d):
+    return transactions.logged_transactions(_log(spark, d))
+
+
+def covering_statements(spark, d, database: str = DATABASE):
+    statements = workload.distinct_statements(_log(spark, d), _patterns(spark, d), database).drop("records")
+    return coverage.covering_statements(statements.checkpoint(eager=True))
+
+
+def error_templates(spark, d):
+    return errorshapes.error_templates(_results(spark, d))
+
+
+def commands_at_error(spark, d):
+    return sessionload.commands_at_error(_log(spark, d), table(spark, d, "log_files"))
+
+
+def duration_shifts(spark, d):
+    return durations.duration_shifts(_log(spark, d))
+
+
+def stored_duration_sketches(spark, d, path: str | None = None):
+    """Store one summary of durations for each day, and answer from these."""
+    path = path or work_dir(spark, "daily-durations")
+    durations.daily_duration_sketches(_log(spark, d)).write.parquet(path)
+    return durations.period_durations(spark.read.parquet(path))
+
+
+def object_suggestions(spark, d):
+    return suggestions.object_suggestions(missing_objects(spark, d), _log(spark, d))
+
+
 # --- templates -----------------------------------------------------------------
 
 def statement_fingerprints(spark, d):

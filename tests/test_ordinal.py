@@ -1,9 +1,9 @@
-"""The skew-safe ranking and running totals against plain Python."""
+"""The skew-safe ranking and running values against plain Python."""
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from qreplay.operators.ordinal import asc, desc, rank_within, running_total
+from qreplay.operators.ordinal import asc, desc, latest_before, rank_within, running_totals
 
 
 def _python_rank(rows, method):
@@ -41,16 +41,18 @@ def test_row_number_is_a_permutation(spark):
         assert ns == list(range(1, len(ns) + 1))
 
 
-def test_running_total_across_blocks(spark):
-    rows = [("f1" if i % 4 else "f2", i + 1, (i * 7) % 5) for i in range(400)]
-    df = spark.createDataFrame(rows, "f string, pos long, v long")
-    out = running_total(df, ["f"], "pos", F.col("v"), "cum", block=16)
-    got = {(r.f, r.pos): r.cum for r in out.collect()}
-    for f in ("f1", "f2"):
-        total = 0
-        for _, pos, v in sorted(r for r in rows if r[0] == f):
+def test_running_totals_and_latest_values_across_blocks(spark):
+    rows = [("f1" if i % 4 else None, i + 1, (i * 7) % 5, None if i % 50 else i) for i in range(400)]
+    df = spark.createDataFrame(rows, "f string, pos long, v long, mark long")
+    out = running_totals(df, ["f"], "pos", {"total": F.col("v"), "rows": F.lit(1)}, block=16)
+    out = latest_before(out, ["f"], "pos", "mark", "latest", block=16)
+    got = {(r.f, r.pos): (r.total, r.rows, r.latest) for r in out.collect()}
+    for f in ("f1", None):
+        total, latest = 0, None
+        for count, (_, pos, v, mark) in enumerate((r for r in rows if r[0] == f), 1):
             total += v
-            assert got[(f, pos)] == total
+            assert got[(f, pos)] == (total, count, latest)
+            latest = latest if mark is None else mark
 
 
 def test_hot_group_spans_many_tasks(spark):
