@@ -200,7 +200,7 @@ def code_words(text) -> Column:
 def code_template(text) -> Column:
     """The text without comments, with ``?`` for literals, placeholders, numbers
     and lists of them, in lower case and with single blanks."""
-    literals = F.regexp_replace(_col(text), r"(')(?:[^']|'')*+'?+|(?s:/\*.*?\*/)|--[^\n]*+", "$1 ")
+    literals = F.regexp_replace(_col(text), r"(')[^']*+(?:''[^']*+)*+'?+|(?s:/\*.*?\*/)|--[^\n]*+", "$1 ")
     values = F.regexp_replace(literals, r"' |\$[0-9]++|(?<![\p{L}\p{N}_])[0-9]++(?:\.[0-9]++)?(?![\p{L}_])", "?")
     lists = F.regexp_replace(values, r"\?(?:\s*+,\s*+\?)++", "?")
     return F.lower(F.trim(F.regexp_replace(lists, r"\s++", " ")))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,18 +89,21 @@ def duration_shifts(log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.avg(x).alias("mean"), (F.var_pop(x) * F.count("*")).alias("spread"))
     )
 
-    def search(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("day")
-        starts = best_periods(*(days[c].to_numpy(float) for c in ("n", "mean", "spread")))
-        period = np.searchsorted(starts, np.arange(len(days)), "right")
-        days["total"] = days["n"] * days["mean"]
-        found = days.groupby(period).agg(first_day=("day", "first"), last_day=("day", "last"), commands=("n", "sum"), total=("total", "sum"))
-        found["typical_ms"] = np.expm1(found["total"] / found["commands"])
-        found["previous_ms"] = found["typical_ms"].shift()
-        found["database_name"], found["template"] = days["database_name"].iloc[0], days["template"].iloc[0]
-        return found.drop(columns="total")
+    def search(days: pa.Table) -> pa.Table:
+        days = days.sort_by("day")
+        n, mean, spread = (days[c].to_numpy() for c in ("n", "mean", "spread"))
+        first = np.array(best_periods(n, mean, spread))
+        commands = np.add.reduceat(n, first)
+        typical = np.expm1(np.add.reduceat(n * mean, first) / commands)
+        return pa.table(
+            {
+                "database_name": days["database_name"].take(first), "template": days["template"].take(first),
+                "first_day": days["day"].take(first), "last_day": days["day"].take([*(first[1:] - 1), len(n) - 1]),
+                "commands": commands, "typical_ms": typical, "previous_ms": pa.array([None, *typical[:-1]], pa.float64()),
+            }
+        )
 
     schema = (
         "database_name string, template string, first_day string, last_day string, commands long, typical_ms double, previous_ms double"
     )
-    return daily.groupBy("database_name", "template").applyInPandas(search, schema)
+    return daily.groupBy("database_name", "template").applyInArrow(search, schema)
