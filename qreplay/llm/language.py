@@ -75,11 +75,13 @@ def fit(
 ) -> LanguageModel:
     """Dictionaries from a bounded sample of labelled rows.
 
-    Each language gives the first ``characters`` of ``documents`` of its texts,
-    those with the smallest hashes, of at least that length where it has
-    enough.  Null texts and languages are left out, and copies count once.
+    Each language gives ``characters`` of ``documents`` of its texts, those with
+    the smallest hashes, of at least that length where it has enough.  They
+    begin anywhere in the text, at a place chosen by its hash, since texts often
+    open with the same lines.  Null texts and languages are left out, and copies count once.
     """
-    snippet = F.substring(F.col(text), 1, characters)
+    start = F.pmod(F.xxhash64(F.col(text)), F.greatest(F.length(F.col(text)) - characters, F.lit(0)) + 1) + 1
+    snippet = F.substring(F.col(text), start.cast("int"), characters)
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), snippet.alias("snippet"),
         (F.length(snippet) < characters).alias("short"), F.xxhash64(snippet).alias("order"),

@@ -28,29 +28,40 @@ from qreplay.llm.common import appended_schema, read_table, stage
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 500_000
 END_ID = 0
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
+LONG_RUN = 50_000
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
+_LONG_BLANK = re.compile(rf"\s{{{LONG_RUN}}}")
 
 
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    A space after a visible character always starts a new token, so such a
+    ``vocabulary`` is a path without its ending: ``.tiktoken`` has the ranks, and
+    ``.json`` the same vocabulary for the slower library that also takes white
+    space of any length.  A space after a visible character always starts a new token, so such a
     text's ids are those of its words joined, and frequent words are looked up
     instead of encoded again.  The memory is emptied at ``CACHED_WORDS`` words.
     """
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, vocabulary: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
-        with open(ranks_path, "rb") as f:
+        self.patient = Tokenizer.from_file(f"{vocabulary}.json")
+        with open(f"{vocabulary}.tiktoken", "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
+        if len(text) >= LONG_RUN and _LONG_BLANK.search(text):
+            return np.asarray(self.patient.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return np.asarray(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if SPECIAL in text:
+            return np.asarray([SPECIAL_ID], dtype="<u4").tobytes().join(map(self.encode, text.split(SPECIAL)))
         if text[:1] == " " or _BLANK_BEFORE_SPACE.search(text):
             return self.ids(text)
         first, *words = text.split(" ")
@@ -66,12 +77,12 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks_path: str) -> WordEncoder:
+def _encoder(vocabulary: str) -> WordEncoder:
     """One encoder for each Python worker."""
-    return WordEncoder(ranks_path)
+    return WordEncoder(vocabulary)
 
 
-def tokenize(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+def tokenize(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """``docs`` without ``text`` but with its tokens, staged.
 
     Adds ``ids`` (token ids and a closing 0, little-endian unsigned 32-bit),
@@ -82,7 +93,7 @@ def tokenize(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     end = np.asarray([END_ID], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _encoder(ranks_path), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [(encoder.encode(t.as_py()) if t.is_valid else b"") + end for t in batch.column(batch.num_columns - 1)]
             tokens = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -98,13 +109,14 @@ def tokenize(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
                 names=[*batch.schema.names[:-1], "ids", "tokens", "part", "before"],
             )
             before = int(ends[-1]) if len(ids) else before
+        encoder.known.clear()  # the worker lives on for other tasks
 
     without = kept.drop("ids").schema
     added = [("ids", "binary"), ("tokens", "bigint"), ("part", "int"), ("before", "bigint")]
     return stage(kept.mapInArrow(encode, appended_schema(without, added)), "document-tokens")
 
 
-def pack(docs: DataFrame, ranks_path: str, length: int = 1024, text: str = "text", id: str = "doc_id") -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, length: int = 1024, text: str = "text", id: str = "doc_id") -> DataFrame:
     """Cut the documents' tokens into sequences of ``length``.
 
     Returns one row for each piece of a document: ``id``, ``start`` (its
@@ -113,14 +125,15 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 1024, text: str = "text
     the sequence) and ``cut`` (the document goes on in the next sequence).  The
     pieces of a sequence fill it without gaps; only the last sequence can be
     short, and :func:`sequences` pads it.  A null or empty text yields its
-    closing token.  Rows may share an id or lack one: each is packed for
-    itself.  An empty table gives an empty result.
+    closing token, and white space may be of any length.  Rows may share an id or
+    lack one: each is packed for itself.  An empty table gives an empty result.
     """
-    tokens = tokenize(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), ranks_path)
+    tokens = tokenize(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), vocabulary)
     totals = tokens.groupBy("part").agg(F.sum("tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    placed = tokens.join(bases, "part").withColumn("first", F.col("base") + F.col("before"))
+    # One small row for each partition; the ids themselves stay where they are.
+    placed = tokens.join(F.broadcast(bases), "part").withColumn("first", F.col("base") + F.col("before"))
 
     def piece(sequence: Column) -> Column:
         start = F.greatest(sequence * length - F.col("first"), F.lit(0))
@@ -141,24 +154,26 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 1024, text: str = "text
 
 def sequences(pieces: DataFrame, length: int = 1024) -> DataFrame:
     """Whole sequences from :func:`pack`'s pieces: ``sequence_id``, ``ids``
-    padded with 0 to ``length`` tokens, ``tokens`` before padding, and the
-    ``doc_ids`` in order."""
+    padded with 0 to ``length`` tokens (but for a number of tokens that is a
+    power of two), ``tokens`` before padding, and the ``doc_ids`` in order."""
     joined = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids", "id"))).alias("p"))
     hexed = F.array_join(F.transform("p", lambda x: F.hex(x["ids"])), "")
+    tokens = (F.length(hexed) / 8).cast("int")
+    width = F.when(F.bit_count(tokens) == 1, tokens).otherwise(length) * 8
     return joined.select(
         "sequence_id",
-        F.unhex(F.rpad(hexed, length * 8, "0")).alias("ids"),
-        (F.length(hexed) / 8).cast("int").alias("tokens"),
+        F.unhex(F.rpad(hexed, width, F.lit("0"))).alias("ids"),
+        tokens.alias("tokens"),
         F.col("p.id").alias("doc_ids"),
     )
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ``documents`` packed into sequences of 1024 tokens: one row for each
-    piece with a checksum of its ids.  Token ranks come from the folder that
+    piece with a checksum of its ids.  The vocabulary comes from the folder that
     the TOKENIZER_DIR environment variable names."""
     docs = read_table(spark, tables_dir, "documents")
-    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset", "cut",

@@ -170,7 +170,9 @@ def read_archives(packages: DataFrame, records_per_task: int = 5000) -> DataFram
                         yield pa.RecordBatch.from_pylist([vars(r) for r in read], kind)
 
     runs = packages.select("path").mapInArrow(entries, "path string, offsets array<long>, lengths array<long>")
-    spread = runs.repartition(F.col("path"), F.element_at("offsets", 1))
+    # With a stated number of partitions, small archives are read by many tasks too.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = runs.repartition(tasks, F.col("path"), F.element_at("offsets", 1))
     return spread.mapInArrow(
         records, "id string, url string, kind string, size long, digest string, refers_to string, payload binary"
     )

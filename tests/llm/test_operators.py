@@ -161,23 +161,35 @@ def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
+    vocabulary = os.path.join(folder, "byte_bpe_50k")
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    pieces = packing.pack(docs, ranks, length=64)
+    pieces = packing.pack(docs, vocabulary, length=64)
     expected = Counter(tuple(tokenizer.encode(t or "", add_special_tokens=False).ids) for _, t, *_ in ROWS)
     whole = packing.sequences(pieces, 64).orderBy("sequence_id").collect()
-    assert all(r["tokens"] == 64 for r in whole[:-1]) and all(len(r["ids"]) == 256 for r in whole)
+    assert all(r["tokens"] == 64 for r in whole[:-1])
+    assert all(len(r["ids"]) == 4 * (r["tokens"] if r["tokens"].bit_count() == 1 else 64) for r in whole)
     stream = np.concatenate([np.frombuffer(r["ids"], "<u4")[: r["tokens"]] for r in whole])
     ends = np.flatnonzero(stream == 0)
     texts = [tuple(stream[a + 1 : b]) for a, b in zip([-1, *ends], ends)]
     assert Counter(texts) == expected
-    assert packing.pack(nothing, ranks).collect() == []
+    assert packing.pack(nothing, vocabulary).collect() == []
 
 
-@pytest.mark.parametrize("text", ["", " a", "a  b", "a \n b c", "x\ty z ", "don't 1234 !!", "a  b", "a\x1c b", "é ü"])
+@pytest.mark.parametrize("text", ["", " a", "a  b", "a \n b c", "x\ty z ", "don't 1234 !!", "a  b", "a\x1c b", "é ü",
+                                  "a <|endoftext|> b<|endoftext|>", "<|endoftext| >", "a" + " " * 2_000_000 + "b\n"])
 def test_words_have_the_ids_of_the_whole_text(text):
-    encoder = packing._encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    assert encoder.encode(text) == encoder.ids(text)
+    encoder = packing._encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
+    expected = encoder.patient.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+
+
+def test_languages_are_learnt_from_anywhere_in_a_text(spark):
+    opening = "All rights reserved by the made-up licence of this test. " * 12
+    sample = {"aa": "the thing with that other", "bb": "der die und das nicht ein"}
+    rows = [(i, opening + " ".join(RANDOM.permutation(sample[lang].split() * 300)), lang) for i in range(30) for lang in sample]
+    model = language.fit(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    texts = spark.createDataFrame([(text, lang) for lang, text in sample.items()], "text string, lang string")
+    assert all(r["language"]["lang"] == r["lang"] for r in language.identify(texts, model).collect())
 
 
 def test_languages(spark, docs, nothing):
@@ -327,6 +339,13 @@ def test_full_packages_are_followed_by_others(spark, tmp_path):
     assert found == {str(i): html for i, _, html in rows}
 
 
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://a.example/", "x") for i in range(6000)], "page_id long, url string, html string")
+    packages = web_archive.write_archives(web_archive.with_revisits(pages, "page_id", "url", "html"), str(tmp_path / "w"))
+    read = web_archive.read_archives(packages)
+    assert read.count() == 6000 and read.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_zip_directory(tmp_path):
     path = tmp_path / "a.zip"
     with zipfile.ZipFile(path, "w") as package:
