@@ -1,178 +1,91 @@
-"""A token model that mixes predictions from contexts of several lengths.
+"""Bit predictors over hashed contexts, mixed online.
 
-A token is predicted from the two tokens before it, from the one before it,
-from how frequent it is, and from its spelling.  The spelling is predicted byte
-by byte from up to six bytes before within the token, so new tokens have a
-probability too.  A context predicts what followed it in training texts, in the
-same shares.  Each longer context is blended into the shorter ones with a weight
-that depends on how often the context was seen.
-
-Sequences are counted under 56-bit hashes, and nothing limits how many there are.
+Every bit is predicted in several contexts at once.  Each context is hashed to a
+counter of the zeros and ones that followed it.  The predictions are mixed as
+log odds, with weights that a gate selects and that every block of bits refines.
+A last table corrects the mixed probability by what came of similar ones.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass
-
 import numpy as np
-import xxhash
-
-from qreplay.llm.bag_minhash import mix
-
-SPELLING = 7  # levels of 0 to 6 bytes before
-WORD, PAIR, TRIPLE = SPELLING, SPELLING + 1, SPELLING + 2
-LEVELS = SPELLING + 3
-GATES = 64
-START = np.uint64(0x9E3779B97F4A7C15)  # stands before each text
-ROUNDS = 6
-
-
-def _joined(sequence: np.ndarray, earlier: np.ndarray, level: int) -> np.ndarray:
-    """A hash of ``sequence`` with ``earlier`` before it; their order counts."""
-    return mix(sequence * np.uint64(0xD6E8FEB86659FD93) + mix(earlier + np.uint64(level + 1)))
-
-
-@dataclass
-class Sequences:
-    """The token and byte sequences of some texts.
-
-    ``at`` numbers the token at each place of the texts and ``first`` marks
-    where texts begin.  ``keys`` has the distinct sequences of each level in
-    order, and ``place`` where each token or byte of that level is in them.
-    """
-
-    tokens: list[bytes]
-    at: np.ndarray
-    first: np.ndarray
-    lengths: np.ndarray
-    keys: list[np.ndarray]
-    place: list[np.ndarray]
-
-    @classmethod
-    def of(cls, texts: Iterable[list[bytes]], end: bytes) -> Sequences:
-        """Those of texts that are lists of tokens and close with ``end``."""
-        numbers: defaultdict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        parts = [np.fromiter(map(numbers.__getitem__, text), np.int32, len(text)) for text in texts]
-        at, tokens = np.concatenate(parts), list(numbers)
-        first = np.zeros(len(at), bool)
-        first[np.cumsum([0, *map(len, parts[:-1])])] = True
-        spelled = [t if t == end else t + b" " for t in tokens]
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        found = cls(tokens, at, first, lengths, [], [])
-        for sequence in found._spellings(np.frombuffer(b"".join(spelled), np.uint8)):
-            found._add(sequence)
-        word = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-        found._add(word)
-        here = word[at]
-        before = np.where(first, START, np.roll(here, 1))
-        pair = _joined(here, before, PAIR)
-        found._add(pair)
-        found._add(_joined(pair, np.where(first, START, np.roll(before, 1)), TRIPLE))
-        return found
-
-    def _spellings(self, data: np.ndarray) -> Iterable[np.ndarray]:
-        """Each byte with 0, 1, ... bytes before it within its token."""
-        place = np.arange(len(data)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
-        codes = data.astype(np.uint64) + np.uint64(1)
-        sequence = mix(codes)
-        yield sequence
-        for back in range(1, SPELLING):
-            earlier = np.zeros(len(data), np.uint64)
-            earlier[back:] = codes[:-back]
-            sequence = _joined(sequence, np.where(place >= back, earlier, np.uint64(0)), back)
-            yield sequence
-
-    def _add(self, sequence: np.ndarray) -> None:
-        keys, place = np.unique(sequence >> np.uint64(8), return_inverse=True)
-        self.keys.append(keys)
-        self.place.append(place.astype(np.int32))
-
-    def counts(self, train: np.ndarray) -> list[np.ndarray]:
-        """How often each of ``keys`` stands where ``train`` holds."""
-        uses = np.bincount(self.at[train], minlength=len(self.tokens))
-        letters = np.repeat(uses, self.lengths)
-        weights = [*[letters] * SPELLING, uses, train, train]
-        return [np.bincount(p, w, len(k)).astype(np.int64) for k, p, w in zip(self.keys, self.place, weights, strict=True)]
-
-
-def _gate(context: np.ndarray) -> np.ndarray:
-    """0 for a context never seen, then one more for each doubling."""
-    return np.frexp(context)[1]
-
-
-def _shifted(counts: np.ndarray, first: np.ndarray, at_first: int) -> np.ndarray:
-    """How often the context of each place was seen: as often as the sequence
-    that ends just before it, since only the last token or byte has no next."""
-    return np.where(first, at_first, np.roll(counts, 1))
-
-
-@dataclass
-class Mixer:
-    """For each level and gate, how much of the predictions the longer context
-    explained and how many there were."""
-
-    explained: np.ndarray
-    total: np.ndarray
-
-    @classmethod
-    def new(cls) -> Mixer:
-        return cls(np.zeros((LEVELS, GATES)), np.zeros((LEVELS, GATES)))
-
-    def _blend(self, level: int, seen: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        weights = (self.explained[level] + 1) / (self.total[level] + 2)
-        weights[0] = 0
-        weight = weights[_gate(context)]
-        return weight * seen / np.maximum(context, 1) + (1 - weight) * shorter
-
-    def _learn(self, level: int, seen: np.ndarray, context: np.ndarray, shorter: np.ndarray, use: np.ndarray) -> None:
-        """Fit the weights of a level by expectation maximisation."""
-        use = use & (context > 0)
-        gate, share, shorter = _gate(context[use]), seen[use] / context[use], shorter[use]
-        total, explained = np.bincount(gate, minlength=GATES), np.zeros(GATES)
-        weights = np.full(GATES, 0.5)
-        for _ in range(ROUNDS):
-            longer = weights[gate] * share
-            explained = np.bincount(gate, longer / (longer + (1 - weights[gate]) * shorter), GATES)
-            weights = (explained + 1) / (total + 2)
-        self.explained[level], self.total[level] = explained, total
-
-    def probabilities(
-        self, found: Sequences, counts: list[np.ndarray], tokens: int, letters: int, texts: int, learn: np.ndarray | None = None
-    ) -> np.ndarray:
-        """The probability of the token at each place.
-
-        ``counts`` has the training count of each of ``found.keys``; ``tokens``,
-        ``letters`` and ``texts`` are the totals.  With ``learn``, the weights
-        are first fitted to the places where it holds.  What was counted there
-        is taken out, as weights must suit texts that were not counted: one
-        occurrence of a token, and all of them where its spelling is predicted.
-        """
-        out = int(learn is not None)
-        words = counts[WORD][found.place[WORD]]
-        starts = np.cumsum(found.lengths) - found.lengths
-        opens = np.zeros(int(found.lengths.sum()), bool)
-        opens[starts] = True
-        own = np.repeat(words, found.lengths) * out
-        known = np.repeat(words > 0, found.lengths)
-        chance, context = np.full(len(opens), 1 / 256), np.full(len(opens), letters)
-        for level in range(SPELLING):
-            seen = counts[level][found.place[level]]
-            evidence = np.maximum(seen - own, 0), np.maximum(context - own, 0)
-            if learn is not None:
-                self._learn(level, *evidence, chance, known)
-            chance = self._blend(level, *evidence, chance)
-            context = _shifted(seen, opens, tokens)
-        chance = np.exp(np.add.reduceat(np.log(chance), starts))[found.at]
-        chance = np.maximum(chance, 1e-300)  # of a token of hundreds of random bytes
-        context = np.full(len(chance), tokens)
-        for level in (WORD, PAIR, TRIPLE):
-            seen = words[found.at] if level == WORD else counts[level][found.place[level]]
-            evidence = np.maximum(seen - out, 0), np.maximum(context - out, 0)
-            if learn is not None:
-                self._learn(level, *evidence, chance, learn)
-            chance = self._blend(level, *evidence, chance)
-            context = _shifted(seen, found.first, texts)
-        return chance
+
+SLOT_BITS = 16
+SLOTS = 1 << SLOT_BITS
+STEPS = 32  # of the correction, between log odds of -8 and 8
+BLOCK = 1 << 17
+RATE = 0.02
+
+
+def squash(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -12, 12)))
+
+
+class BitMixer:
+    """A mixer of ``contexts`` predictors with ``gates`` sets of weights."""
+
+    def __init__(self, contexts: int, gates: int):
+        self.gates = gates
+        self.counts = np.zeros((contexts * SLOTS + gates * STEPS, 2), np.int64)
+        self.weights = np.full((gates, contexts), 1.5 / contexts, np.float32)
+        self.odds = np.zeros(contexts * SLOTS, np.float32)  # of each counter
+        self.seen = np.zeros(gates)
+        self.base = np.arange(contexts, dtype=np.int32) * SLOTS
+        self.corrections = contexts * SLOTS
+
+    def _mixed(self, slots: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Counters, log odds, mixed probability and its correction's counter."""
+        at = slots + self.base
+        odds = self.odds[at]
+        total = np.clip(np.einsum("ij,ij->i", odds, self.weights[gate]), -8, 8)
+        step = self.corrections + gate * STEPS + np.minimum((total + 8) * (STEPS / 16), STEPS - 1).astype(np.int64)
+        return at, odds, squash(total), step
+
+    def _refresh(self) -> None:
+        zeros, ones = self.counts[: self.corrections].T.astype(np.float32)
+        self.odds = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
+
+    def _corrected(self, chance: np.ndarray, step: np.ndarray) -> np.ndarray:
+        zeros, ones = self.counts[step].T
+        return (chance + (ones + 20 * chance) / (zeros + ones + 20)) / 2
+
+    def chances(self, slots: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """The probability of a one for each bit.  ``slots`` has a column for
+        each context."""
+        out = np.empty(len(slots))
+        for start in range(0, len(slots), BLOCK):
+            part = slice(start, start + BLOCK)
+            _, _, chance, step = self._mixed(slots[part], gate[part])
+            out[part] = self._corrected(chance, step)
+        return out
+
+    def learn(self, slots: np.ndarray, gate: np.ndarray, bits: np.ndarray) -> None:
+        """Predict bits block by block, and learn from each block's errors."""
+        for start in range(0, len(slots), BLOCK):
+            part = slice(start, start + BLOCK)
+            bit, gates = bits[part].astype(np.int64), gate[part]
+            at, odds, chance, step = self._mixed(slots[part], gates)
+            uses = np.bincount(gates, minlength=self.gates)
+            push = (bit - chance)[:, None] * odds
+            for context in range(odds.shape[1]):
+                pull = np.bincount(gates, push[:, context], self.gates)
+                self.weights[:, context] += RATE * pull / np.sqrt(uses + 1)
+            self.seen += uses
+            used = np.concatenate(((at * 2 + bit[:, None]).ravel(), step * 2 + bit))
+            self.counts += np.bincount(used, minlength=self.counts.size).reshape(-1, 2)
+            self._refresh()
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray]:
+        """All that was learnt as numbered pairs, which add up over mixers."""
+        weights = np.stack((self.weights * self.seen[:, None], np.broadcast_to(self.seen[:, None], self.weights.shape)), -1)
+        pairs = np.concatenate((self.counts, weights.reshape(-1, 2)))
+        used = np.flatnonzero(pairs.any(axis=1))
+        return used, pairs[used].astype(np.float64)
+
+    def load(self, index: np.ndarray, pairs: np.ndarray) -> None:
+        """Take over summed :meth:`parts`; weights become their mean."""
+        known = index < len(self.counts)
+        self.counts[index[known]] = pairs[known]
+        sums, uses = pairs[~known].T
+        self.weights.flat[index[~known] - len(self.counts)] = sums / uses
+        self._refresh()

@@ -1,9 +1,10 @@
 """Score texts with a language model learnt from the corpus.
 
-The texts are cut into chunks.  Each chunk lists its distinct sequences of words
-and of letters once.  Their counts over the whole corpus are added up in parts
-and handed back to the chunks that need them, so no task holds them all.  The
-weights between contexts are learnt from every training token.
+The texts are laid into chunks, one row each.  Every chunk lists its distinct
+words, pairs and triples of words once.  Their counts over the whole corpus are
+added up in parts and handed back to the chunks that need them, so no task holds
+them all.  The predictors that weigh this evidence learn in every chunk, and what
+they learnt is summed before any text is scored.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qreplay.llm import context_mixing as cm
 from qreplay.llm.common import id_hash_mod, read_table, stage
+from qreplay.llm.token_model import LEVELS, WORD, Sequences, TokenModel
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
 END = b"\n"  # closes a text; no word contains it
+LEARNT = "mixer int, number long, first double, second double"
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -49,27 +52,6 @@ def adapted_score(tokens: np.ndarray, cost: np.ndarray) -> float:
     return float(totals.max() + np.log10(np.mean(10.0 ** (totals - totals.max()))))
 
 
-def _chunks(docs: DataFrame, id: str, text: str, train: Column) -> DataFrame:
-    """Rows with the number of their ``chunk``.  The texts are compressed, as
-    they go through an exchange later."""
-    source = docs.select(F.col(id).alias("id"), train.alias("train"), F.col(text).alias("text"))
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = TaskContext.get().partitionId() << 32, 0
-        pack = zstandard.ZstdCompressor(write_checksum=False).compress
-        for batch in batches:
-            texts = batch.column(2).cast(pa.binary()).fill_null(b"").to_pylist()
-            ends = size + np.cumsum([len(t) for t in texts])
-            size = int(ends[-1]) if len(ends) else size
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(map(pack, texts), pa.binary()), pa.array(chunk + ends // CHUNK_BYTES, pa.int64())],
-                names=["id", "train", "text", "chunk"],
-            )
-
-    stored = source.withColumns({"text": F.lit(b""), "chunk": F.lit(0).cast("long")}).schema
-    return stage(source.mapInArrow(number, stored), "text-chunks")
-
-
 def _pack(values: np.ndarray) -> bytes:
     """Whole numbers, compressed byte by byte of their value."""
     planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
@@ -81,11 +63,57 @@ def _whole(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
-def _sequences(texts: list[bytes], train: list[bool]) -> tuple[cm.Sequences, np.ndarray]:
-    """The sequences of packed texts, and which places are for training."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    found = cm.Sequences.of((tokens_of(unpack(t)) for t in texts), END)
-    return found, np.asarray(train, bool)[np.cumsum(found.first) - 1]
+def _chunks(docs: DataFrame, id: str, text: str, train: Column) -> DataFrame:
+    """About ``CHUNK_BYTES`` of texts in each row: ``chunk`` (a number), ``ids``,
+    ``train``, and the compressed ``texts`` with their ``sizes``.  A row is never
+    split, so all that belongs to a chunk stays together."""
+    source = docs.select(F.col(id).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).cast("binary").alias("text"))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size, waiting = TaskContext.get().partitionId() << 32, 0, []
+
+        def row() -> pa.RecordBatch:
+            part = pa.Table.from_batches(waiting).combine_chunks()
+            texts = [t or b"" for t in part["text"].to_pylist()]
+            columns = {
+                "chunk": pa.array([number], pa.int64()), "texts": pa.array([zstandard.compress(b"".join(texts), 3)], pa.binary()),
+                "sizes": pa.array([list(map(len, texts))], pa.list_(pa.int64())),
+            }
+            for name in ("id", "train"):
+                values = part[name].combine_chunks()
+                columns[f"{name}s"] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            return pa.RecordBatch.from_pydict(columns)
+
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+            start = 0
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                stop = min(int(np.searchsorted(ends, before + CHUNK_BYTES - size)) + 1, batch.num_rows)
+                waiting.append(batch.slice(start, stop - start))
+                size += int(ends[stop - 1] - before)
+                start = stop
+                if size >= CHUNK_BYTES:
+                    yield row()
+                    number, size, waiting = number + 1, 0, []
+        if waiting:
+            yield row()
+
+    kind = dict(source.dtypes)["id"]
+    return stage(source.mapInArrow(fill, f"chunk long, texts binary, sizes array<long>, ids array<{kind}>, trains array<boolean>"), "text-chunks")
+
+
+def _sequences(row: dict) -> tuple[Sequences, np.ndarray]:
+    """The sequences of a chunk's texts, and which places are for training."""
+    data, ends = zstandard.decompress(row["texts"]), np.cumsum([0, *row["sizes"]])
+    found = Sequences.of([tokens_of(data[start:end]) for start, end in zip(ends, ends[1:])])
+    return found, np.asarray(row["trains"], bool)[np.cumsum(found.first) - 1]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
 
 
 def _counted(chunks: DataFrame) -> DataFrame:
@@ -96,20 +124,18 @@ def _counted(chunks: DataFrame) -> DataFrame:
     chunk gets the sums of what it listed, in the order of its list.  ``n`` and
     ``distinct`` add up to the totals of a level.
     """
-    parts = chunks.agg(F.count_distinct("chunk")).first()[0] // 2 + 1
+    parts = chunks.count() + 1
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, train, texts = None, [], []
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            found, trained = _sequences(texts, train)
+        for row in _rows(batches):
+            found, trained = _sequences(row)
             for level, (keys, counts) in enumerate(zip(found.keys, found.counts(trained), strict=True)):
                 part = ((keys >> np.uint64(24)) * np.uint64(parts)) >> np.uint64(32)
                 ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
                 spans = [(p, slice(*ends[p : p + 2])) for p in range(parts) if ends[p] < ends[p + 1]]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "chunk": pa.array([current] * len(spans), pa.int64()),
+                        "chunk": pa.array([row["chunk"]] * len(spans), pa.int64()),
                         "level": pa.array([level] * len(spans), pa.int32()),
                         "part": pa.array([p for p, _ in spans], pa.int32()),
                         "keys": pa.array([_pack(np.diff(keys[s], prepend=np.uint64(0))) for _, s in spans], pa.binary()),
@@ -117,17 +143,6 @@ def _counted(chunks: DataFrame) -> DataFrame:
                     }
                 )
 
-        for batch in batches:
-            for row_train, text, chunk in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if chunk != current:
-                    if texts:
-                        yield from rows()
-                    current, train, texts = chunk, [], []
-                train.append(row_train)
-                texts.append(text)
-        if texts:
-            yield from rows()
-
     def add(lists: pa.Table) -> pa.Table:
         keys = [np.cumsum(_whole(k), dtype=np.uint64) for k in lists["keys"].to_pylist()]
         ends = np.cumsum([len(k) for k in keys])[:-1]
@@ -143,19 +158,45 @@ def _counted(chunks: DataFrame) -> DataFrame:
             }
         )
 
-    sequences = chunks.select("train", "text", "chunk").mapInArrow(listed, "chunk long, level int, part int, keys binary, counts binary")
+    lists = chunks.select("chunk", "texts", "sizes", "trains").mapInArrow(
+        listed, "chunk long, level int, part int, keys binary, counts binary"
+    )
     schema = "chunk long, level int, part int, counts binary, n long, distinct long"
-    return stage(sequences.groupBy("level", "part").applyInArrow(add, schema), "sequence-counts")
+    return stage(lists.groupBy("level", "part").applyInArrow(add, schema), "sequence-counts")
 
 
-def _counts_of(counted: pa.Table) -> list[np.ndarray]:
+def _counts_of(row: dict) -> list[np.ndarray]:
     """A chunk's counts for each level, in the order of its sequences."""
-    levels: list[list[np.ndarray]] = [[] for _ in range(cm.LEVELS)]
-    for row in counted.sort_by([("level", "ascending"), ("part", "ascending")]).to_pylist():
-        levels[row["level"]].append(_whole(row["counts"]).astype(np.int64))
+    levels: list[list[np.ndarray]] = [[] for _ in range(LEVELS)]
+    for found in sorted(row["counted"], key=lambda c: (c["level"], c["part"])):
+        levels[found["level"]].append(_whole(found["counts"]).astype(np.int64))
     return [np.concatenate(level) for level in levels]
 
 
+def _learnt(counted: DataFrame, total: int, documents: int) -> TokenModel:
+    """The predictors after all training texts.  What they learn has a fixed
+    size, about 20 MB; only the counts of words grow with the corpus."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = TokenModel()
+        for row in _rows(batches):
+            texts, trained = _sequences(row)
+            model.learn(texts, _counts_of(row), total, documents, trained)
+        for mixer, part in enumerate((model.found, model.letters)):
+            numbers, pairs = part.parts()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(numbers), mixer, np.int32)), pa.array(numbers), *map(pa.array, pairs.T.copy())],
+                names=["mixer", "number", "first", "second"],
+            )
+
+    sums = counted.drop("ids").mapInArrow(learn, LEARNT).groupBy("mixer", "number").agg(F.sum("first").alias("first"), F.sum("second").alias("second"))
+    found, model = sums.toArrow(), TokenModel()
+    for mixer, part in enumerate((model.found, model.letters)):
+        rows = found.filter(pc.equal(found["mixer"], mixer))
+        part.load(rows["number"].to_numpy(), np.stack((rows["first"].to_numpy(), rows["second"].to_numpy()), 1))
+    return model
+
+
 def score_texts(docs: DataFrame, train: Column, text: str = "text", id: str = "doc_id") -> DataFrame:
     """Log-probabilities of all texts under models of the rows where ``train``
     holds.
@@ -166,53 +207,43 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", id: str = "d
     added; ``score``, the same from the mixing model, which predicts each token
     from those before it and adapts to the text; and ``bits_per_byte`` of
     ``score``.  Null texts count as empty: one end mark.  Without training rows
-    nothing is known and the mixing model gives every byte the same chance.
+    nothing is known and the mixing model gives every byte the same chance.  An
+    empty table gives an empty result.
     """
     chunks = _chunks(docs, id, text, train)
-    counted = _counted(chunks)
-    totals = {r["level"]: r for r in counted.groupBy("level").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).collect()}
-    total, distinct = (totals[cm.WORD][name] if totals else 0 for name in ("n", "distinct"))
-    letters = totals[0]["n"] if totals else 0
-    texts_trained = chunks.where("train").count()
-    by_chunk = counted.select("chunk", "level", "part", "counts").groupBy("chunk")
-
-    def learn(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        found, trained = _sequences(texts["text"].to_pylist(), texts["train"].to_pylist())
-        mixer = cm.Mixer.new()
-        mixer.probabilities(found, _counts_of(counts), total, letters, texts_trained, learn=trained)
-        level, gate = np.indices(mixer.total.shape, np.int32)
-        return pa.table({"level": level.ravel(), "gate": gate.ravel(), "explained": mixer.explained.ravel(), "total": mixer.total.ravel()})
-
-    learnt = chunks.select("chunk", "train", "text").groupBy("chunk").cogroup(by_chunk).applyInArrow(learn, "level int, gate int, explained double, total double")
-    mixer = cm.Mixer.new()
-    for row in learnt.groupBy("level", "gate").agg(F.sum("explained").alias("explained"), F.sum("total").alias("total")).collect():
-        mixer.explained[row["level"], row["gate"]], mixer.total[row["level"], row["gate"]] = row["explained"], row["total"]
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        found, _ = _sequences(texts["text"].to_pylist(), texts["train"].to_pylist())
-        sums = _counts_of(counts)
-        known = sums[cm.WORD][found.place[cm.WORD]]
-        base = np.log10((known + 0.1) / (total + 0.1 * (distinct + 1)))
-        cost = np.log10(mixer.probabilities(found, sums, total, letters, texts_trained))
-        sizes = np.fromiter(map(len, found.tokens), np.int64, len(found.tokens))
-        rows = np.empty((texts.num_rows, 5))
-        ends = [*np.flatnonzero(found.first), len(found.at)]
-        for i, (start, end) in enumerate(zip(ends, ends[1:])):
-            at = found.at[start:end]
-            rows[i, :4] = len(at), np.count_nonzero(known[at]), base[at].sum(), adapted_score(at, cost[start:end])
-            rows[i, 4] = -rows[i, 3] / np.log10(2) / (sizes[at].sum() + len(at) - 1)
-        return pa.table(
-            {
-                "id": texts["id"], "train": texts["train"],
-                "n_tokens": rows[:, 0].astype(np.int64), "n_known": rows[:, 1].astype(np.int64),
-                "train_tokens": np.full(len(rows), total, np.int64),
-                "base_score": rows[:, 2], "score": rows[:, 3], "bits_per_byte": rows[:, 4],
-            }
-        )
-
+    counts = _counted(chunks)
+    totals = counts.where(F.col("level") == WORD).agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).first()
+    total, distinct = totals["n"] or 0, totals["distinct"] or 0
+    documents = chunks.agg(F.sum(F.size(F.filter("trains", lambda t: t)))).first()[0] or 0
+    by_chunk = counts.groupBy("chunk").agg(F.collect_list(F.struct("level", "part", "counts")).alias("counted"))
+    counted = stage(chunks.join(by_chunk, "chunk"), "counted-chunks")
+    model = docs.sparkSession.sparkContext.broadcast(_learnt(counted, total, documents))
     kind = docs.select(F.col(id).alias("id")).dtypes[0][1]
     schema = f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return chunks.groupBy("chunk").cogroup(by_chunk).applyInArrow(score, schema)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, row in enumerate(_rows([batch.drop_columns(["ids"])])):
+                texts, trained = _sequences(row)
+                sums = _counts_of(row)
+                known = sums[WORD][texts.place[WORD]]
+                base = np.log10((known + 0.1) / (total + 0.1 * (distinct + 1)))
+                cost = model.value.costs(texts, sums, total, documents)
+                sizes = np.fromiter(map(len, texts.tokens), np.int64, len(texts.tokens))
+                starts = np.flatnonzero(texts.first)
+                scores = [adapted_score(*pair) for pair in zip(np.split(texts.at, starts[1:]), np.split(cost, starts[1:]))]
+                tokens = np.diff(starts, append=len(cost))
+                letters = np.add.reduceat(sizes[texts.at], starts) + tokens - 1
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "id": batch["ids"][i].values, "train": batch["trains"][i].values, "n_tokens": tokens,
+                        "n_known": np.add.reduceat(known > 0, starts, dtype=np.int64), "train_tokens": np.full(len(tokens), total, np.int64),
+                        "base_score": np.add.reduceat(base, starts), "score": np.array(scores),
+                        "bits_per_byte": -np.array(scores) / np.log10(2) / letters,
+                    }
+                )
+
+    return counted.mapInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from qreplay.llm import (
     context_mixing, decontamination, exact_dedup, language, lm_scoring, near_dedup,
-    packing, personal_data, quality, url_filter, web_archive, zip_directory,
+    packing, personal_data, quality, token_model, url_filter, web_archive, zip_directory,
 )
 from qreplay.llm.bag_minhash import signatures
 from qreplay.llm.fm_index import FMIndex
@@ -206,39 +206,49 @@ def test_languages(spark, docs, nothing):
     assert language.identify(nothing, language.fit(nothing)).collect() == []
 
 
-def trained(texts, others=()):
-    """Chances of all tokens of ``texts`` and then ``others``, learnt from ``texts``."""
-    end = lm_scoring.END
-    found = context_mixing.Sequences.of([[*t.encode().split(), end] for t in (*texts, *others)], end)
+def trained(texts, others):
+    """Probabilities of each token of ``others``, learnt from ``texts``."""
+    found = token_model.Sequences.of([lm_scoring.tokens_of(t.encode()) for t in (*texts, *others)])
     train = np.cumsum(found.first) <= len(texts)
-    counts = found.counts(train)
-    totals = counts[context_mixing.WORD].sum(), counts[0].sum(), len(texts)
-    mixer = context_mixing.Mixer.new()
-    mixer.probabilities(found, counts, *totals, learn=train)
-    return np.split(mixer.probabilities(found, counts, *totals), np.flatnonzero(found.first)[1:])
+    facts = found.counts(train), int(train.sum()), len(texts)
+    model = token_model.TokenModel()
+    model.learn(found, *facts, train)
+    return np.split(10 ** model.costs(found, *facts), np.flatnonzero(found.first)[1:])[len(texts) :]
 
 
 def test_spelling_probabilities_sum_to_one():
-    mixer = context_mixing.Mixer.new()
-    mixer.total[context_mixing.WORD :] = 1e12  # spelling alone decides
-    total = 0
-    for i in range(256):
-        byte = bytes([i])  # as the end mark, it is spelled without a space
-        found = context_mixing.Sequences.of([[b"ab"] * 5, [b"ac"] * 2, [byte]], byte)
-        counts = found.counts(np.arange(8) < 7)
-        total += mixer.probabilities(found, counts, 7, 21, 2)[-1]
-    assert abs(total - 1) < 1e-3
-
-
-def test_token_probabilities_sum_to_one():
-    # Of all texts "a b ?", what follows is one of these bytes, the end mark, or a longer word.
-    texts = ["a b c", "a b d", "b a c", "", "a b"]
-    letters = [chr(i) for i in range(33, 127)]
-    chances = trained(texts, [f"a b {c}" for c in letters] + ["a b"])[len(texts) :]
-    total = sum(c[2] for c in chances)
-    assert 0.9 < total <= 1 + 1e-9
-    opening = trained(texts, [*letters, ""])[len(texts) :]
-    assert 0.9 < sum(c[0] for c in opening) <= 1 + 1e-9
+    letters = context_mixing.BitMixer(1, 8)
+    gate = np.tile(np.arange(8), 256)
+    bits = (np.arange(256)[:, None] >> (7 - np.arange(8)) & 1).ravel() == 1
+    node = (1 << np.arange(8) | np.arange(256)[:, None] >> (8 - np.arange(8))).reshape(-1, 1)
+    letters.learn(np.repeat(node[:800], 3, 0), np.repeat(gate[:800], 3), np.repeat(bits[:800], 3))
+    chance = letters.chances(node, gate)
+    assert abs(np.where(bits, chance, 1 - chance).reshape(256, 8).prod(1).sum() - 1) < 1e-9
+
+
+def test_token_probabilities_sum_to_one_at_most():
+    # Of all texts "a b ?", what follows is one of these letters, the end mark, or another word.
+    texts = ["a b c", "a b d", "b a c", "", "a b"] * 3
+    letters = [chr(i) for i in range(33, 127) if not chr(i).isupper()]
+    assert 0.3 < sum(c[2] for c in trained(texts, [*(f"a b {c}" for c in letters), "a b"])) <= 1 + 1e-9
+    assert 0.3 < sum(c[0] for c in trained(texts, [*letters, ""])) <= 1 + 1e-9
+
+
+def test_mixed_bits_beat_each_context():
+    chosen = np.random.default_rng(7)
+    slots = chosen.integers(0, 50, (200_000, 2)).astype(np.int32)
+    odds = chosen.normal(0, 2, (2, 50))
+    chance = context_mixing.squash(odds[0][slots[:, 0]] + odds[1][slots[:, 1]])
+    bits = chosen.random(len(slots)) < chance
+    loss = lambda p: -np.log(np.where(bits, p, 1 - p))[100_000:].mean()
+    found = {}
+    for columns in ([0], [1], [0, 1]):
+        mixer = context_mixing.BitMixer(len(columns), 1)
+        mixer.learn(slots[:100_000, columns], np.zeros(100_000, int), bits[:100_000])
+        copy = context_mixing.BitMixer(len(columns), 1)
+        copy.load(*mixer.parts())
+        found[len(columns), columns[0]] = loss(copy.chances(slots[:, columns], np.zeros(len(slots), int)))
+    assert found[2, 0] < min(found[1, 0], found[1, 1]) - 0.05
 
 
 def test_fluent_text_scores_better_than_the_same_words_scrambled(spark):
@@ -251,23 +261,38 @@ def test_fluent_text_scores_better_than_the_same_words_scrambled(spark):
     assert score[100] > score[101] + 10
 
 
-def test_sequences_are_counted_exactly_over_all_chunks(spark):
+def test_sequences_are_counted_exactly_over_all_chunks(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 50_000)
     rows = [(i, words(400, i, 100_000)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(5)
     chunks = lm_scoring._chunks(docs, "doc_id", "text", F.lit(True))
+    assert chunks.count() > 20
     counted = lm_scoring._counted(chunks).groupBy("level").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct"))
     found = {r["level"]: (r["n"], r["distinct"]) for r in counted.collect()}
     texts = [[b"", b"", *lm_scoring.tokens_of(t.encode())] for _, t in rows]
-    for level, back in ((context_mixing.WORD, 0), (context_mixing.PAIR, 1), (context_mixing.TRIPLE, 2)):
-        expected = Counter(tuple(t[i - back : i + 1]) for t in texts for i in range(2, len(t)))
+    for level in range(3):
+        expected = Counter(tuple(t[i - level : i + 1]) for t in texts for i in range(2, len(t)))
         assert found[level] == (expected.total(), len(expected))
-    spelled = Counter(w if w == lm_scoring.END else w + b" " for t in texts for w in t[2:])
-    grams = Counter()
-    for word, n in spelled.items():
-        padded = [None] * 6 + list(word)
-        for i in range(6, len(padded)):
-            grams[tuple(padded[i - 6 : i + 1])] += n
-    assert found[6] == (grams.total(), len(grams))
+
+
+def test_scores_do_not_depend_on_how_stored_chunks_are_split(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 5_000)
+    docs = spark.createDataFrame([(i, words(200, i)) for i in range(60)], "doc_id int, text string").coalesce(1)
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    scores = []
+    for split in (False, True):
+        if split:
+            settings.set("parquet.block.size", "1000")
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        try:
+            rows = lm_scoring.score_texts(docs, F.col("doc_id") % 5 != 0).collect()
+        finally:
+            settings.unset("parquet.block.size")
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        scores.append({r["id"]: (r["base_score"], r["n_known"], r["score"]) for r in rows})
+    assert scores[0].keys() == scores[1].keys() == set(range(60))
+    for i, (base, known, score) in scores[0].items():
+        assert scores[1][i] == (pytest.approx(base), known, pytest.approx(score, rel=0.02))
 
 
 def test_scores(docs, nothing):
