@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qreplay.llm.common import id_hash_mod, read_table, stage
-from qreplay.llm.token_model import LEVELS, WORD, Sequences, TokenModel
+from qreplay.llm.token_model import LEVELS, WORD, Sequences, TokenModel, numbered
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 END = b"\n"  # closes a text; no word contains it
 LEARNT = "mixer int, number long, first double, second double"
 
@@ -53,20 +53,25 @@ def adapted_score(tokens: np.ndarray, cost: np.ndarray) -> float:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed byte by byte of their value."""
-    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
-    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(planes).tobytes())
+    """Whole numbers, compressed byte by byte of their value, after the number
+    of bytes that the largest needs."""
+    width = max(int(values.max(initial=0)).bit_length() + 7 >> 3, 1)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
 def _whole(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : packed[0]] = planes.T
+    return values.view("<u8").ravel()
 
 
 def _chunks(docs: DataFrame, id: str, text: str, train: Column) -> DataFrame:
     """About ``CHUNK_BYTES`` of texts in each row: ``chunk`` (a number), ``ids``,
-    ``train``, and the compressed ``texts`` with their ``sizes``.  A row is never
-    split, so all that belongs to a chunk stays together."""
+    ``trains``, the ``sizes`` of the texts in tokens, and the compressed ``tokens``
+    with the number of the one ``at`` each place.  A row is never split, so all
+    that belongs to a chunk stays together."""
     source = docs.select(F.col(id).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).cast("binary").alias("text"))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,10 +79,10 @@ def _chunks(docs: DataFrame, id: str, text: str, train: Column) -> DataFrame:
 
         def row() -> pa.RecordBatch:
             part = pa.Table.from_batches(waiting).combine_chunks()
-            texts = [t or b"" for t in part["text"].to_pylist()]
+            tokens, at, sizes = numbered(map(tokens_of, part["text"].to_pylist()))
             columns = {
-                "chunk": pa.array([number], pa.int64()), "texts": pa.array([zstandard.compress(b"".join(texts), 3)], pa.binary()),
-                "sizes": pa.array([list(map(len, texts))], pa.list_(pa.int64())),
+                "chunk": pa.array([number], pa.int64()), "tokens": pa.array([zstandard.compress(b" ".join(tokens))], pa.binary()),
+                "at": pa.array([_pack(at)], pa.binary()), "sizes": pa.array([sizes], pa.list_(pa.int64())),
             }
             for name in ("id", "train"):
                 values = part[name].combine_chunks()
@@ -100,14 +105,20 @@ def _chunks(docs: DataFrame, id: str, text: str, train: Column) -> DataFrame:
             yield row()
 
     kind = dict(source.dtypes)["id"]
-    return stage(source.mapInArrow(fill, f"chunk long, texts binary, sizes array<long>, ids array<{kind}>, trains array<boolean>"), "text-chunks")
+    return stage(source.mapInArrow(fill, f"chunk long, tokens binary, at binary, sizes array<long>, ids array<{kind}>, trains array<boolean>"), "text-chunks")
 
 
-def _sequences(row: dict) -> tuple[Sequences, np.ndarray]:
+def _sequences(row: dict, bits: int) -> tuple[Sequences, np.ndarray]:
     """The sequences of a chunk's texts, and which places are for training."""
-    data, ends = zstandard.decompress(row["texts"]), np.cumsum([0, *row["sizes"]])
-    found = Sequences.of([tokens_of(data[start:end]) for start, end in zip(ends, ends[1:])])
-    return found, np.asarray(row["trains"], bool)[np.cumsum(found.first) - 1]
+    tokens = zstandard.decompress(row["tokens"]).split(b" ")
+    found = Sequences.numbered(tokens, _whole(row["at"]).astype(np.int32), np.asarray(row["sizes"]), bits)
+    return found, np.repeat(np.asarray(row["trains"], bool), row["sizes"])
+
+
+def hash_bits(chunks: int) -> int:
+    """Bits for the hashes of pairs and triples.  They grow with the corpus, so
+    that at any size about one unseen sequence in 4,000 is taken for a seen one."""
+    return min(33 + chunks.bit_length(), 56)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -116,7 +127,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
 
 
-def _counted(chunks: DataFrame) -> DataFrame:
+def _counted(chunks: DataFrame, number: int) -> DataFrame:
     """For each chunk, how often training texts have each of its sequences.
 
     A chunk lists its distinct sequences, split by ``level`` and by ranges of
@@ -124,13 +135,13 @@ def _counted(chunks: DataFrame) -> DataFrame:
     chunk gets the sums of what it listed, in the order of its list.  ``n`` and
     ``distinct`` add up to the totals of a level.
     """
-    parts = chunks.count() + 1
+    parts, bits = number + 1, hash_bits(number)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            found, trained = _sequences(row)
+            found, trained = _sequences(row, bits)
             for level, (keys, counts) in enumerate(zip(found.keys, found.counts(trained), strict=True)):
-                part = ((keys >> np.uint64(24)) * np.uint64(parts)) >> np.uint64(32)
+                part = ((keys >> np.uint64(found.bits[level] - 32)) * np.uint64(parts)) >> np.uint64(32)
                 ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
                 spans = [(p, slice(*ends[p : p + 2])) for p in range(parts) if ends[p] < ends[p + 1]]
                 yield pa.RecordBatch.from_pydict(
@@ -158,7 +169,7 @@ def _counted(chunks: DataFrame) -> DataFrame:
             }
         )
 
-    lists = chunks.select("chunk", "texts", "sizes", "trains").mapInArrow(
+    lists = chunks.drop("ids").mapInArrow(
         listed, "chunk long, level int, part int, keys binary, counts binary"
     )
     schema = "chunk long, level int, part int, counts binary, n long, distinct long"
@@ -173,14 +184,14 @@ def _counts_of(row: dict) -> list[np.ndarray]:
     return [np.concatenate(level) for level in levels]
 
 
-def _learnt(counted: DataFrame, total: int, documents: int) -> TokenModel:
+def _learnt(counted: DataFrame, bits: int, total: int, documents: int) -> TokenModel:
     """The predictors after all training texts.  What they learn has a fixed
     size, about 20 MB; only the counts of words grow with the corpus."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = TokenModel()
         for row in _rows(batches):
-            texts, trained = _sequences(row)
+            texts, trained = _sequences(row, bits)
             model.learn(texts, _counts_of(row), total, documents, trained)
         for mixer, part in enumerate((model.found, model.letters)):
             numbers, pairs = part.parts()
@@ -211,20 +222,21 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", id: str = "d
     empty table gives an empty result.
     """
     chunks = _chunks(docs, id, text, train)
-    counts = _counted(chunks)
+    number = chunks.count()
+    counts, bits = _counted(chunks, number), hash_bits(number)
     totals = counts.where(F.col("level") == WORD).agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).first()
     total, distinct = totals["n"] or 0, totals["distinct"] or 0
     documents = chunks.agg(F.sum(F.size(F.filter("trains", lambda t: t)))).first()[0] or 0
     by_chunk = counts.groupBy("chunk").agg(F.collect_list(F.struct("level", "part", "counts")).alias("counted"))
     counted = stage(chunks.join(by_chunk, "chunk"), "counted-chunks")
-    model = docs.sparkSession.sparkContext.broadcast(_learnt(counted, total, documents))
+    model = docs.sparkSession.sparkContext.broadcast(_learnt(counted, bits, total, documents))
     kind = docs.select(F.col(id).alias("id")).dtypes[0][1]
     schema = f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, row in enumerate(_rows([batch.drop_columns(["ids"])])):
-                texts, trained = _sequences(row)
+                texts, _ = _sequences(row, bits)
                 sums = _counts_of(row)
                 known = sums[WORD][texts.place[WORD]]
                 base = np.log10((known + 0.1) / (total + 0.1 * (distinct + 1)))

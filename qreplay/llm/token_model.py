@@ -30,36 +30,58 @@ def _joined(sequence: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     return mix(sequence * np.uint64(0xD6E8FEB86659FD93) + mix(earlier + np.uint64(1)))
 
 
+def numbered(texts: Iterable[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct tokens, the number of the token at each place, and the texts' sizes."""
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    parts = [np.fromiter(map(numbers.__getitem__, text), np.int32, len(text)) for text in texts]
+    return list(numbers), np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and which of them stands at each place."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], place
+
+
 @dataclass
 class Sequences:
     """The words, pairs and triples of some texts.
 
     ``at`` numbers the token at each place, and ``first`` marks where texts
-    begin.  ``keys`` has each level's distinct sequences in order, as 56-bit
-    hashes, and ``place`` which of them ends at each place.
+    begin.  ``keys`` has each level's distinct sequences in order, as hashes of
+    so many ``bits``, and ``place`` which of them ends at each place.
     """
 
     tokens: list[bytes]
     at: np.ndarray
     first: np.ndarray
+    bits: tuple[int, int, int]
     keys: list[np.ndarray]
     place: list[np.ndarray]
 
     @classmethod
-    def of(cls, texts: Iterable[list[bytes]]) -> Sequences:
-        numbers: defaultdict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        parts = [np.fromiter(map(numbers.__getitem__, text), np.int32, len(text)) for text in texts]
-        at = np.concatenate(parts)
+    def of(cls, texts: Iterable[list[bytes]], bits: int = 56) -> Sequences:
+        return cls.numbered(*numbered(texts), bits)
+
+    @classmethod
+    def numbered(cls, tokens: list[bytes], at: np.ndarray, sizes: np.ndarray, bits: int = 56) -> Sequences:
+        """Those of texts with ``sizes`` tokens each, given by their numbers in
+        ``tokens``.  Words have 56 bits, pairs and triples ``bits``."""
         first = np.zeros(len(at), bool)
-        first[np.cumsum([0, *map(len, parts[:-1])])] = True
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        first[np.cumsum(sizes) - sizes] = True
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
         here = words[at]
         before = np.where(first, START, np.roll(here, 1))
         pair = _joined(here, before)
-        found = cls(list(numbers), at, first, [], [])
-        for sequence in (words, pair, _joined(pair, np.where(first, START, np.roll(before, 1)))):
-            keys, place = np.unique(sequence >> np.uint64(8), return_inverse=True)
+        triple = _joined(pair, np.where(first, START, np.roll(before, 1)))
+        found = cls(tokens, at, first, (56, bits, bits), [], [])
+        for sequence, size in zip((words, pair, triple), found.bits):
+            keys, place = _distinct(sequence >> np.uint64(64 - size))
             found.keys.append(keys)
             found.place.append(place[at] if sequence is words else place)
         return found
@@ -84,7 +106,7 @@ def _magnitude(counts: np.ndarray) -> np.ndarray:
 
 class TokenModel:
     def __init__(self) -> None:
-        self.found, self.letters = BitMixer(5, LEVELS * 16), BitMixer(4, 32)
+        self.found, self.letters = BitMixer(4, LEVELS * 16), BitMixer(3, 32)
 
     def _searches(
         self, texts: Sequences, counts: list[np.ndarray], total: int, documents: int, own: int, use: np.ndarray
@@ -105,7 +127,7 @@ class TokenModel:
         share = np.zeros(len(level))
         for i in range(LEVELS):
             here = level == i + 1
-            share[here] = np.log(seen[i][here] / context[i][here])
+            share[here] = np.log(seen[i][here] / np.maximum(context[i], seen[i])[here])
         last = np.where(texts.first, 4, np.roll(level, 1))
         second = np.where(texts.first, 4, np.roll(last, 1))
         before = np.where(texts.first, -1, np.roll(texts.place[WORD], 1))
@@ -120,7 +142,7 @@ class TokenModel:
                 size, shorter = _magnitude(context[i][at]), _magnitude(context[max(i - 1, 0)][at])
                 slots = (
                     _slots(i, size, shorter), _slots(i, size, last[at], second[at]), _slots(i, word[at]),
-                    _slots(i, size, rate[at], np.minimum(place[at], 15)), _slots(i, word[at], last[at]),
+                    _slots(i, size, rate[at], np.minimum(place[at], 15)),
                 )
                 yield at, np.stack(slots, 1), i * 16 + size, level[at] == i + 1
 
@@ -138,7 +160,8 @@ class TokenModel:
             letters = np.zeros(len(data), np.uint64)
             letters[back:] = data[:-back]
             before = before << np.uint64(8) | np.where(place >= back, letters, np.uint64(0))
-            history.append(before)
+            if back != 3:
+                history.append(before)
         for start in range(0, len(data), BYTES_AT_ONCE):
             part = slice(start, start + BYTES_AT_ONCE)
             letters = data[part].astype(np.int64)[:, None]

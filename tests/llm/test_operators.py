@@ -267,7 +267,7 @@ def test_sequences_are_counted_exactly_over_all_chunks(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(5)
     chunks = lm_scoring._chunks(docs, "doc_id", "text", F.lit(True))
     assert chunks.count() > 20
-    counted = lm_scoring._counted(chunks).groupBy("level").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct"))
+    counted = lm_scoring._counted(chunks, chunks.count()).groupBy("level").agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct"))
     found = {r["level"]: (r["n"], r["distinct"]) for r in counted.collect()}
     texts = [[b"", b"", *lm_scoring.tokens_of(t.encode())] for _, t in rows]
     for level in range(3):
