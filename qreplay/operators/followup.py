@@ -114,7 +114,7 @@ def run_completeness(
         "run_timestamp",
         F.substring_index("log_file_name", "/", -1).alias("log_name"), "replay_database",
         F.coalesce(F.col("mode") == "session", F.lit(False)).alias("by_session"),
-        F.coalesce(F.lower(F.trim("run_explain")).isin("true", "yes", "on", "1"), F.lit(False)).alias("explain"),
+        F.coalesce(F.lower("run_explain").isin("true", "yes", "on", "1"), F.lit(False)).alias("explain"),
     )
     # '*' and '?' are the wildcards of log names.
     like = F.translate(F.regexp_replace("log_name", r"([%_\\])", r"\\$1"), "*?", "%_")

@@ -411,7 +411,9 @@ def replay_resume(spark, d, results_path: str | None = None):
     ``results_path`` is the results table of the interrupted run, which gets the
     other outcomes too.  Without it the run is one of the stored results, and
     its further outcomes go to a table of their own."""
-    recorded = spark.read.parquet(results_path) if results_path else _results(spark, d)
+    from qreplay.plans.replay import recorded_outcomes
+
+    recorded = recorded_outcomes(spark, results_path) if results_path else _results(spark, d)
     runs = table(spark, d, "replay_runs").join(recorded.select("run_timestamp").distinct(), "run_timestamp", "left_semi")
     return _run_replay(spark, d, runs.orderBy(F.col("run_timestamp").desc()).first(), results_path, recorded)
 

@@ -22,11 +22,11 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qreplay.operators.ordinal import asc, rank_within
-from qreplay.schemas import RESULT_COLUMNS
+from qreplay.schemas import RECORDED_SCHEMA, RESULT_COLUMNS
 from qreplay.tables import work_dir
 
 # This module's functions run inside Python tasks; ship them with the task so
@@ -213,17 +213,23 @@ def replay_recording(
         outcomes = replay(planned.where(F.col("step") == step), connect, settings, lanes, run_timestamp)
         number_results(outcomes, first_sequence).write.mode("append").parquet(results_path)
         first_sequence += outcomes.count()
-    return spark.read.parquet(results_path).where(F.col("run_timestamp") == F.lit(run_timestamp))
+    return recorded_outcomes(spark, results_path).where(F.col("run_timestamp") == F.lit(run_timestamp))
+
+
+def recorded_outcomes(spark: SparkSession, results_path: str) -> DataFrame:
+    """The results table that replays write.  Its columns are fixed, because
+    files from other sources can lack a statement's lane and position."""
+    return spark.read.schema(RECORDED_SCHEMA).parquet(results_path)
 
 
 def remaining_after(prepared: DataFrame, recorded: DataFrame) -> DataFrame:
     """Workload rows from each lane's first statement without an outcome on.
 
-    Where ``recorded`` has the columns lane and position, they say how far each
-    lane came.  Otherwise outcomes are counted: a lane's k-th copy of a statement
+    Where all of ``recorded`` has a lane and position, they say how far each lane
+    came.  Otherwise outcomes are counted: a lane's k-th copy of a statement
     has surely run only if the recorded copies suffice for it and for all copies
     in other lanes.  So a statement may run twice, but none is left out."""
-    if {"lane", "position"} <= set(recorded.columns):
+    if {"lane", "position"} <= set(recorded.columns) and recorded.where("lane IS NULL OR position IS NULL").isEmpty():
         reached = recorded.groupBy("lane").agg(F.max("position").alias("_last"))
         rest = prepared.join(F.broadcast(reached), "lane", "left")
         return rest.where(F.col("_last").isNull() | (F.col("position") > F.col("_last"))).drop("_last")

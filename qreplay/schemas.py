@@ -48,6 +48,13 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("timestamp_end", T.TimestampNTZType(), True),
 ])
 
+# A results table that a replay writes also says where each statement stood.
+RECORDED_SCHEMA = T.StructType([
+    *RESULT_SCHEMA.fields,
+    T.StructField("lane", T.IntegerType(), True),
+    T.StructField("position", T.LongType(), True),
+])
+
 RESULT_COLUMNS = [f.name for f in RESULT_SCHEMA.fields]
 
 # Prefix of an event_detail that carries bind values.

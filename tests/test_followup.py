@@ -75,7 +75,7 @@ def test_plan_changes_ignore_estimates(spark):
 
 def test_run_completeness_pairs_copies_once(spark):
     runs = spark.createDataFrame(
-        [(DAY[0], "/logs/day_?.csv", "db", "session", "yes"), (DAY[1], "day_1.csv", "db", "Session", "false"), (DAY[2], "day%.csv", "db", "session", "true")],
+        [(DAY[0], "/logs/day_?.csv", "db", "session", "yes"), (DAY[1], "day_1.csv", "db", "Session", "false"), (DAY[2], "day%.csv", "db", "session", "true"), (DAY[3], "day_1.csv", "db", "Session", " true")],
         "run_timestamp timestamp_ntz, log_file_name string, replay_database string, mode string, run_explain string",
     )
     files = spark.createDataFrame([("f", "/x/day_1.csv"), ("f", "/y/day_1.csv")], "file_id string, file_path string")
@@ -89,7 +89,7 @@ def test_run_completeness_pairs_copies_once(spark):
         spark, (1, DAY[0], "ana", "EXPLAIN select 1", True, ""), (2, DAY[0], "ana", "select 1", True, ""), (3, DAY[1], "ana", "select 1", True, ""),
     )
     found = followup.run_completeness(runs, log, files, patterns, results)
-    assert _rows(found) == [(DAY[0], 3, 2, 2, 1), (DAY[1], 2, 1, 1, 0), (DAY[2], 0, 0, 0, 0)]
+    assert _rows(found) == [(DAY[0], 3, 2, 2, 1), (DAY[1], 2, 1, 1, 0), (DAY[2], 0, 0, 0, 0), (DAY[3], 2, 0, 2, 0)]
 
 
 def test_temp_tables_and_their_later_uses(spark):
@@ -116,6 +116,12 @@ def test_concurrency_counts_the_last_microsecond(spark):
     assert abs(first[4] * 3600 - (10 + 3589.999999)) < 1e-6 and abs(second[4] * 3600 - 1) < 1e-9
 
 
+def test_concurrency_before_1970(spark):
+    key = {"session_start_time": "s", "gp_session_id": "con1", "process_id": "p1", "gp_command_count": "cmd1"}
+    log = _log(spark, *[{**key, "event_time": f"1969-12-31 22:{m}:00.000000 UTC"} for m in (15, 45)])
+    assert _rows(sessionload.source_concurrency(log)) == [(None, dt.datetime(1969, 12, 31, 22), 1, 1, 0.5)]
+
+
 def test_connection_settings_in_order(spark):
     runs = spark.createDataFrame(
         [(DAY[0], "on", "15s", "off")],

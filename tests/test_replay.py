@@ -6,9 +6,10 @@ import os
 import pytest
 
 from qreplay.plans.replay import (
-    ReplaySettings, duckdb_target, number_results, parse_timeout, remaining_after, replay,
+    ReplaySettings, duckdb_target, number_results, parse_timeout, recorded_outcomes, remaining_after, replay,
     replay_recording, with_steps,
 )
+from qreplay.plans.setup import reset_results, results_folder
 
 
 @pytest.fixture()
@@ -57,13 +58,17 @@ def test_interrupted_run_leaves_its_steps_and_resumes_after_them(spark, tmp_path
     assert {r["step"] for r in steps} == {0, 1, 2}
     assert len({(r["session_id"], r["step"]) for r in steps}) == 8
 
-    path, stop, stamp = str(tmp_path / "results"), str(tmp_path / "stop"), dt.datetime(2026, 3, 20, 12)
+    reset_results(spark, str(tmp_path / "results"))
+    path = results_folder(spark, str(tmp_path / "results"))
+    stop, stamp = str(tmp_path / "stop"), dt.datetime(2026, 3, 20, 12)
+    files = lambda: [name for name in os.listdir(path) if name.startswith("part-")]
+    empty = files()
     open(stop, "w").close()
     target = duckdb_target()
 
     def connect():
         # The target goes away once the first outcomes are stored.
-        if os.path.exists(stop) and os.path.exists(path):
+        if os.path.exists(stop) and files() != empty:
             raise ConnectionError("target is down")
         return target()
 
@@ -71,7 +76,7 @@ def test_interrupted_run_leaves_its_steps_and_resumes_after_them(spark, tmp_path
     with pytest.raises(Exception, match="target is down"):
         replay_recording(statements, connect, settings, 2, stamp, path, steps=3)
     os.remove(stop)
-    recorded = spark.read.parquet(path)
+    recorded = recorded_outcomes(spark, path)
     done = recorded.count()
     assert 0 < done < len(rows)
     rest = remaining_after(statements, recorded)

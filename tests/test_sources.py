@@ -61,7 +61,11 @@ def test_archive_partitions_by_day_and_keeps_rows(spark):
     log = spark.read.parquet(f"{d}/query_log.parquet")
     files = spark.read.parquet(f"{d}/log_files.parquet")
     path = _scratch("archive")
+    some = F.col("file_id") == log.agg(F.min("file_id")).first()[0]
+    assert logcsv.archive_logs(log.limit(0), files, path).count() == 0
+    assert logcsv.archive_logs(log.where(some), files, path).count() == log.where(some).count()
     back = logcsv.archive_logs(log, files, path)
+    assert logcsv.archive_logs(log, files, path).count() == log.count()
     assert back.drop("log_date").exceptAll(log).count() == 0 and log.exceptAll(back.drop("log_date")).count() == 0
     assert back.where(F.col("log_date").isNull() & F.col("file_id").isin([r.file_id for r in files.collect()])).count() == 0
     assert any(name.startswith("log_date=") for name in os.listdir(path))
