@@ -109,6 +109,7 @@ def describe(docs: DataFrame, text: str = "text", size: int = 5) -> DataFrame:
                     ],
                     names=["row_id", "digest", "grams", "bands"],
                 )
+        _hashes.clear()  # the worker lives on for other tasks
 
     source = docs.select("row_id", F.col(text).alias("text"))
     return source.mapInArrow(run, "row_id long, digest binary, grams array<int>, bands array<long>")

@@ -14,7 +14,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +46,20 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.patient = Tokenizer.from_file(f"{vocabulary}.json")
+        self.vocabulary = vocabulary
         with open(f"{vocabulary}.tiktoken", "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def patient(self):
+        """The slower library, loaded only where it is needed."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(f"{self.vocabulary}.json")
+
     def ids(self, text: str) -> bytes:
         if len(text) >= LONG_RUN and _LONG_BLANK.search(text):
             return np.asarray(self.patient.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
