@@ -71,7 +71,7 @@ def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
 
 
 def fit(
-    docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 64, characters: int = 512
+    docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 128, characters: int = 512
 ) -> LanguageModel:
     """Dictionaries from a bounded sample of labelled rows.
 
