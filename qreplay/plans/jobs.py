@@ -328,7 +328,7 @@ def write_results_spool(spark, d, path: str | None = None):
 # --- catalog, prediction -----------------------------------------------------
 
 def statement_catalog_upsert(spark, d, catalog_path: str | None = None, files_per_merge: int = 1):
-    """Merge every log file into the statement catalog, one file per commit."""
+    """Merge every log file into the statement catalog, one file per version."""
     from qreplay.streaming.catalog import upsert_statement_catalog
 
     path = catalog_path or work_dir(spark, "statement-catalog")

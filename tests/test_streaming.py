@@ -1,9 +1,11 @@
 """Streaming and incremental jobs survive restarts and equal their batch
 counterparts; redeliveries and reruns add nothing."""
 
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import normalise
@@ -94,6 +96,20 @@ def test_catalog_upsert_resumes_and_equals_one_pass(spark):
     assert _rows(again.select(*expected.columns)) == _rows(expected)
 
 
+def test_catalog_merge_stores_only_its_own_statements(spark):
+    files = 4
+    log = spark.range(files).select(
+        F.col("id").alias("file_id"), F.lit("ann").alias("user_name"), F.lit("dw").alias("database_name"),
+        F.concat(F.lit("select "), F.col("id").cast("string")).alias("debug_query_string"),
+        F.lit("2026-03-10 10:00:00").alias("event_time"), F.lit("statement").alias("event_message"),
+        F.lit(None).cast("string").alias("event_detail"),
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "catalog")
+    assert catalog.upsert_statement_catalog(spark, log, path).count() == files
+    stored = [pq.ParquetFile(f) for f in glob.glob(f"{path}/**/part-*.parquet", recursive=True)]
+    assert sum(f.metadata.num_rows for f in stored if "debug_query_string" in f.schema_arrow.names) == files
+
+
 def test_replayed_micro_batch_overwrites_its_changes(spark):
     base = tempfile.mkdtemp(prefix="changes-")
     write = live._write_changes(f"{base}/t")
