@@ -17,7 +17,9 @@ from __future__ import annotations
 import datetime as _dt
 import sys
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -94,50 +96,77 @@ def _flatten(rows) -> str:
     return "\n".join(str(r[0]) for r in rows)
 
 
-def _execute(cursor, statement: str, timeout: float | None) -> tuple[bool, str]:
-    timer = None
-    if timeout and hasattr(cursor, "interrupt"):
-        timer = threading.Timer(timeout, cursor.interrupt)
-        timer.start()
+class _TimeLimit:
+    """Interrupts statements of one cursor that run longer than ``seconds``.
+
+    One thread serves all statements of a connection.  It wakes once in
+    ``seconds``, or when the running statement's time is up.
+    """
+
+    def __init__(self, cursor, seconds: float):
+        self._cursor, self._seconds = cursor, seconds
+        self._deadline, self._lock, self._closed = None, threading.Lock(), threading.Event()
+        threading.Thread(target=self._watch, daemon=True).start()
+
+    def _watch(self) -> None:
+        wait = self._seconds
+        while not self._closed.wait(wait):
+            with self._lock:
+                wait = self._seconds if self._deadline is None else self._deadline - time.monotonic()
+                if wait <= 0:
+                    self._cursor.interrupt()
+                    self._deadline, wait = None, self._seconds
+
+    def __enter__(self) -> None:
+        with self._lock:
+            self._deadline = time.monotonic() + self._seconds
+
+    def __exit__(self, *exc) -> None:
+        with self._lock:
+            self._deadline = None
+
+    def close(self) -> None:
+        self._closed.set()
+
+
+def _execute(cursor, statement: str, limit) -> tuple[bool, str]:
     try:
-        cursor.execute(statement)
-        if cursor.description is None:
-            return True, "No error"
-        return True, _flatten(cursor.fetchall())
+        with limit:
+            cursor.execute(statement)
+            if cursor.description is None:
+                return True, "No error"
+            return True, _flatten(cursor.fetchall())
     except Exception as exc:  # every statement error becomes an outcome
         return False, str(exc)
-    finally:
-        if timer is not None:
-            timer.cancel()
 
 
 def _lane_runner(connect: Callable[[], object], settings: ReplaySettings, run_ts: _dt.datetime):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conn = cursor = None
-        current_lane = None
-        try:
+        cursor = limit = current_lane = None
+        with ExitStack() as opened:
             for pdf in batches:
                 out = []
                 for row in pdf.itertuples(index=False):
                     if row.lane != current_lane:
-                        if conn is not None:
-                            conn.close()
+                        opened.close()
                         conn = connect()
+                        opened.callback(conn.close)
                         cursor = conn.cursor()
                         for stmt in settings.setup:
                             cursor.execute(stmt)
+                        limit = nullcontext()
+                        if settings.timeout_seconds and hasattr(cursor, "interrupt"):
+                            limit = _TimeLimit(cursor, settings.timeout_seconds)
+                            opened.callback(limit.close)
                         current_lane = row.lane
                     start = _now()
-                    ok, output = _execute(cursor, row.statement, settings.timeout_seconds)
+                    ok, output = _execute(cursor, row.statement, limit)
                     out.append((
                         run_ts, row.user_name, settings.database, row.statement,
                         None if pd.isna(row.query_length) else int(row.query_length),
                         ok, output, start, _now(), int(row.lane), int(row.position),
                     ))
                 yield pd.DataFrame(out, columns=[f.split()[0] for f in OUTCOME_SCHEMA.split(", ")])
-        finally:
-            if conn is not None:
-                conn.close()
 
     return run
 

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import threading
 
+import pandas as pd
 import pytest
 
 from qreplay.plans.replay import (
-    ReplaySettings, duckdb_target, number_results, parse_timeout, recorded_outcomes, remaining_after, replay,
+    ReplaySettings, _lane_runner, duckdb_target, number_results, parse_timeout, recorded_outcomes, remaining_after, replay,
     replay_recording, with_steps,
 )
 from qreplay.plans.setup import reset_results, results_folder
@@ -91,3 +93,36 @@ def test_parse_timeout():
     assert parse_timeout("15000") == 15.0
     assert parse_timeout("0") is None
     assert parse_timeout("2min") == 120.0
+
+
+def test_one_thread_limits_all_statements_of_a_connection(monkeypatch):
+    started = []
+    start = threading.Thread.start
+    monkeypatch.setattr(threading.Thread, "start", lambda self: (started.append(self), start(self))[1])
+
+    class Connection:
+        """Runs statements at once, except "slow", which lasts until interrupted."""
+
+        description = None
+
+        def __init__(self):
+            self.interrupted = threading.Event()
+            self.interrupt = self.interrupted.set
+
+        def cursor(self):
+            return self
+
+        def execute(self, statement):
+            if statement == "slow" and self.interrupted.wait(20):
+                self.interrupted.clear()
+                raise RuntimeError("interrupted")
+
+        def close(self):
+            pass
+
+    statements = ["fast", "slow", "fast", "slow", "fast"]
+    steps = pd.DataFrame({"user_name": "ann", "statement": statements, "query_length": 4, "lane": 0, "position": range(5)})
+    run = _lane_runner(Connection, ReplaySettings(database="dw", timeout_seconds=0.2), dt.datetime(2026, 3, 10))
+    (outcomes,) = run(iter([steps]))
+    assert list(outcomes["success"]) == [True, False, True, False, True]
+    assert len(started) == 1
