@@ -1,37 +1,41 @@
 """Near-duplicate documents by weighted MinHash, banding and verification.
 
 A document is the multiset of its five-word shingles.  Documents whose
-signatures agree in a band share a bucket.  In each round one member leads its
-bucket, and all members outside its class are compared with it exactly.
-Verified links merge classes, which are the connected components; a bucket whose
-members are all in one class is done.  Leaders have then met everyone and leave.
-Rounds go on until one finds no further link.  Rows of buckets that still hold
-several classes are then joined exactly by their rarest shingles, so no two rows
-that share a bucket stay unlinked if they are similar.
-
-The member that shares most buckets with others leads first.  In a group of
+signatures agree in a band share a bucket.  Verified links merge classes, which are
+the connected components.  Three steps find the links:
+
+1. In the buckets of a few bands, one member leads and is compared exactly with all
+   others.  This already brings most copies together.
+2. Buckets of all bands are filled, as far as they hold several classes, and the
+   leading class is compared with each other class.
+3. Rows of buckets that still hold several classes are joined exactly by their
+   rarest shingles, so no two rows that share a bucket stay unlinked if they are similar.
+
+The member that shares most buckets with others leads.  In a group of
 edited copies that is the original or a close copy of it: the edits differ more
 from each other than from their source.
 
-So a bucket of any size costs one comparison per member and round, never all
+So the first steps cost one comparison for each member of a bucket, never all
 pairs, and no member is skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qreplay.llm.bag_minhash import bands, mix, signatures
 from qreplay.llm.common import appended_schema, fresh_name, read_table, stage
 from qreplay.llm.decontamination import words_of
 
 BANDS, ROWS = 36, 7  # finds 99.98 % of pairs with similarity 0.8
+FIRST_BANDS = 6  # finds 98 % of pairs with similarity 0.9
 CACHED_WORDS = 500_000
 BATCH_SHINGLES = 1 << 19
 
@@ -82,8 +86,8 @@ def _describe(texts: list[bytes | None], size: int) -> tuple[list[bytes], list[n
     return digests, np.split(numbered, np.cumsum(lengths)[:-1]), bands(times, ROWS)
 
 
-def describe(docs: DataFrame, text: str = "text", size: int = 5) -> DataFrame:
-    """The row numbers ``row_id`` of ``docs`` with shingle features.
+def describe(docs: DataFrame, text: str = "text", size: int = 5, keep: Sequence[str] = ()) -> DataFrame:
+    """The row numbers ``row_id`` of ``docs`` with shingle features and the columns ``keep``.
 
     Adds ``digest`` (of the shingles), ``grams`` (32-bit hashes of the numbered
     shingles; by chance, one in a million meets another in a long text) and
@@ -106,13 +110,15 @@ def describe(docs: DataFrame, text: str = "text", size: int = 5) -> DataFrame:
                         batch.column(0).slice(start, end - start), pa.array(digests, pa.binary()),
                         pa.ListArray.from_arrays(offsets, np.concatenate(grams)),
                         pa.ListArray.from_arrays(places, keys.reshape(-1)),
+                        *[column.slice(start, end - start) for column in batch.columns[2:]],
                     ],
-                    names=["row_id", "digest", "grams", "bands"],
+                    names=["row_id", "digest", "grams", "bands", *keep],
                 )
         _hashes.clear()  # the worker lives on for other tasks
 
-    source = docs.select("row_id", F.col(text).alias("text"))
-    return source.mapInArrow(run, "row_id long, digest binary, grams array<int>, bands array<long>")
+    source = docs.select("row_id", F.col(text).alias("text"), *keep)
+    found = T._parse_datatype_string("row_id long, digest binary, grams array<int>, bands array<long>")
+    return source.mapInArrow(run, T.StructType([*found.fields, *[docs.schema[c] for c in keep]]))
 
 
 def _verified(pairs: DataFrame, features: DataFrame, similarity: float) -> DataFrame:
@@ -164,34 +170,72 @@ def _meetings(rare: DataFrame, similarity: float) -> DataFrame:
     return left.join(right, "gram").where(F.struct("other.n", "other.row_id") < F.struct("n", "row_id"))
 
 
+def _bucket_members(rows: DataFrame, bands: int) -> DataFrame:
+    """The ``rows`` (``row_id``, ``class_id``, ``n``, ``bands``) in each bucket of the
+    first ``bands`` bands that holds several classes.  Rows that share most buckets
+    with others have the lowest ``order``."""
+    keyed = rows.select("row_id", "class_id", "n", F.explode(F.slice("bands", 1, bands)).alias("key"))
+    classes = keyed.groupBy("key").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y"), F.count("*").alias("count"))
+    met = stage(keyed.join(classes.where("x < y").select("key", "count"), "key"), "bucket-members")
+    central = met.groupBy("row_id").agg((-F.sum("count")).alias("order"))
+    return stage(met.drop("count").join(central, "row_id"), "bucket-members")
+
+
+def _led_links(members: DataFrame, features: DataFrame, similarity: float) -> DataFrame:
+    """Links between the classes that meet in a bucket.
+
+    The most central row of a bucket leads.  It is compared with the most central
+    row of each other class, which is every other row while each is its own class."""
+    found = members.groupBy("key", "class_id").agg(F.min(F.struct("order", "row_id", "n")).alias("best"))
+    speakers = found.select("key", "class_id", "best.*")
+    leaders = speakers.groupBy("key").agg(F.min(F.struct("order", "row_id", "n", "class_id")).alias("leader"))
+    others = speakers.join(leaders, "key").where(F.col("class_id") != F.col("leader.class_id"))
+    # No overlap makes up for too great a difference in length.
+    near = F.least("n", "leader.n") >= similarity * F.greatest("n", "leader.n")
+    pairs = others.where(near).select(F.col("row_id").alias("a"), F.col("leader.row_id").alias("b")).distinct()
+    return stage(_verified(pairs, features, similarity), "near-links")
+
+
+def _with_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with a ``class_id``: most linked rows share one, unlinked rows never do."""
+    lowest = _star_step(links).groupBy(F.col("a").alias("row_id")).agg(F.min("b").alias("low"))
+    return rows.join(lowest, "row_id", "left").withColumn("class_id", F.coalesce("low", "row_id")).drop("low")
+
+
 def similarity_classes(features: DataFrame, similarity: float) -> DataFrame:
     """``row_id`` and ``class_id`` (its class's first row) of the rows that
     another row of their class comes before."""
-    keyed = features.select("row_id", F.size("grams").alias("n"), F.explode("bands").alias("key"))
+    keyed = features.select("row_id", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1")
-    met = stage(keyed.join(shared, "key"), "bucket-members")
-    central = met.groupBy("row_id").agg((-F.sum("count")).alias("order"))
-    members = stage(met.drop("count").join(central, "row_id").withColumn("class_id", F.col("row_id")), "bucket-members")
-    links, classes = None, None
-    while True:
-        leaders = members.groupBy("key").agg(F.min(F.struct("order", "row_id", "n", "class_id")).alias("leader"))
-        others = members.join(leaders, "key").where(F.col("class_id") != F.col("leader.class_id"))
-        # No overlap makes up for too great a difference in length.
-        near = F.least("n", "leader.n") >= similarity * F.greatest("n", "leader.n")
-        pairs = others.where(near).select(F.col("row_id").alias("a"), F.col("leader.row_id").alias("b")).distinct()
-        found = stage(_verified(pairs, features, similarity), "near-links")
-        if found.isEmpty():
-            if not members.isEmpty():
-                found = stage(_links_by_rare_shingles(members, features, similarity), "near-links")
-            if not found.isEmpty():
-                return components(found if links is None else links.unionByName(found))
-            return classes if classes is not None else found.toDF("row_id", "class_id")
-        links = found if links is None else links.unionByName(found)
-        classes = components(links)
-        rest = members.join(leaders, "key").where(F.col("row_id") != F.col("leader.row_id")).drop("class_id", "leader")
-        moved = rest.join(classes, "row_id", "left").withColumn("class_id", F.coalesce("class_id", "row_id"))
-        open_keys = moved.groupBy("key").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x < y").select("key")
-        members = stage(moved.join(open_keys, "key").select(*members.columns), "bucket-members")
+    met = keyed.join(shared, "key", "left_semi").select("row_id").distinct()
+    # Shingles are bulky.  They are moved once, and then only those of rows that share a bucket.
+    features = stage(features.select("row_id", "grams", "bands").join(met, "row_id", "left_semi"), "bucket-features")
+    rows = features.select("row_id", F.size("grams").alias("n"), "bands")
+    members = _bucket_members(rows.withColumn("class_id", F.col("row_id")), FIRST_BANDS)
+    links = _led_links(members, features, similarity)
+    members = _bucket_members(_with_classes(rows, links), BANDS)
+    links = links.unionByName(_led_links(members, features, similarity))
+    current = stage(_with_classes(rows.select("row_id", "n"), links), "row-classes")
+    placed = members.select("key", "row_id").join(current, "row_id")
+    several = placed.groupBy("key").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x < y").select("key")
+    left = stage(placed.join(several, "key").select("row_id", "class_id", "n").distinct(), "open-rows")
+    return components(links.unionByName(_links_by_rare_shingles(left, features, similarity)))
+
+
+def _star_step(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step: edges from ``a`` to a lower row ``b``."""
+
+    def both(x: tuple[str, str], y: tuple[str, str]) -> Column:
+        return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (x, y)]))
+
+    def star(edges: DataFrame) -> DataFrame:
+        lowest = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+        return edges.join(lowest, "a")
+
+    around = links.select(both(("a", "b"), ("b", "a")))
+    large = star(around).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    small = star(large.where("a > b"))
+    return small.select(both(("b", "low"), ("a", "low"))).where("a > b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -199,25 +243,11 @@ def components(links: DataFrame) -> DataFrame:
     rows but the first ones.  Alternates large-star and small-star steps
     (Kiveris et al., 2014), each an aggregate and a join, until only stars are left.
     """
-
-    def star(edges: DataFrame) -> DataFrame:
-        lowest = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        return edges.join(lowest, "a")
-
     edges = links.select("a", "b")
     while True:
-        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = star(around).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        small = star(large.where("a > b"))
-        edges = stage(
-            small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(small.select("a", F.col("low").alias("b")))
-            .where("a > b")
-            .distinct(),
-            "component-edges",
-        )
+        edges = stage(_star_step(edges), "component-edges")
         # Done when every row has one edge, to a row that has none itself.
-        ends = edges.selectExpr("a AS row", "1 AS up", "0 AS down").unionByName(edges.selectExpr("b AS row", "0 AS up", "1 AS down"))
+        ends = edges.selectExpr("inline(array(struct(a AS row, 1 AS up, 0 AS down), struct(b AS row, 0 AS up, 1 AS down)))")
         degrees = ends.groupBy("row").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
         if degrees.where("up > 1 OR (up = 1 AND down = 1)").isEmpty():
             return edges.select(F.col("a").alias("row_id"), F.col("b").alias("class_id"))
@@ -231,7 +261,11 @@ def near_duplicate_rows(docs: DataFrame, text: str = "text", similarity: float =
     they stay the same.  Texts with equal shingles are one text from the start.
     Texts without words resemble nothing.
     """
-    features = stage(describe(docs, text, size), "shingle-features")
+    return duplicates_by_features(stage(describe(docs, text, size), "shingle-features"), similarity)
+
+
+def duplicates_by_features(features: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """:func:`near_duplicate_rows` for the stored result of :func:`describe`."""
     full = features.where(F.size("grams") > 0)
     firsts = full.groupBy("digest").agg(F.min("row_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = stage(
@@ -263,9 +297,11 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of ``documents``: for each row the id of the
     document that stays, and whether it is that one."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    staged = stage(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
-    ids = staged.select("row_id", "doc_id")
-    followers = near_duplicate_rows(staged)
+    # Row numbers are stored with the features, so the texts need no second copy.
+    numbered = docs.withColumn("row_id", F.monotonically_increasing_id())
+    features = stage(describe(numbered, keep=["doc_id"]), "shingle-features")
+    ids = features.select("row_id", "doc_id")
+    followers = duplicates_by_features(features)
     named = followers.join(ids.select(F.col("row_id").alias("class_id"), F.col("doc_id").alias("keep_id")), "class_id")
     return ids.join(named, "row_id", "left").select(
         "doc_id",

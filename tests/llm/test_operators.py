@@ -132,6 +132,23 @@ def test_near_duplicates(spark, docs, nothing):
     assert near_dedup.drop_near_duplicates(nothing).collect() == []
 
 
+def test_near_copies_fill_few_buckets(spark, monkeypatch):
+    # Invented words; each copy has one word of its own.
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join([*words[: i * 9], f"own{i}", *words[i * 9 + 1 :]])) for i in range(40)]
+    stored, stage = {}, near_dedup.stage
+
+    def counted(df, name):
+        result = stage(df, name)
+        stored[name] = stored.get(name, 0) + result.count()
+        return result
+
+    monkeypatch.setattr(near_dedup, "stage", counted)
+    found = near_dedup.near_duplicate_rows(spark.createDataFrame(rows, "row_id long, text string")).collect()
+    assert sorted(found) == [(i, 0) for i in range(1, 40)]
+    assert stored["bucket-members"] <= 40 * 2 * near_dedup.FIRST_BANDS
+
+
 def test_every_similar_pair_that_leaders_missed_is_linked(spark):
     passage = words(100, 50).split()
     texts = [passage + words(100, 60 + i).split() for i in range(12)]  # half alike: no near duplicates
