@@ -171,8 +171,9 @@ def read_archives(packages: DataFrame, records_per_task: int = 5000) -> DataFram
 
     runs = packages.select("path").mapInArrow(entries, "path string, offsets array<long>, lengths array<long>")
     # With a stated number of partitions, small archives are read by many tasks too.
+    # Runs go to the tasks in turn; dealt by hash, several could meet in one.
     tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = runs.repartition(tasks, F.col("path"), F.element_at("offsets", 1))
+    spread = runs.repartition(tasks)
     return spread.mapInArrow(
         records, "id string, url string, kind string, size long, digest string, refers_to string, payload binary"
     )
