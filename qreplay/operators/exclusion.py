@@ -70,7 +70,8 @@ def pattern_regexes(patterns: DataFrame) -> DataFrame:
 def compile_patterns(patterns: DataFrame) -> CompiledPatterns:
     """Translate and fetch the pattern list."""
     rx = pattern_regexes(patterns).where(F.col("regex").isNotNull())
-    return CompiledPatterns(tuple((int(r.pattern_no), r.regex) for r in rx.orderBy("pattern_no").collect()))
+    # Sorted here: a sort in Spark would translate every pattern twice.
+    return CompiledPatterns(tuple(sorted(((int(r.pattern_no), r.regex) for r in rx.collect()), key=lambda e: e[0])))
 
 
 def exclude_statements(df: DataFrame, patterns: DataFrame, text: str = "debug_query_string") -> DataFrame:

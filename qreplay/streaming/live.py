@@ -12,11 +12,19 @@ batch overwrites its partition, so writes are idempotent), and
 proportional to the changes, not to the table.  Jobs run with
 ``availableNow`` by default: they take in everything present and stop,
 which is also how a scheduled job catches up after a restart.
+
+Every partition of the aggregation state writes files of its own in every
+micro-batch, however few rows it holds.  The state is therefore dealt over one
+partition for each core (but 12 at least) where the session has more shuffle
+partitions than that.  ``state_partitions`` sets another number, for a very
+large state.  A stream keeps the number that it was first started with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +35,9 @@ from qreplay.operators.exclusion import compile_patterns
 from qreplay.operators.logfilters import noise_free
 from qreplay.streaming.ingest import MAX_FILE_AGE
 
+LEAST_STATE_PARTITIONS = 12  # few cores may be there when a cluster starts
+_starting = threading.Lock()
+
 
 def _write_changes(path: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -45,14 +56,33 @@ def _write_changes(path: str, finish=None):
     return write
 
 
-def _run(agg: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, finish=None):
+@contextmanager
+def _dealt_over(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Set the number of state partitions of a stream started inside.  There is no
+    option for it: a stream copies the session's settings as it starts."""
+    name = "spark.sql.shuffle.partitions"
+    with _starting:
+        usual = spark.conf.get(name)
+        enough = max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(name, state_partitions or min(int(usual), enough))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
+
+
+def _run(
+    agg: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, finish=None,
+    state_partitions: int | None = None,
+):
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_write_changes(table_path, finish))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+    with _dealt_over(agg.sparkSession, state_partitions):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -74,7 +104,7 @@ def _stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_file
 
 def live_run_statistics(
     spark: SparkSession, source_dir: str, schema: T.StructType, table_path: str, checkpoint: str,
-    max_files_per_batch: int = 16, available_now: bool = True,
+    max_files_per_batch: int = 16, available_now: bool = True, state_partitions: int | None = None,
 ):
     """Executed, succeeded and failed counts per run, kept current."""
     results = _stream(spark, source_dir, schema, max_files_per_batch)
@@ -85,12 +115,12 @@ def live_run_statistics(
     def finish(df: DataFrame) -> DataFrame:
         return df.withColumn("failed", F.col("executed") - F.col("succeeded"))
 
-    return _run(agg, table_path, checkpoint, available_now, finish)
+    return _run(agg, table_path, checkpoint, available_now, finish, state_partitions)
 
 
 def live_error_summary(
     spark: SparkSession, source_dir: str, schema: T.StructType, table_path: str, checkpoint: str,
-    max_files_per_batch: int = 16, available_now: bool = True,
+    max_files_per_batch: int = 16, available_now: bool = True, state_partitions: int | None = None,
 ):
     """Failures per run and error signature, kept current."""
     results = _stream(spark, source_dir, schema, max_files_per_batch)
@@ -98,12 +128,13 @@ def live_error_summary(
     agg = failed.groupBy("run_timestamp", error_signature("output").alias("signature")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    return _run(agg, table_path, checkpoint, available_now)
+    return _run(agg, table_path, checkpoint, available_now, state_partitions=state_partitions)
 
 
 def streaming_distinct_statements(
     spark: SparkSession, source_dir: str, schema: T.StructType, patterns: DataFrame, database: str,
     table_path: str, checkpoint: str, max_files_per_batch: int = 16, available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """One database's distinct statements (noise and exclusions removed),
     kept current as log files arrive.  The fixed pattern list is compiled
@@ -116,4 +147,4 @@ def streaming_distinct_statements(
     agg = kept.groupBy("user_name", "database_name", "debug_query_string").agg(
         F.max(bind_list("event_detail")).alias("event_detail"), F.count(F.lit(1)).alias("records")
     )
-    return _run(agg, table_path, checkpoint, available_now)
+    return _run(agg, table_path, checkpoint, available_now, state_partitions=state_partitions)

@@ -121,3 +121,23 @@ def test_replayed_micro_batch_overwrites_its_changes(spark):
     got = sorted(tuple(r) for r in live.read_summary(spark, f"{base}/t", ["k"]).collect())
     assert got == [("a", 5), ("b", 2)]
     assert spark.read.parquet(f"{base}/t").count() == 3
+
+
+def test_state_is_not_dealt_over_all_shuffle_partitions(spark):
+    base = tempfile.mkdtemp(prefix="state-")
+    results = spark.range(300).select((F.col("id") % 100).cast("string").alias("run_timestamp"), (F.col("id") % 3 == 0).alias("success"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for name, asked, expected in (("usual", None, max(12, spark.sparkContext.defaultParallelism)), ("asked", 15, 15)):
+            for _ in range(2):
+                results.write.mode("append").parquet(f"{base}/{name}/src")
+                live.live_run_statistics(
+                    spark, f"{base}/{name}/src", results.schema, f"{base}/{name}/t", f"{base}/{name}/ck", state_partitions=asked
+                )
+            assert len(glob.glob(f"{base}/{name}/ck/state/0/[0-9]*")) == expected
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+            stats = live.read_summary(spark, f"{base}/{name}/t", ["run_timestamp"])
+            assert {r.executed for r in stats.collect()} == {6} and stats.count() == 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
